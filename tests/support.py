@@ -39,7 +39,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _normal(v):
     import datetime as dt
 
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
@@ -73,7 +73,14 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    def part(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, f"{float(v):.6f}")
+        return (2, str(v))
+
+    return tuple(part(v) for v in row)
 
 
 def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, tol: float = 1e-9) -> None:
@@ -86,7 +93,8 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, tol: float = 1e-9) -> Non
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
         for u, v in zip(x, y):
-            if isinstance(u, float) or isinstance(v, float):
+            numeric = (int, float)
+            if isinstance(u, numeric) and isinstance(v, numeric) and not isinstance(u, bool) and not isinstance(v, bool):
                 assert u is not None and v is not None and abs(float(u) - float(v)) <= tol * max(1.0, abs(float(v))), (x, y)
             else:
                 assert u == v, (x, y)
