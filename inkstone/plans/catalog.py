@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from inkstone.plans import feed as _f
 from inkstone.plans import readership as _r
 
 JOBS = {
@@ -40,4 +41,18 @@ JOBS = {
     "duplicate_landings": _r.duplicate_landings,
     "late_reads": _r.late_reads,
     "article_edit_history": _r.article_edit_history,
+    "feed_stories": _f.feed_stories_job,
+    "feed_dedup": _f.feed_dedup,
+    "feed_cutoff": _f.feed_cutoff,
+    "story_quality_flags": _f.story_quality_flags,
+    "quality_split": _f.quality_split,
+    "dq_report": _f.dq_report,
+    "dq_run_summary": _f.dq_run_summary,
+    "dq_gate": _f.dq_gate,
+    "dq_daily_report": _f.dq_daily_report,
+    "mart_dq_daily": _f.mart_dq_daily,
+    "feed_authors": _f.feed_authors,
+    "feed_author_upsert": _f.feed_author_upsert,
+    "feed_article_upsert": _f.feed_article_upsert,
+    "feed_run_history": _f.feed_run_history,
 }
