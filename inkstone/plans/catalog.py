@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from inkstone.plans import deletes as _d
 from inkstone.plans import feed as _f
+from inkstone.plans import loads as _l
 from inkstone.plans import readership as _r
 
 JOBS = {
@@ -55,4 +57,26 @@ JOBS = {
     "feed_author_upsert": _f.feed_author_upsert,
     "feed_article_upsert": _f.feed_article_upsert,
     "feed_run_history": _f.feed_run_history,
+    "extract_article_changes": _l.extract_article_changes,
+    "stage_article_batch": _l.stage_article_batch,
+    "extract_impressions": _l.extract_impressions,
+    "backfill_batches": _l.backfill_batches,
+    "raw_article_log": _l.raw_article_log,
+    "raw_impression_log": _l.raw_impression_log,
+    "batch_members": _l.batch_members,
+    "affected_dates": _l.affected_dates,
+    "mart_refresh": _l.mart_refresh,
+    "warehouse_backfill": _l.warehouse_backfill,
+    "warehouse_increment": _l.warehouse_increment,
+    "hard_delete_sync": _l.hard_delete_sync,
+    "daily_warehouse_cycle": _l.daily_warehouse_cycle,
+    "backfill_month_rerun": _l.backfill_month_rerun,
+    "hourly_increments": _l.hourly_increments,
+    "watermark_state": _l.watermark_state,
+    "detect_hard_deletes": _d.detect_hard_deletes,
+    "tombstone_dim_article": _d.tombstone_dim_article,
+    "tombstone_fact_activity": _d.tombstone_fact_activity,
+    "capture_deletes": _d.capture_deletes,
+    "cascade_deletes": _d.cascade_deletes,
+    "constraint_audit": _d.constraint_audit,
 }
