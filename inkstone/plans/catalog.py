@@ -6,6 +6,9 @@ from inkstone.plans import deletes as _d
 from inkstone.plans import feed as _f
 from inkstone.plans import loads as _l
 from inkstone.plans import readership as _r
+from inkstone.streaming import articles as _sa
+from inkstone.streaming import feed as _sf
+from inkstone.streaming import reads as _sr
 
 JOBS = {
     "article_snapshot_merge": _r.article_snapshot_merge,
@@ -79,4 +82,10 @@ JOBS = {
     "capture_deletes": _d.capture_deletes,
     "cascade_deletes": _d.cascade_deletes,
     "constraint_audit": _d.constraint_audit,
+    "impression_stream": _sr.impression_stream,
+    "trending_articles": _sr.trending_articles,
+    "category_reads_5min": _sr.category_reads_5min,
+    "reading_sessions": _sr.reading_sessions,
+    "change_log_stream_merge": _sa.change_log_stream_merge,
+    "feed_stream_quality": _sf.feed_stream_quality,
 }

@@ -21,22 +21,40 @@ from inkstone.sources.tables import Sources
 
 
 class FeedModel:
-    def __init__(self, sources: Sources, first_cursor: dt.datetime = DEFAULT_SCHEDULE.default_cursor):
+    """The feed chain over saved pages (by default the ``feed_pages`` source
+    table). ``only_runs`` limits parsing to some runs; run cursors always
+    come from all pages."""
+
+    def __init__(
+        self,
+        sources: Sources,
+        first_cursor: dt.datetime = DEFAULT_SCHEDULE.default_cursor,
+        pages: DataFrame | None = None,
+        only_runs: DataFrame | None = None,
+    ):
         self.sources = sources
         self.first_cursor = first_cursor
+        self._pages = pages
+        self.only_runs = only_runs
 
     @cached_property
     def pages(self) -> DataFrame:
-        return self.sources.feed_pages
+        return self._pages if self._pages is not None else self.sources.feed_pages
 
     @cached_property
     def stories(self) -> DataFrame:
-        return feed_stories(self.pages)
+        pages = self.pages
+        if self.only_runs is not None:
+            pages = pages.join(F.broadcast(self.only_runs.select("run_id")), "run_id", "left_semi")
+        return feed_stories(pages)
 
     @cached_property
     def runs(self) -> DataFrame:
         """One row per run with saved pages: start and cursor."""
-        return FO.run_cursors(self.pages, self.first_cursor)
+        runs = FO.run_cursors(self.pages, self.first_cursor)
+        if self.only_runs is not None:
+            runs = runs.join(F.broadcast(self.only_runs.select("run_id")), "run_id", "left_semi")
+        return runs
 
     @cached_property
     def first_stories(self) -> DataFrame:
