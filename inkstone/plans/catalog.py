@@ -46,6 +46,10 @@ JOBS = {
     "duplicate_landings": _r.duplicate_landings,
     "late_reads": _r.late_reads,
     "article_edit_history": _r.article_edit_history,
+    "approx_daily_unique_readers": _r.approx_daily_unique_readers,
+    "approx_duration_quantiles": _r.approx_duration_quantiles,
+    "approx_heavy_articles": _r.approx_heavy_articles,
+    "author_flow_rank": _r.author_flow_rank,
     "feed_stories": _f.feed_stories_job,
     "feed_dedup": _f.feed_dedup,
     "feed_cutoff": _f.feed_cutoff,

@@ -187,3 +187,35 @@ def article_edit_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# ---------------------------------------------------------------- sketches
+def approx_daily_unique_readers(spark: SparkSession, root: str) -> DataFrame:
+    from inkstone.operators.sketches import approx_daily_unique_readers as estimate
+
+    return estimate(Sources.at(spark, root).impressions)
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from inkstone.operators.sketches import approx_duration_quantiles as estimate
+
+    m = model_at(spark, root)
+    categories = m.current_articles.select(F.col("id").alias("article_id"), "category")
+    reads = earliest_landing(m.sources.impressions).join(categories, "article_id", "left")
+    return estimate(reads)
+
+
+def approx_heavy_articles(spark: SparkSession, root: str) -> DataFrame:
+    from inkstone.operators.sketches import heavy_articles
+
+    return heavy_articles(Sources.at(spark, root).impressions)
+
+
+# ---------------------------------------------------------------- graph
+def author_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Authors ranked by a random walk over readers' moves between them."""
+    from inkstone.operators.graph import author_transitions, random_walk_rank
+
+    m = model_at(spark, root)
+    edges = author_transitions(m.reads()).checkpoint(eager=True)
+    return random_walk_rank(m.authors.select("author_id"), edges)
