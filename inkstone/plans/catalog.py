@@ -50,6 +50,7 @@ JOBS = {
     "approx_duration_quantiles": _r.approx_duration_quantiles,
     "approx_heavy_articles": _r.approx_heavy_articles,
     "author_flow_rank": _r.author_flow_rank,
+    "near_duplicate_articles": _r.near_duplicate_articles,
     "feed_stories": _f.feed_stories_job,
     "feed_dedup": _f.feed_dedup,
     "feed_cutoff": _f.feed_cutoff,

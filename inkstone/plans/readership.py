@@ -219,3 +219,12 @@ def author_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     m = model_at(spark, root)
     edges = author_transitions(m.reads()).checkpoint(eager=True)
     return random_walk_rank(m.authors.select("author_id"), edges)
+
+
+def near_duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current articles whose texts are near copies."""
+    from inkstone.operators.similarity import near_duplicates
+
+    current = model_at(spark, root).current_articles
+    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("content", F.lit("")))
+    return near_duplicates(current.select("id", text.alias("text")))
