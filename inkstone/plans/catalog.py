@@ -65,6 +65,7 @@ JOBS = {
     "feed_author_upsert": _f.feed_author_upsert,
     "feed_article_upsert": _f.feed_article_upsert,
     "feed_run_history": _f.feed_run_history,
+    "feed_ingest": _f.feed_ingest,
     "extract_article_changes": _l.extract_article_changes,
     "stage_article_batch": _l.stage_article_batch,
     "extract_impressions": _l.extract_impressions,

@@ -209,3 +209,53 @@ def feed_run_history(spark: SparkSession, root: str) -> DataFrame:
         F.col("failed").cast("long"),
         F.when(F.col("passes"), F.col("clean")).otherwise(F.lit(0)).cast("long").alias("loaded"),
     )
+
+
+class QualityGateError(RuntimeError):
+    """A feed run failed the quality gate; its report was saved, nothing was
+    loaded and its cursor did not move."""
+
+
+def ingest(model: FeedModel, warehouse, raise_on_failure: bool = True) -> DataFrame:
+    """The hourly feed load over the model's runs, in this order: save the
+    quality report and the daily quality mart (before any gate decision),
+    gate each run, merge the passing runs' authors and then articles into
+    the source tables (written as new versions), and finally move the feed
+    cursor to the start of the last loaded run with stories. Returns one
+    outcome row per run. A failing run raises after everything else was
+    written when ``raise_on_failure`` is set."""
+    report = model.report
+    warehouse.replace("dq_report", report)
+    warehouse.overwrite_partitions("mart_dq_daily", QO.daily_quality_mart(warehouse.read("dq_report")), ["scrape_date"])
+    outcome = model.gate.join(model.runs.select("run_id", "run_start"), "run_id").checkpoint(eager=True)
+
+    passing = outcome.filter("passes").select("run_id", "run_start")
+    loaded_authors = model.run_authors.join(F.broadcast(passing), "run_id")
+    warehouse.replace("authors", FO.merge_feed_authors(model.sources.authors, loaded_authors))
+    touched = FO.merge_feed_articles(model.sources.articles, model.loaded)
+    untouched = model.sources.articles.join(touched.select("id"), "id", "left_anti")
+    warehouse.replace("articles", untouched.unionByName(touched))
+
+    last = (
+        outcome.filter(F.col("passes") & (F.col("total") > 0))
+        .orderBy(F.col("run_start").desc(), F.col("run_id").desc())
+        .select("run_start")
+        .first()
+    )
+    if last is not None:
+        state = warehouse.spark.createDataFrame(
+            [("feed_ingest", "feed_articles", last[0])], "job_id string, table_name string, last_updated_at timestamp"
+        )
+        warehouse.replace("feed_cursor", state)
+    failed = outcome.filter(~F.col("passes")).select("run_id").collect()
+    if failed and raise_on_failure:
+        raise QualityGateError(f"{len(failed)} feed run(s) failed the quality gate: {[r[0] for r in failed]}")
+    return outcome.select("run_id", "run_start", "total", "failed", "passes")
+
+
+def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the feed load over every saved run; failing runs are reported
+    in the outcome rather than raised."""
+    from inkstone.plans.warehouse import scratch_warehouse
+
+    return ingest(feed_model(spark, root), scratch_warehouse(spark, "feed"), raise_on_failure=False)

@@ -36,6 +36,8 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         checkpoint_root(spark)
+        self._locations: dict[str, str] | None = None
+        self._present: set[str] = set()
 
     # ------------------------------------------------------------ paths
     def path(self, table: str) -> str:
@@ -47,28 +49,34 @@ class Warehouse:
         except Exception:  # no commit yet
             return None
 
+    def _current_locations(self) -> dict[str, str]:
+        """Latest committed location per table, read from the commit log once
+        (a few rows per table) and kept up to date by ``replace``."""
+        if self._locations is None:
+            log = self._commit_log()
+            self._locations = {}
+            if log is not None:
+                rows = log.orderBy("committed_at", "version").select("table_name", "location").collect()
+                for name, location in rows:
+                    self._locations[name] = location
+        return self._locations
+
     def current(self, table: str) -> str | None:
         """Folder of the table's current version, or None if never written."""
-        log = self._commit_log()
-        if log is None:
-            return None
-        row = (
-            log.filter(F.col("table_name") == table)
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-            .select("location")
-            .first()
-        )
-        return None if row is None else row[0]
+        return self._current_locations().get(table)
 
     def has(self, table: str) -> bool:
         return self.current(table) is not None or self._exists(table)
 
     def _exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).limit(0).collect()
+        if table in self._present:
             return True
+        try:
+            self.spark.read.parquet(self.path(table)).schema
         except Exception:
             return False
+        self._present.add(table)
+        return True
 
     # ------------------------------------------------------------ reads
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
@@ -94,6 +102,7 @@ class Warehouse:
             "table_name string, version string, location string, committed_at timestamp",
         )
         record.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+        self._current_locations()[table] = location
         return self.read(table)
 
     def overwrite_partitions(self, table: str, df: DataFrame, partition_by: list[str]) -> None:
@@ -107,6 +116,7 @@ class Warehouse:
                 .partitionBy(*partition_by)
                 .parquet(self.path(table))
             )
+            self._present.add(table)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
@@ -119,6 +129,7 @@ class Warehouse:
             rows = rows.join(existing, key, "left_anti")
         fresh = rows.checkpoint(eager=True)
         fresh.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
+        self._present.add(table)
         return fresh
 
 
