@@ -30,6 +30,12 @@ COMPLETION_CATEGORICAL = ["device_class", "platform", "category", "membership_ty
                           "follower_tier", "hour_of_day", "day_of_week"]
 
 
+def _level(c: str) -> F.Column:
+    """A categorical value as an indexable label (NULL and empty get names)."""
+    v = F.col(c).cast("string")
+    return F.when(v.isNull(), "<null>").when(v == "", "<empty>").otherwise(v).alias(c)
+
+
 def completion_features(reads: DataFrame) -> DataFrame:
     """Read-time features: the read's duration (log-scaled, with a missing
     flag and its ratio to article length), device, platform, hour and
@@ -48,7 +54,7 @@ def completion_features(reads: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(dur, F.lit(0.0)), F.lit(0.0)) / (F.coalesce(words, F.lit(0.0)) + 1.0)).alias(
             "log_sec_per_word"
         ),
-        *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")).alias(c) for c in COMPLETION_CATEGORICAL],
+        *[_level(c) for c in COMPLETION_CATEGORICAL],
     )
 
 
@@ -61,7 +67,7 @@ def fit_completion_model(train: DataFrame) -> PipelineModel:
     )
     numeric = ["log_duration", "duration_missing", "duration_nonpositive", "log_words", "log_sec_per_word"]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in COMPLETION_CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.001)
     labelled = train.withColumn("label", F.col("is_completed").cast("double"))
     return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(labelled)
 
@@ -80,10 +86,10 @@ def held_out_auc(scored: DataFrame) -> float:
 
 def text_pipeline() -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=f"[{WS}]+", toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     label = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, family="multinomial")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.01, family="multinomial")
     return Pipeline(stages=[tokens, tf, idf, label, lr])
 
 
@@ -95,12 +101,12 @@ def split_labelled(articles: DataFrame, holdout_share: float = 0.2) -> tuple[Dat
     from inkstone.operators.keys import assign_dense_keys
 
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("content", F.lit("")))
-    docs = articles.select("id", "category", text.alias("text"))
+    docs = articles.select("id", "category", text.alias("text")).checkpoint(eager=True)
     is_label = F.coalesce(F.col("category").isin(CATEGORIES), F.lit(False))
     ranked = assign_dense_keys(docs.filter(is_label), "id", "_rank")
     n = ranked.count()
     cut = int(n * (1.0 - holdout_share))
-    train = ranked.filter(F.col("_rank") <= cut).drop("_rank")
+    train = ranked.filter(F.col("_rank") <= cut).drop("_rank").checkpoint(eager=True)
     held_out = ranked.filter(F.col("_rank") > cut).drop("_rank")
     unlabelled = docs.filter(~is_label)
     return train, held_out, unlabelled

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from inkstone.plans import deletes as _d
 from inkstone.plans import feed as _f
+from inkstone.plans import learning as _m
 from inkstone.plans import loads as _l
 from inkstone.plans import readership as _r
 from inkstone.streaming import articles as _sa
@@ -51,6 +52,8 @@ JOBS = {
     "approx_heavy_articles": _r.approx_heavy_articles,
     "author_flow_rank": _r.author_flow_rank,
     "near_duplicate_articles": _r.near_duplicate_articles,
+    "completion_model": _m.completion_model,
+    "category_classifier": _m.category_classifier,
     "feed_stories": _f.feed_stories_job,
     "feed_dedup": _f.feed_dedup,
     "feed_cutoff": _f.feed_cutoff,

@@ -32,7 +32,7 @@ def completion_model(spark: SparkSession, root: str) -> DataFrame:
     )
     feats = M.completion_features(reads).checkpoint(eager=True)
     cut = F.lit(DEFAULT_SCHEDULE.backfill_end)
-    train = feats.filter((F.col("read_at") < cut) & F.col("is_completed").isNotNull())
+    train = feats.filter((F.col("read_at") < cut) & F.col("is_completed").isNotNull()).checkpoint(eager=True)
     model = M.fit_completion_model(train)
     model.write().overwrite().save(_model_dir(spark, "completion"))
     scored = M.score_completion(model, feats.filter(F.col("read_at") >= cut)).checkpoint(eager=True)
