@@ -31,6 +31,7 @@ def latest_article_versions(articles: DataFrame, changes: DataFrame) -> DataFram
             F.col("_captured_at").desc_nulls_last(),
             F.col("title").desc_nulls_last(),
         ],
+        break_ties=False,
     )
     return merged.select(*ARTICLE_COLUMNS)
 
@@ -46,6 +47,7 @@ def latest_change_per_id(changes: DataFrame) -> DataFrame:
             F.col("captured_at").desc_nulls_last(),
             F.col("title").desc_nulls_last(),
         ],
+        break_ties=False,
     )
 
 

@@ -14,20 +14,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep, per ``keys``, the first row by ``order``; the other columns
-    break remaining ties so equal orders still pick the same row."""
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], break_ties: bool = True
+) -> DataFrame:
+    """Keep, per ``keys``, the first row by ``order``. With ``break_ties``
+    the other columns break remaining ties so equal orders still pick the
+    same row; without it, ``order`` must leave only identical rows tied,
+    and unused columns (such as long texts) can be pruned from the scan."""
     ordered = set(keys)
-    tie_breakers = [F.col(c).asc_nulls_first() for c in df.columns if c not in ordered]
+    tie_breakers = [F.col(c).asc_nulls_first() for c in df.columns if c not in ordered] if break_ties else []
     w = Window.partitionBy(*keys).orderBy(*order, *tie_breakers)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def earliest_landing(impressions: DataFrame) -> DataFrame:
     """One row per ``impression_id``: its earliest landing. Ties on
-    ``landed_at`` keep the least ``device_type``, NULL first."""
+    ``landed_at`` keep the least ``device_type``, NULL first; a landing
+    repeated at the same instant is an exact copy, so no further columns
+    take part and a report scans only the columns it uses."""
     return first_per_key(
         impressions,
         ["impression_id"],
         [F.col("landed_at").asc_nulls_last(), F.col("device_type").asc_nulls_first()],
+        break_ties=False,
     )

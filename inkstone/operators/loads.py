@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from inkstone.operators.articles import latest_change_per_id
 from inkstone.operators.dedup import earliest_landing
-from inkstone.operators.keys import assign_dense_keys
 from inkstone.sources.schemas import IMPRESSION_COLUMNS
 
 
@@ -71,13 +70,15 @@ def month_batches(
 
 def stamp_raw(batch: DataFrame, extracted_at: dt.datetime, batch_id: str | None, row_id_base: int = 0) -> DataFrame:
     """Raw audit rows: the extracted columns plus ``_extracted_at``,
-    ``_batch_id`` (given, or already on the rows) and a unique ``_row_id``
-    numbered above ``row_id_base`` in a repeatable order."""
+    ``_batch_id`` (given, or already on the rows) and a ``_row_id`` above
+    ``row_id_base``, unique within the write (partition index and position,
+    no sort or extra pass). With the base set to the table's largest id, ids
+    stay unique across batches; a rerun replaces its batch's partition, ids
+    and all."""
     stamped = batch.withColumn("_extracted_at", F.lit(extracted_at).cast("timestamp"))
     if batch_id is not None:
         stamped = stamped.withColumn("_batch_id", F.lit(batch_id))
-    cols = [c for c in stamped.columns]
-    order = F.struct(*[F.col(c) for c in cols])
-    keyed = assign_dense_keys(stamped.withColumn("_order", order), "_order", "_row_id", base=row_id_base)
-    return keyed.select("_row_id", *cols)
+    cols = list(stamped.columns)
+    row_id = F.lit(int(row_id_base) + 1).cast("long") + F.monotonically_increasing_id()
+    return stamped.select(row_id.alias("_row_id"), *cols)
 

@@ -132,3 +132,58 @@ def accuracy(predicted: DataFrame) -> float:
     row = scored.agg(F.avg("hit")).first()
     return float(row[0]) if row[0] is not None else float("nan")
 
+
+
+def seasonal_forecast(daily: DataFrame, history_end, horizon: int = 7, weeks: int = 4) -> DataFrame:
+    """Next ``horizon`` days of reads per category: the average of the same
+    weekday over the last ``weeks`` weeks up to ``history_end``. Days
+    without reads count as zero (the sum is divided by ``weeks``, so no
+    category-by-day grid is built). ``daily`` holds category, read_date and
+    reads."""
+    import datetime as dt
+
+    start = history_end - dt.timedelta(days=7 * weeks - 1)
+    recent = daily.filter((F.col("read_date") >= F.lit(start)) & (F.col("read_date") <= F.lit(history_end)))
+    by_weekday = recent.groupBy("category", F.weekday("read_date").alias("_wd")).agg(
+        (F.sum("reads") / F.lit(float(weeks))).alias("reads_forecast")
+    )
+    spark = daily.sparkSession
+    days = spark.createDataFrame(
+        [(history_end + dt.timedelta(days=i),) for i in range(1, horizon + 1)], "forecast_date date"
+    ).withColumn("_wd", F.weekday("forecast_date"))
+    return by_weekday.join(F.broadcast(days), "_wd").select("category", "forecast_date", "reads_forecast")
+
+
+def segment_features(reads: DataFrame) -> DataFrame:
+    """Per reader: the shares of reads by channel category, device class and
+    time of day, and the log of the read count."""
+    cat = F.when(F.col("category").isin(CATEGORIES), F.col("category")).otherwise(F.lit("other_category"))
+    part_of_day = (
+        F.when(F.col("hour_of_day") < 6, "night").when(F.col("hour_of_day") < 12, "morning")
+        .when(F.col("hour_of_day") < 18, "afternoon").otherwise("evening")
+    )
+    groups = (
+        ("cat", cat, CATEGORIES + ["other_category"]),
+        ("dev", F.col("device_class"), ["mobile", "tablet", "desktop", "unknown"]),
+        ("tod", part_of_day, ["night", "morning", "afternoon", "evening"]),
+    )
+    counts = [
+        F.count_if(expr == F.lit(v)).alias(f"{name}_{v}") for name, expr, values in groups for v in values
+    ]
+    per_reader = reads.groupBy("reader_id").agg(F.count(F.lit(1)).alias("_n"), *counts)
+    share_cols = [c for c in per_reader.columns if c not in ("reader_id", "_n")]
+    return per_reader.select(
+        "reader_id",
+        F.col("_n").alias("reads"),
+        F.log1p("_n").alias("log_reads"),
+        *[(F.col(c) / F.col("_n")).alias(f"share_{c}") for c in share_cols],
+    )
+
+
+def fit_segments(features: DataFrame, k: int = 6, seed: int = 11):
+    from pyspark.ml.clustering import KMeans
+
+    inputs = [c for c in features.columns if c.startswith("share_")] + ["log_reads"]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(features)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
+    return model, model.transform(assembled)

@@ -54,6 +54,8 @@ JOBS = {
     "near_duplicate_articles": _r.near_duplicate_articles,
     "completion_model": _m.completion_model,
     "category_classifier": _m.category_classifier,
+    "daily_reads_forecast": _m.daily_reads_forecast,
+    "reader_segments": _m.reader_segments,
     "feed_stories": _f.feed_stories_job,
     "feed_dedup": _f.feed_dedup,
     "feed_cutoff": _f.feed_cutoff,

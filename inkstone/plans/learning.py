@@ -51,3 +51,31 @@ def category_classifier(spark: SparkSession, root: str) -> DataFrame:
     log.info("category classifier: held-out accuracy %.4f", M.accuracy(held))
     rest = M.predict_category(model, unlabelled)
     return held.unionByName(rest).select("id", "predicted")
+
+
+def daily_reads_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
+    """Reads per category for the days after the change window, from the
+    same weekday of the last four weeks. Reads are one per impression
+    (earliest landing) with the article's current category."""
+    import datetime as dt
+
+    from inkstone.operators.dedup import earliest_landing
+
+    m = model_at(spark, root)
+    cats = m.current_articles.select(F.col("id").alias("article_id"), "category")
+    reads = earliest_landing(m.sources.impressions).join(cats, "article_id", "left")
+    daily = reads.groupBy("category", "read_date").agg(F.count(F.lit(1)).alias("reads")).checkpoint(eager=True)
+    history_end = DEFAULT_SCHEDULE.increment_now.date() - dt.timedelta(days=1)
+    return M.seasonal_forecast(daily, history_end, horizon)
+
+
+def reader_segments(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Readers clustered by their mix of categories, devices and times of
+    day (KMeans on read shares); the model is saved."""
+    m = model_at(spark, root)
+    cats = m.current_articles.select(F.col("id").alias("article_id"), "category")
+    reads = m.int_impressions.filter(F.col("reader_id").isNotNull()).join(cats, "article_id", "left")
+    features = M.segment_features(reads).checkpoint(eager=True)
+    model, assigned = M.fit_segments(features, k)
+    model.write().overwrite().save(_model_dir(spark, "segments"))
+    return assigned.select("reader_id", F.col("segment").cast("int").alias("segment"), "reads")

@@ -190,10 +190,11 @@ class WarehouseLoader:
             self.wh.overwrite_partitions("int_impressions", merged.checkpoint(eager=True), ["read_date"])
         else:
             stamped = int_rows.select(*cols).withColumn("_dw_updated_at", F.lit(now).cast("timestamp"))
-            self.wh.insert_new("int_impressions", stamped, "impression_id", ["read_date"])
+            self.wh.insert_new("int_impressions", stamped, "impression_id", ["read_date"], return_rows=False)
 
         facts = impression_facts(int_rows, self._dim("dim_article"), self._dim("dim_reader"), self._dim("dim_author"))
-        self.wh.insert_new("fact_article_impression", self._stamp(facts, now), "impression_id", ["read_date_key"])
+        self.wh.insert_new("fact_article_impression", self._stamp(facts, now), "impression_id", ["read_date_key"],
+                           return_rows=False)
         return int_rows
 
     def mart_reads(self) -> DataFrame:
@@ -259,10 +260,13 @@ class WarehouseLoader:
             articles = articles.filter(F.col("_batch_id").isin(chosen))
             reads = reads.filter(F.col("_batch_id").isin(chosen))
 
-        self.wh.overwrite_partitions("raw_articles", stamp_raw(articles, now, None), ["_batch_id"])
+        self.wh.overwrite_partitions(
+            "raw_articles", stamp_raw(articles, now, None, self.wh.max_value("raw_articles", "_row_id")), ["_batch_id"]
+        )
         self._load_articles(enrich_articles(articles.drop("_batch_id")), BACKFILL_UPDATES, now)
 
-        self.wh.overwrite_partitions("raw_article_impressions", stamp_raw(reads, now, None), ["_batch_id"])
+        base = self.wh.max_value("raw_article_impressions", "_row_id")
+        self.wh.overwrite_partitions("raw_article_impressions", stamp_raw(reads, now, None, base), ["_batch_id"])
         self._load_impressions(enrich_impressions(reads.drop("_batch_id")), BACKFILL_UPDATES, now)
 
         self.refresh_mart(None, now)
@@ -290,7 +294,7 @@ class WarehouseLoader:
         self.wh.replace("stg_impressions", reads)
         advanced = []
         if has_articles:
-            raw = stamp_raw(extracted.drop("captured_at"), now, batch_id)
+            raw = stamp_raw(extracted.drop("captured_at"), now, batch_id, self.wh.max_value("raw_articles", "_row_id"))
             self.wh.overwrite_partitions("raw_articles", raw, ["_batch_id"])
             named = self.src.authors.join(staged.select("author_id").distinct(), "author_id", "left_semi")
             self._merge_people("dim_author", author_attributes(named), "author_id", "author_key",
@@ -298,7 +302,8 @@ class WarehouseLoader:
             self._load_articles(enrich_articles(staged), HOURLY_UPDATES, now)
             advanced.append((*ARTICLES_CURSOR, now))
         if has_reads:
-            self.wh.overwrite_partitions("raw_article_impressions", stamp_raw(reads, now, batch_id), ["_batch_id"])
+            base = self.wh.max_value("raw_article_impressions", "_row_id")
+            self.wh.overwrite_partitions("raw_article_impressions", stamp_raw(reads, now, batch_id, base), ["_batch_id"])
             named = self.src.readers.join(reads.select("reader_id").distinct(), "reader_id", "left_semi")
             self._merge_people("dim_reader", reader_attributes(named), "reader_id", "reader_key",
                                READER_DIM_COLUMNS, HOURLY_UPDATES["dim_reader"], now)

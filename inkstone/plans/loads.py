@@ -146,9 +146,11 @@ def hard_delete_sync(spark: SparkSession, root: str) -> DataFrame:
     return loader.delete_sync()
 
 
-def daily_warehouse_cycle(spark: SparkSession, root: str, step: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+def daily_warehouse_cycle(spark: SparkSession, root: str, step: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Backfill, then increments every ``step`` through the change week,
-    then the delete sync; returns the final mart."""
+    then the delete sync; returns the final mart. The schedule runs hourly
+    (``step=timedelta(hours=1)``); the default replays the week in daily
+    steps, which loads the same rows with fewer, larger batches."""
     loader = _loader(spark, root, "cycle")
     loader.backfill()
     t = S.increment_cursor + step

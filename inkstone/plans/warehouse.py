@@ -120,17 +120,29 @@ class Warehouse:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
-    def insert_new(self, table: str, rows: DataFrame, key: str, partition_by: list[str]) -> DataFrame:
+    def insert_new(
+        self, table: str, rows: DataFrame, key: str, partition_by: list[str], return_rows: bool = True
+    ) -> DataFrame | None:
         """Append the rows whose ``key`` the table does not hold yet; the
-        first write of a key wins. Returns the rows appended (saved first, so
-        the anti-join is not re-evaluated against the grown table)."""
+        first write of a key wins. With ``return_rows`` the appended rows are
+        saved first and returned (so they are not re-evaluated against the
+        grown table); otherwise they are written in one pass."""
         if self._exists(table):
             existing = self.spark.read.parquet(self.path(table)).select(key)
             rows = rows.join(existing, key, "left_anti")
-        fresh = rows.checkpoint(eager=True)
-        fresh.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
+        if return_rows:
+            rows = rows.checkpoint(eager=True)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
         self._present.add(table)
-        return fresh
+        return rows if return_rows else None
+
+    def max_value(self, table: str, column: str) -> int:
+        """Largest value of a numeric column, 0 for a missing or empty table
+        (one scalar; Parquet footers answer it when aggregate pushdown is on)."""
+        if not self._exists(table):
+            return 0
+        value = self.spark.read.parquet(self.path(table)).agg(F.max(column)).first()[0]
+        return int(value or 0)
 
 
 def scratch_warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
