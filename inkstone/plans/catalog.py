@@ -87,6 +87,7 @@ JOBS = {
     "backfill_month_rerun": _l.backfill_month_rerun,
     "hourly_increments": _l.hourly_increments,
     "watermark_state": _l.watermark_state,
+    "surrogate_keys": _l.surrogate_keys,
     "detect_hard_deletes": _d.detect_hard_deletes,
     "tombstone_dim_article": _d.tombstone_dim_article,
     "tombstone_fact_activity": _d.tombstone_fact_activity,

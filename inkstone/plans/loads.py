@@ -258,3 +258,31 @@ def watermark_state(spark: SparkSession, root: str) -> DataFrame:
     if last is not None:
         loader.advance([("feed_ingest", "feed_articles", last[0])], now)
     return loader.cursors().select("job_id", "table_name", "last_updated_at")
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the article dimension after new members arrive: the existing
+    dimension (articles of known authors updated before the backfill end)
+    keeps keys 1..n; ids first seen in the window's change log (latest write
+    by a known author) get n + their rank in id order. Computed with the
+    partition-independent key assignment."""
+    from inkstone.operators.articles import latest_change_per_id
+    from inkstone.operators.keys import assign_dense_keys, max_key
+
+    src = Sources.at(spark, root)
+    authors = src.authors.select("author_id").filter(F.col("author_id").isNotNull()).distinct()
+    existing = (
+        src.articles.filter(F.col("updated_at") < F.lit(S.backfill_end))
+        .join(authors, "author_id", "left_semi")
+        .select(F.col("id").alias("article_id"))
+    )
+    dim = assign_dense_keys(existing, "article_id", "article_key").checkpoint(eager=True)
+    window = L.extract_article_writes(src.article_changes, S.increment_cursor, S.increment_now)
+    newcomers = (
+        latest_change_per_id(window)
+        .join(authors, "author_id", "left_semi")
+        .select(F.col("id").alias("article_id"))
+        .join(dim.select("article_id"), "article_id", "left_anti")
+    )
+    added = assign_dense_keys(newcomers, "article_id", "article_key", base=max_key(dim, "article_key"))
+    return dim.unionByName(added)
