@@ -65,3 +65,14 @@ def cascade_reads(landings: DataFrame, removed: DataFrame) -> DataFrame:
     unknown article id stay (an anti-join keeps NULL keys)."""
     gone = removed.select(F.col("id").alias("article_id"))
     return landings.join(gone, "article_id", "left_anti").select(*landings.columns)
+
+
+def clear_references(df: DataFrame, column: str, removed: DataFrame) -> DataFrame:
+    """Set ``column`` to NULL where it names a removed id (``id``), as the
+    source does when an author or reader is deleted; rows are kept."""
+    gone = removed.select(F.col("id").alias(column)).distinct().withColumn("_removed", F.lit(True))
+    joined = df.join(gone, column, "left")
+    return joined.select(
+        *[F.when(F.col("_removed"), F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+          if c == column else F.col(c) for c in df.columns]
+    )

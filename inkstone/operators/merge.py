@@ -71,3 +71,37 @@ def replace_rows(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Drop every target row whose key appears in ``rows``, then add
     ``rows``: reloaded rows are replaced, never duplicated."""
     return target.join(rows.select(key), key, "left_anti").unionByName(rows)
+
+
+# Column defaults of the source tables: a column a writer omits takes its
+# default; an explicit NULL stays NULL.
+SOURCE_DEFAULTS = {
+    "authors": {"is_verified": False, "follower_count": 0},
+    "readers": {"membership_type": "free"},
+    "article_impressions": {"is_completed": False},
+}
+# Timestamp columns that default to the load time.
+NOW_DEFAULTS = {
+    "authors": ["joined_at", "created_at", "updated_at"],
+    "readers": ["registered_at", "created_at", "updated_at"],
+    "articles": ["created_at", "updated_at"],
+}
+
+
+def conform_schema(df: DataFrame, schema, table: str, now: dt.datetime) -> DataFrame:
+    """``df`` shaped to ``schema``: present columns cast to their declared
+    types; omitted ones take the table's default (a constant or ``now``) or
+    NULL."""
+    defaults = SOURCE_DEFAULTS.get(table, {})
+    stamped = set(NOW_DEFAULTS.get(table, []))
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
+        elif field.name in stamped:
+            cols.append(F.lit(now).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
