@@ -74,7 +74,9 @@ def raw_article_log(spark: SparkSession, root: str) -> DataFrame:
     batch = L.extract_article_writes(src.article_changes, S.increment_cursor, now).drop("captured_at")
     wh = scratch_warehouse(spark, "raw")
     wh.overwrite_partitions("raw_articles", L.stamp_raw(batch, now, batch_id_hourly(now)), ["_batch_id"])
-    return wh.read("raw_articles").select("_row_id", *ARTICLE_COLUMNS, "_extracted_at", "_batch_id")
+    return wh.read("raw_articles").select(
+        "_row_id", *ARTICLE_COLUMNS, "_extracted_at", F.col("_batch_id").cast("string").alias("_batch_id")
+    )
 
 
 def raw_impression_log(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +88,9 @@ def raw_impression_log(spark: SparkSession, root: str) -> DataFrame:
     batch = L.extract_reads(src.impressions, S.increment_cursor, now)
     wh = scratch_warehouse(spark, "raw")
     wh.overwrite_partitions("raw_article_impressions", L.stamp_raw(batch, now, batch_id_hourly(now)), ["_batch_id"])
-    return wh.read("raw_article_impressions").select("_row_id", *IMPRESSION_COLUMNS, "_extracted_at", "_batch_id")
+    return wh.read("raw_article_impressions").select(
+        "_row_id", *IMPRESSION_COLUMNS, "_extracted_at", F.col("_batch_id").cast("string").alias("_batch_id")
+    )
 
 
 def batch_members(spark: SparkSession, root: str) -> DataFrame:

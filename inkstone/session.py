@@ -22,11 +22,22 @@ REQUIRED_CONF = {
 }
 
 
+def ship_code_by_value() -> None:
+    """Serialize this package's functions by value when Spark sends them to
+    Python workers (pandas UDFs, mapInPandas, foreachBatch helpers), so
+    executors need not have the package installed."""
+    import inkstone
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(inkstone)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_code_by_value()
     return spark
 
 
