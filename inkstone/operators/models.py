@@ -187,3 +187,53 @@ def fit_segments(features: DataFrame, k: int = 6, seed: int = 11):
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
     return model, model.transform(assembled)
+
+
+def recommend_unread(interactions: DataFrame, active: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
+    """Top ``k`` unread articles per active reader from implicit feedback
+    (``reader_id``, ``article_id``, ``weight``), with an alternating least
+    squares model.
+
+    To leave ``k`` unread items after removing what a reader has read, a
+    reader who read ``n`` articles asks for ``k + 2^ceil(log2 n)`` items.
+    Readers are grouped by that power of two and each group is one
+    ``recommendForUserSubset`` call, so the work is proportional to the
+    reads, with no fixed cap on candidates.
+    """
+    from pyspark.ml.recommendation import ALS
+    from pyspark.sql import Window
+
+    from inkstone.operators.keys import assign_dense_keys
+
+    readers = assign_dense_keys(interactions.select("reader_id").distinct(), "reader_id", "_u")
+    articles = assign_dense_keys(interactions.select("article_id").distinct(), "article_id", "_i")
+    ratings = (
+        interactions.join(readers, "reader_id").join(articles, "article_id")
+        .select(F.col("_u").cast("int"), F.col("_i").cast("int"), F.col("weight").cast("float"))
+        .checkpoint(eager=True)
+    )
+    als = ALS(userCol="_u", itemCol="_i", ratingCol="weight", implicitPrefs=True, rank=rank, maxIter=10,
+              regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
+    model = als.fit(ratings)
+    read = ratings.select("_u", "_i")
+    depth = ratings.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.when(F.col("_n") <= 1, 0).otherwise(F.ceil(F.log2(F.col("_n")))).cast("int")
+    users = (
+        active.select("reader_id").distinct().join(readers, "reader_id")
+        .join(depth, "_u").withColumn("_bucket", bucket).checkpoint(eager=True)
+    )
+    parts = []
+    for (b,) in users.select("_bucket").distinct().collect():
+        subset = users.filter(F.col("_bucket") == b).select(F.col("_u").cast("int").alias("_u"))
+        recs = model.recommendForUserSubset(subset, k + (1 << b))
+        parts.append(recs.select("_u", F.explode("recommendations").alias("r")).select(
+            "_u", F.col("r._i").alias("_i"), F.col("r.rating").cast("double").alias("score")))
+    if not parts:
+        return active.sparkSession.createDataFrame([], "reader_id string, rank int, article_id string, score double")
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    unread = scored.join(read, ["_u", "_i"], "left_anti")
+    w = Window.partitionBy("_u").orderBy(F.col("score").desc(), F.col("_i").asc())
+    top = unread.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return top.join(readers, "_u").join(articles, "_i").select("reader_id", "rank", "article_id", "score")

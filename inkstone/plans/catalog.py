@@ -56,6 +56,7 @@ JOBS = {
     "category_classifier": _m.category_classifier,
     "daily_reads_forecast": _m.daily_reads_forecast,
     "reader_segments": _m.reader_segments,
+    "article_recommendations": _m.article_recommendations,
     "feed_stories": _f.feed_stories_job,
     "feed_dedup": _f.feed_dedup,
     "feed_cutoff": _f.feed_cutoff,

@@ -4,6 +4,7 @@ root; held-out quality is logged."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
@@ -79,3 +80,16 @@ def reader_segments(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     model, assigned = M.fit_segments(features, k)
     model.write().overwrite().save(_model_dir(spark, "segments"))
     return assigned.select("reader_id", F.col("segment").cast("int").alias("segment"), "reads")
+
+
+def article_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Ten unread articles for every reader active in the last week of the
+    history, from implicit feedback: reads of each article, with completed
+    reads counting double."""
+    m = model_at(spark, root)
+    reads = m.reads()
+    weight = F.count(F.lit(1)) + F.count_if(F.coalesce(F.col("is_completed"), F.lit(False)))
+    interactions = reads.groupBy("reader_id", "article_id").agg(weight.alias("weight"))
+    start = DEFAULT_SCHEDULE.increment_now - dt.timedelta(days=7)
+    active = reads.filter(F.col("read_at") >= F.lit(start)).select("reader_id").distinct()
+    return M.recommend_unread(interactions, active, k)
