@@ -29,12 +29,11 @@ def first_per_key(
 
 def earliest_landing(impressions: DataFrame) -> DataFrame:
     """One row per ``impression_id``: its earliest landing. Ties on
-    ``landed_at`` keep the least ``device_type``, NULL first; a landing
-    repeated at the same instant is an exact copy, so no further columns
-    take part and a report scans only the columns it uses."""
+    ``landed_at`` keep the least ``device_type``, NULL first; landings that
+    still tie but differ elsewhere are ordered by their remaining columns,
+    so every run picks the same row."""
     return first_per_key(
         impressions,
         ["impression_id"],
         [F.col("landed_at").asc_nulls_last(), F.col("device_type").asc_nulls_first()],
-        break_ties=False,
     )

@@ -1,7 +1,7 @@
 --STANDALONE
 WITH f AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY impression_id ORDER BY landed_at, device_type NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY impression_id ORDER BY landed_at, device_type NULLS FIRST, article_id NULLS FIRST, reader_id NULLS FIRST, author_id NULLS FIRST, read_date NULLS FIRST, read_at NULLS FIRST, platform NULLS FIRST, read_duration_sec NULLS FIRST, is_completed NULLS FIRST) AS rn
     FROM article_impressions) WHERE rn = 1),
 ids AS (SELECT id FROM articles UNION SELECT id FROM article_changes)
 SELECT 'authors_id_unique' AS rule, CAST(count(*) - count(DISTINCT author_id) AS BIGINT) AS violations FROM authors

@@ -12,7 +12,7 @@ arts AS (
   WHERE a.updated_at >= TIMESTAMPTZ '2016-01-01 00:00:00+00' AND a.updated_at < TIMESTAMPTZ '2025-06-01 00:00:00+00'),
 first_landing AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY impression_id ORDER BY landed_at, device_type NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY impression_id ORDER BY landed_at, device_type NULLS FIRST, article_id NULLS FIRST, reader_id NULLS FIRST, author_id NULLS FIRST, read_date NULLS FIRST, read_at NULLS FIRST, platform NULLS FIRST, read_duration_sec NULLS FIRST, is_completed NULLS FIRST) AS rn
     FROM article_impressions WHERE landed_at < TIMESTAMPTZ '2025-06-01 00:00:00+00') WHERE rn = 1),
 facts AS (
   SELECT f.read_date, f.article_id, f.reader_id, f.read_duration_sec, f.is_completed, f.platform,
