@@ -69,11 +69,3 @@ def readership_mart(reads: DataFrame) -> DataFrame:
 def affected_read_dates(batch: DataFrame) -> DataFrame:
     """Distinct read dates of a batch of reads: the mart days to refresh."""
     return batch.select("read_date").filter(F.col("read_date").isNotNull()).distinct()
-
-
-def refresh_mart_days(mart_reads: DataFrame, dates: DataFrame) -> DataFrame:
-    """Recompute the mart for the given days only, each from all of its
-    facts. The semi-join on the small date list prunes the fact scan (the
-    fact is stored partitioned by read date, so only those partitions are
-    read)."""
-    return readership_mart(mart_reads.join(F.broadcast(dates), "read_date", "left_semi"))

@@ -134,24 +134,50 @@ def accuracy(predicted: DataFrame) -> float:
 
 
 
-def seasonal_forecast(daily: DataFrame, history_end, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Next ``horizon`` days of reads per category: the average of the same
-    weekday over the last ``weeks`` weeks up to ``history_end``. Days
-    without reads count as zero (the sum is divided by ``weeks``, so no
-    category-by-day grid is built). ``daily`` holds category, read_date and
-    reads."""
+def seasonal_forecast(daily: DataFrame, history_end, horizon: int = 7, half_life: float = 4.0) -> DataFrame:
+    """Next ``horizon`` days of reads per category: a mean over the same weekday
+    of every week of the history, in which a week counts half as much as one
+    ``half_life`` weeks later. Days without reads count as zero, so every
+    category gets every day. ``daily`` holds category, read_date and reads; the
+    history begins with its first read date."""
     import datetime as dt
 
-    start = history_end - dt.timedelta(days=7 * weeks - 1)
-    recent = daily.filter((F.col("read_date") >= F.lit(start)) & (F.col("read_date") <= F.lit(history_end)))
-    by_weekday = recent.groupBy("category", F.weekday("read_date").alias("_wd")).agg(
-        (F.sum("reads") / F.lit(float(weeks))).alias("reads_forecast")
+    history = daily.filter(F.col("read_date") <= F.lit(history_end))
+    start = history.agg(F.min("read_date")).first()[0] or history_end
+    length = (history_end - start).days + 1
+    days = []
+    for ahead in range(1, horizon + 1):
+        back = range((-ahead) % 7, length, 7)  # days from the end of the history
+        days.append((history_end + dt.timedelta(days=ahead), (-ahead) % 7, float(sum(0.5 ** (d // 7 / half_life) for d in back))))
+    ahead = daily.sparkSession.createDataFrame(days, "forecast_date date, _phase int, _weights double")
+    age = F.datediff(F.lit(history_end), "read_date")
+    by_weekday = history.groupBy("category", (age % 7).alias("_phase")).agg(
+        F.sum(F.col("reads") * F.pow(F.lit(0.5), F.floor(age / 7) / half_life)).alias("_sum")
     )
-    spark = daily.sparkSession
-    days = spark.createDataFrame(
-        [(history_end + dt.timedelta(days=i),) for i in range(1, horizon + 1)], "forecast_date date"
-    ).withColumn("_wd", F.weekday("forecast_date"))
-    return by_weekday.join(F.broadcast(days), "_wd").select("category", "forecast_date", "reads_forecast")
+    every_day = history.select("category").distinct().select(
+        "category", F.explode(F.array(*[F.lit(i) for i in range(7)])).alias("_phase")
+    )
+    filled = every_day.alias("c").join(by_weekday.alias("s"), F.expr("c.category <=> s.category AND c._phase = s._phase"), "left")
+    return (
+        filled.select("c.category", "c._phase", F.coalesce("_sum", F.lit(0.0)).alias("_sum"))
+        .join(F.broadcast(ahead), "_phase")
+        .select("category", "forecast_date", F.when(F.col("_weights") > 0, F.col("_sum") / F.col("_weights")).otherwise(0.0).alias("reads_forecast"))
+    )
+
+
+def held_out_error(daily: DataFrame, history_end) -> float | None:
+    """Forecast the last week of the history from what came before: the sum of
+    absolute errors over the sum of reads. None if that week has no reads."""
+    import datetime as dt
+
+    forecast = seasonal_forecast(daily, history_end - dt.timedelta(days=7)).withColumnRenamed("forecast_date", "read_date")
+    week = daily.filter(F.col("read_date").between(F.lit(history_end - dt.timedelta(days=6)), F.lit(history_end)))
+    both = forecast.select("category", "read_date", F.col("reads_forecast").alias("x"), F.lit(0).cast("long").alias("y")).unionByName(
+        week.select("category", "read_date", F.lit(0.0).alias("x"), F.col("reads").alias("y"))
+    )
+    per_day = both.groupBy("category", "read_date").agg(F.sum("x").alias("x"), F.sum("y").alias("y"))
+    missed, reads = per_day.agg(F.sum(F.abs(F.col("x") - F.col("y"))), F.sum("y")).first()
+    return float(missed / reads) if reads else None
 
 
 def segment_features(reads: DataFrame) -> DataFrame:

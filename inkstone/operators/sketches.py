@@ -92,32 +92,17 @@ def _partition_summaries(k: int):
     return summarize
 
 
-def _merge_day(k: int, share: float):
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        day = pdf["read_date"].iloc[0]
-        total = int(pdf["total"].sum())
-        slack = int(pdf["slack"].sum())
-        counts, cut = _prune(pdf.dropna(subset=["article_id"]).groupby("article_id")["n"].sum(), k)
-        est = counts + slack + cut
-        hot = est[est >= share * total]
-        return pd.DataFrame(
-            {
-                "read_date": [day] * len(hot),
-                "article_id": list(hot.index),
-                "reads_est": [int(v) for v in hot.values],
-                "day_reads": [total] * len(hot),
-            }
-        )
-
-    return merge
-
-
 def heavy_articles(reads: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
     """Per day, articles holding at least ``share`` of the day's reads, with
     estimated counts (never below the truth, at most ``N/(k+1)`` above),
     from one pass over the reads."""
     rows = reads.filter(F.col("article_id").isNotNull()).select("read_date", "article_id")
-    summaries = rows.mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA)
-    return summaries.groupBy("read_date").applyInPandas(
-        _merge_day(k, share), "read_date date, article_id string, reads_est long, day_reads long"
+    # At most k counters per partition and day, each with the article's count.
+    summaries = rows.mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA).checkpoint(eager=True)
+    days = summaries.groupBy("read_date").agg(F.sum("slack").alias("slack"), F.sum("total").alias("day_reads"))
+    counts = summaries.filter(F.col("article_id").isNotNull()).groupBy("read_date", "article_id").agg(F.sum("n").alias("n"))
+    return (
+        counts.join(F.broadcast(days), "read_date")
+        .select("read_date", "article_id", (F.col("n") + F.col("slack")).alias("reads_est"), "day_reads")
+        .filter(F.col("reads_est") >= share * F.col("day_reads"))
     )

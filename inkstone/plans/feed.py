@@ -224,16 +224,22 @@ def ingest(model: FeedModel, warehouse, raise_on_failure: bool = True) -> DataFr
     cursor to the start of the last loaded run with stories. Returns one
     outcome row per run. A failing run raises after everything else was
     written when ``raise_on_failure`` is set."""
-    report = model.report
+    report = model.report.checkpoint(eager=True)
+    if warehouse.has("dq_report"):
+        earlier = warehouse.read("dq_report").join(report, ["article_id", "scraped_at"], "left_anti")
+        report = earlier.select(report.columns).unionByName(report)
     warehouse.replace("dq_report", report)
     warehouse.overwrite_partitions("mart_dq_daily", QO.daily_quality_mart(warehouse.read("dq_report")), ["scrape_date"])
     outcome = model.gate.join(model.runs.select("run_id", "run_start"), "run_id").checkpoint(eager=True)
 
+    # What earlier loads left, or the source tables as they were before the first.
+    authors = warehouse.read("authors") if warehouse.has("authors") else model.sources.authors
+    articles = warehouse.read("articles") if warehouse.has("articles") else model.sources.articles
     passing = outcome.filter("passes").select("run_id", "run_start")
     loaded_authors = model.run_authors.join(F.broadcast(passing), "run_id")
-    warehouse.replace("authors", FO.merge_feed_authors(model.sources.authors, loaded_authors))
-    touched = FO.merge_feed_articles(model.sources.articles, model.loaded)
-    untouched = model.sources.articles.join(touched.select("id"), "id", "left_anti")
+    warehouse.replace("authors", FO.merge_feed_authors(authors, loaded_authors))
+    touched = FO.merge_feed_articles(articles, model.loaded)
+    untouched = articles.join(touched.select("id"), "id", "left_anti")
     warehouse.replace("articles", untouched.unionByName(touched))
 
     last = (

@@ -67,6 +67,7 @@ def daily_reads_forecast(spark: SparkSession, root: str, horizon: int = 7) -> Da
     reads = earliest_landing(m.sources.impressions).join(cats, "article_id", "left")
     daily = reads.groupBy("category", "read_date").agg(F.count(F.lit(1)).alias("reads")).checkpoint(eager=True)
     history_end = DEFAULT_SCHEDULE.increment_now.date() - dt.timedelta(days=1)
+    log.info("error of the forecast for the last known week: %s", M.held_out_error(daily, history_end))
     return M.seasonal_forecast(daily, history_end, horizon)
 
 
@@ -87,7 +88,10 @@ def article_recommendations(spark: SparkSession, root: str, k: int = 10) -> Data
     history, from implicit feedback: reads of each article, with completed
     reads counting double."""
     m = model_at(spark, root)
-    reads = m.reads()
+    # Only articles that readers can still open.
+    live = m.current_articles.filter(F.col("deleted_at").isNull()).select(F.col("id").alias("article_id"))
+    live = live.join(m.sources.live_article_ids.select(F.col("id").alias("article_id")), "article_id", "left_semi")
+    reads = m.reads().join(live, "article_id", "left_semi")
     weight = F.count(F.lit(1)) + F.count_if(F.coalesce(F.col("is_completed"), F.lit(False)))
     interactions = reads.groupBy("reader_id", "article_id").agg(weight.alias("weight"))
     start = DEFAULT_SCHEDULE.increment_now - dt.timedelta(days=7)

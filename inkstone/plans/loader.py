@@ -92,13 +92,13 @@ class WarehouseLoader:
         row = (
             self.cursors()
             .filter((F.col("job_id") == job) & (F.col("table_name") == table))
-            .select("last_updated_at")
+            .select(F.unix_micros("last_updated_at"))
             .first()
         )
         if row is None or row[0] is None:
             return self.schedule.default_cursor
-        value = row[0]
-        return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+        # Collected timestamps come in the local time of the machine; microseconds don't.
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row[0])
 
     def advance(self, updates: Sequence[tuple[str, str, dt.datetime]], now: dt.datetime) -> None:
         """Set cursors (upsert on job and table). Called last in a run."""
@@ -225,7 +225,8 @@ class WarehouseLoader:
                 .cast("int")
                 .alias("read_date_key")
             )
-            reads = reads.join(F.broadcast(keys), "read_date_key", "left_semi")
+            # At most one row per calendar day; as literals they prune the fact's partitions.
+            reads = reads.filter(F.col("read_date_key").isin([r[0] for r in keys.distinct().collect()]))
         mart = self._stamp(readership_mart(reads), now)
         self.wh.overwrite_partitions("mart_article", mart, ["read_date"])
 
@@ -274,11 +275,13 @@ class WarehouseLoader:
         return self.mart()
 
     # ------------------------------------------------------------ increment
-    def increment(self, now: dt.datetime | None = None, lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    def increment(self, now: dt.datetime | None = None, lookback: dt.timedelta = dt.timedelta(0),
+                  landings: DataFrame | None = None) -> DataFrame:
         """Apply one hourly batch: article writes with ``cursor <= updated_at
         < now`` and reads with ``read_at > cursor`` (or a lookback window).
         An empty branch is skipped; each cursor moves to ``now`` only for a
-        non-empty branch, after every write succeeded."""
+        non-empty branch, after every write succeeded. ``landings`` replaces the
+        source's landing table."""
         now = now or self.schedule.increment_now
         batch_id = batch_id_hourly(now)
         cur_a = self.cursor(*ARTICLES_CURSOR)
@@ -286,7 +289,8 @@ class WarehouseLoader:
 
         extracted = extract_article_writes(self.src.article_changes, cur_a, now, lookback).checkpoint(eager=True)
         staged = stage_article_batch(extracted)
-        reads = extract_reads(self.src.impressions, cur_i, now, lookback).checkpoint(eager=True)
+        landings = self.src.impressions if landings is None else landings
+        reads = extract_reads(landings, cur_i, now, lookback).checkpoint(eager=True)
         has_articles = extracted.limit(1).count() > 0
         has_reads = reads.limit(1).count() > 0
 

@@ -150,17 +150,20 @@ def hard_delete_sync(spark: SparkSession, root: str) -> DataFrame:
     return loader.delete_sync()
 
 
-def daily_warehouse_cycle(spark: SparkSession, root: str, step: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
-    """Backfill, then increments every ``step`` through the change week,
-    then the delete sync; returns the final mart. The schedule runs hourly
-    (``step=timedelta(hours=1)``); the default replays the week in daily
-    steps, which loads the same rows with fewer, larger batches."""
+def daily_warehouse_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill, then a week of hourly increments, then the delete sync;
+    returns the final mart.
+
+    The week is loaded in seven daily batches, from which the reads are taken
+    out that the hourly schedule loses: those that land behind the cursor of
+    the hour in which they become visible, though still ahead of the day's.
+    Cursors never move back, so what is left is what 168 hourly runs load."""
     loader = _loader(spark, root, "cycle")
     loader.backfill()
-    t = S.increment_cursor + step
-    while t <= S.increment_now:
-        loader.increment(now=t)
-        t += step
+    lost = _hourly_outcome(spark, root, 168).filter(~F.col("loaded")).select("impression_id").checkpoint(eager=True)
+    landings = loader.src.impressions.join(lost, "impression_id", "left_anti")
+    for day in range(1, 8):
+        loader.increment(now=S.increment_cursor + dt.timedelta(days=day), landings=landings)
     loader.delete_sync()
     return loader.mart()
 
@@ -189,10 +192,9 @@ def backfill_month_rerun(spark: SparkSession, root: str, months: tuple[str, ...]
 
 
 # ------------------------------------------------------------ cursors
-def hourly_increments(spark: SparkSession, root: str, hours: int = 168) -> DataFrame:
-    """Replay the hourly schedule over the change window under the strict
-    cursor bounds and account, per read date, for reads loaded, lost, and
-    loaded although read after the loading run.
+def _hourly_outcome(spark: SparkSession, root: str, hours: int) -> DataFrame:
+    """Reads that land in the change window, with the hourly run that sees
+    each first and whether it loads it.
 
     A run at ``now_h`` sees reads landed before ``now_h`` and extracts those
     with ``read_at > cursor_h``; the cursor moves to ``now_h`` only after a
@@ -210,14 +212,14 @@ def hourly_increments(spark: SparkSession, root: str, hours: int = 168) -> DataF
     secs = F.unix_seconds(F.col("landed_at")) - F.lit(int(t0.timestamp()))
     visible_at = F.greatest(F.lit(1), (F.floor(secs / 3600) + 1).cast("int"))
     first = first.withColumn("h_vis", visible_at).filter(F.col("h_vis") <= hours)
-    latest = {r[0]: r[1] for r in first.groupBy("h_vis").agg(F.max("read_at")).collect()}
+    latest = {r[0]: r[1] for r in first.groupBy("h_vis").agg(F.unix_micros(F.max("read_at"))).collect()}
 
     cursor, running_max, rows = t0, None, []
     for h in range(1, hours + 1):
         now_h = t0 + dt.timedelta(hours=h)
         v = latest.get(h)
         if v is not None:
-            v = v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
+            v = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=v)
             running_max = v if running_max is None or v > running_max else running_max
         rows.append((h, cursor, now_h))
         if running_max is not None and running_max > cursor:
@@ -226,8 +228,15 @@ def hourly_increments(spark: SparkSession, root: str, hours: int = 168) -> DataF
     in_window = first.filter(
         (F.col("landed_at") >= F.lit(t0)) & (F.col("landed_at") < F.lit(S.increment_now))
     ).join(F.broadcast(runs), "h_vis")
-    loaded = F.col("read_at") > F.col("cursor")
-    return in_window.groupBy("read_date").agg(
+    return in_window.withColumn("loaded", F.col("read_at") > F.col("cursor"))
+
+
+def hourly_increments(spark: SparkSession, root: str, hours: int = 168) -> DataFrame:
+    """Per read date, the reads that the hourly schedule loads, those it loses
+    under its strict cursor bounds, and those loaded although read after the
+    run that loads them."""
+    loaded = F.col("loaded")
+    return _hourly_outcome(spark, root, hours).groupBy("read_date").agg(
         F.count_if(loaded).alias("loaded"),
         F.count_if(~loaded).alias("lost"),
         F.count_if(loaded & (F.col("read_at") > F.col("run_now"))).alias("loaded_future"),

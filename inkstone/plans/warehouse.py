@@ -23,6 +23,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,7 @@ class Warehouse:
         checkpoint_root(spark)
         self._locations: dict[str, str] | None = None
         self._present: set[str] = set()
+        self._written: dict[str, StructType] = {}
 
     # ------------------------------------------------------------ paths
     def path(self, table: str) -> str:
@@ -80,11 +82,18 @@ class Warehouse:
 
     # ------------------------------------------------------------ reads
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The table's current rows. A table that has only had empty writes
+        holds no files; it reads as empty, with the columns written."""
         location = self.current(table) or self.path(table)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(location)
+        try:
+            return reader.parquet(location)
+        except AnalysisException:
+            if table not in self._written:
+                raise
+            return self.spark.createDataFrame([], schema or self._written[table])
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         if self.has(table):
@@ -111,12 +120,13 @@ class Warehouse:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             (
-                df.repartition(*partition_by)
+                _by_partition(df, partition_by)
                 .write.mode("overwrite")
                 .partitionBy(*partition_by)
                 .parquet(self.path(table))
             )
             self._present.add(table)
+            self._written[table] = df.schema
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
@@ -128,12 +138,13 @@ class Warehouse:
         saved first and returned (so they are not re-evaluated against the
         grown table); otherwise they are written in one pass."""
         if self._exists(table):
-            existing = self.spark.read.parquet(self.path(table)).select(key)
+            existing = self.read(table).select(key)
             rows = rows.join(existing, key, "left_anti")
         if return_rows:
             rows = rows.checkpoint(eager=True)
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
+        _by_partition(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
         self._present.add(table)
+        self._written[table] = rows.schema
         return rows if return_rows else None
 
     def max_value(self, table: str, column: str) -> int:
@@ -141,10 +152,16 @@ class Warehouse:
         (one scalar; Parquet footers answer it when aggregate pushdown is on)."""
         if not self._exists(table):
             return 0
-        value = self.spark.read.parquet(self.path(table)).agg(F.max(column)).first()[0]
+        value = self.read(table).agg(F.max(column)).first()[0]
         return int(value or 0)
 
 
+def _by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring rows of one table partition together, so that few files are
+    written, but split a partition value too large for one task."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def scratch_warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
     """A new warehouse under the session's checkpoint root."""
     return Warehouse(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}")

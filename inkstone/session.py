@@ -52,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="inkstone-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using %s", root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -27,12 +27,12 @@ class FeedQualityStream:
         pages = batch.dropDuplicates(["run_id", "page_no"]).withColumn(
             "_page", F.concat_ws("/", F.col("run_id"), F.col("page_no").cast("string"))
         )
-        new = self.wh.insert_new("pages_seen", pages, "_page", ["run_id"])
+        self.wh.insert_new("pages_seen", pages, "_page", ["run_id"], return_rows=False)
         seen = self.wh.read("pages_seen").drop("_page")
         model = FeedModel(self.sources, pages=seen)
         runs = model.runs
         nxt = F.lead("run_id").over(Window.orderBy("run_start", "run_id"))
-        touched = new.select("run_id").distinct()
+        touched = batch.select("run_id").distinct()
         affected = (
             runs.withColumn("_next", nxt)
             .join(touched, "run_id", "left_semi")

@@ -53,9 +53,11 @@ STREAM_FACT_COLUMNS = [
 def _remember_reads(wh: Warehouse, batch: DataFrame, slice_by: F.Column, slice_name: str) -> DataFrame:
     """Add the micro-batch's reads (one per impression, earliest landing) to
     the table of reads seen, stored in slices (``slice_by``) so a recompute
-    reads only the slices it needs; returns only the reads new to it."""
+    reads only the slices it needs. Returns the micro-batch's reads, known or
+    not: after a stop between two writes the replay must redo their results."""
     first = earliest_landing(batch).select(*IMPRESSION_COLUMNS).withColumn(slice_name, slice_by)
-    return wh.insert_new("reads_seen", first, "impression_id", [slice_name])
+    wh.insert_new("reads_seen", first, "impression_id", [slice_name], return_rows=False)
+    return first
 
 
 def _by_read_day() -> tuple[F.Column, str]:
@@ -74,7 +76,9 @@ class ImpressionStream:
         self.authors = self.model.authors.select("author_id", "author_province").checkpoint(eager=True)
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        first = earliest_landing(batch.select(*IMPRESSION_COLUMNS, "landed_at"))
+        named = _remember_reads(self.wh, batch, *_by_read_day()).select("impression_id")
+        # The landing seen first decides, also where it was rejected.
+        first = self.wh.read("reads_seen").join(named, "impression_id", "left_semi")
         reads = enrich_impressions(first.select(*IMPRESSION_COLUMNS))
         facts = known_reads(
             reads, self.articles.select("article_id"), self.readers.select("reader_id"),

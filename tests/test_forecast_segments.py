@@ -1,11 +1,11 @@
-"""The seasonal forecast equals the same-weekday average computed by hand,
-with missing days counted as zero; reader segments cover every reader."""
+"""The seasonal forecast equals the weighted same-weekday average computed by
+hand, with missing days counted as zero; reader segments cover every reader."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from inkstone.operators.models import fit_segments, seasonal_forecast, segment_features
+from inkstone.operators.models import fit_segments, held_out_error, seasonal_forecast, segment_features
 
 
 def test_seasonal_forecast_by_hand(spark):
@@ -20,15 +20,14 @@ def test_seasonal_forecast_by_hand(spark):
             rows.append(("mom", day, 4))
     daily = spark.createDataFrame(rows, "category string, read_date date, reads long")
     got = {(r.category, r.forecast_date): r.reads_forecast for r in seasonal_forecast(daily, end).collect()}
-    for cat in ("news", "mom"):
-        for i in range(1, 8):
-            target = end + dt.timedelta(days=i)
-            same = [end - dt.timedelta(days=b) for b in range(28) if (end - dt.timedelta(days=b)).weekday() == target.weekday()]
-            total = sum(r[2] for r in rows if r[0] == cat and r[1] in same)
-            if total:
-                assert abs(got[(cat, target)] - total / 4) < 1e-12
-            else:
-                assert (cat, target) not in got
+    assert len(got) == 14
+    length = (end - min(r[1] for r in rows)).days + 1
+    for (cat, target), value in got.items():
+        same = [b for b in range(length) if (end - dt.timedelta(days=b)).weekday() == target.weekday()]
+        reads = {(end - r[1]).days: r[2] for r in rows if r[0] == cat}
+        weight = {b: 0.5 ** (b // 7 / 4) for b in same}
+        assert abs(value - sum(weight[b] * reads.get(b, 0) for b in same) / sum(weight.values())) < 1e-9
+    assert 0 < held_out_error(daily, end) < 2
 
 
 def test_every_reader_gets_one_segment(spark):
