@@ -32,7 +32,7 @@ SMOOTHING = 0.1
 LEVELS = np.array(sorted({1, *(k << i for i in range(40) for k in (2, 3))}), np.int64)
 PROBES = 6
 WEIGHTS = (0.2, 0.8)  # of the pair's share
-GROUP = 1 << 22  # tokens counted in one group
+GROUP = 1 << 21  # tokens counted in one group
 
 
 class Shape(NamedTuple):
@@ -224,7 +224,7 @@ def _score(texts: pa.BinaryArray, model: Model) -> dict[str, pa.Array]:
     return {
         "n_tokens": pa.array(sizes),
         "known": pa.array(np.bincount(row[known], minlength=len(texts))),
-        "base": pa.array(np.bincount(row[known], np.log10(alone)[at[known]], len(texts))),
+        "base": pa.array(np.bincount(row[known], np.log10(alone)[at[known]], len(texts)).astype(float)),
         "logs": pa.array(list(np.stack(logs, 1)), pa.list_(pa.float64())),
         "rare": pa.ListArray.from_arrays(pa.array(lists.astype(np.int32)), pa.array(tokens[unsure].view(np.int64))),
     }
@@ -250,7 +250,7 @@ def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = spark.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             found = _score(batch.column("text"), Model(*known.value))
             yield pa.record_batch([batch.column("id"), *found.values()], ["id", *found])
 
