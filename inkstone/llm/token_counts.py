@@ -65,7 +65,8 @@ def count_in_chunks(encoder: sentencepiece.SentencePieceProcessor, text: bytes,
             wide *= 2
         if splice is None:  # no stable point since ``done``: a longer chunk from there
             end = _character(text, min(end + max(chunk, end - done), len(text)))
-            begin = done
+            # The encoder puts a space before its input, so the one here is left out.
+            begin = done + 1 if done else 0
             left = _starts(encoder, text[begin:end], begin)
             continue
         total += sum(done <= p < splice for p in left)
