@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstone.llm.storage import fold, pieces, prepare, utf8
+from inkstone.llm.storage import fold, pieces, prepare, sampled, utf8
 from inkstone.llm.words import mix, runs, whole_runs, words_of
 
 # Kinds of bytes: lower case, capitals, digits, spaces, symbols, other signs, and
@@ -103,8 +103,7 @@ def _sample(texts: DataFrame, rows: int) -> np.ndarray:
     def look(batch: pa.Array) -> pa.Array:
         return pa.array(list(features(batch)), pa.list_(pa.float64()))
 
-    chosen = texts.orderBy(F.xxhash64("id"), F.xxhash64("text")).limit(rows)
-    return np.array([r[0] for r in chosen.select(look("text")).collect()], float).reshape(-1, FEATURES)
+    return np.array([r[0] for r in sampled(texts, rows).select(look("text")).collect()], float).reshape(-1, FEATURES)
 
 
 def quality_report(

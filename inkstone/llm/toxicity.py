@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstone.llm.storage import fold, pieces, prepare, utf8
+from inkstone.llm.storage import fold, pieces, prepare, sampled, utf8
 from inkstone.llm.words import Words, runs, whole_runs, words_of
 
 GRAMS = (3, 4, 5, 6)
@@ -63,6 +63,7 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 4, epochs: int = 10
     common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= min(10, max(2, len(texts) // 300))
     text, share = text[common], share[common] * SCALE
     used, bucket = np.unique(bucket[common], return_inverse=True)
+    bucket = bucket.astype(np.int32)
     vectors = random.normal(0, 0.1, (len(used), size)).astype(np.float32)
     softmax = random.normal(0, 0.1, (size, 2)).astype(np.float32)
     bias = np.log(np.maximum(np.bincount(toxic, minlength=2), 0.5) / max(len(toxic), 1)).astype(np.float32)
@@ -114,12 +115,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     fold, chosen by a hash of their id."""
     known = labels.where(F.col(label_col).isin(0, 1) & (fold(id_col, 5) != 0)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).where(F.octet_length("text").between(1, longest))
-    found = texts.join(known, "id").orderBy(F.xxhash64("id"), F.xxhash64("text"), "label").limit(rows).collect()
+    labelled = texts.join(known.select("id").distinct(), "id", "left_semi")
+    found = sampled(labelled, rows).join(known, "id").orderBy(F.xxhash64("id"), "text", "label").limit(rows).collect()
     return [bytes(r.text) for r in found], np.array([r.label for r in found], np.int64)
 
 
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 5000, longest: int = 3000, score_col: str = "score"
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 4000, longest: int = 3000, score_col: str = "score"
 ) -> DataFrame:
     """All columns of ``docs`` with ``score_col``, the probability that a text
     is toxic. A column of that name is replaced.
