@@ -76,3 +76,10 @@ def clear_references(df: DataFrame, column: str, removed: DataFrame) -> DataFram
         *[F.when(F.col("_removed"), F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
           if c == column else F.col(c) for c in df.columns]
     )
+
+
+def keep_references(df: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Set ``column`` to NULL where it names no row of ``known``, whose column
+    has the same name and no value twice; rows are kept."""
+    joined = df.join(known.select(column, F.lit(True).alias("_known")), column, "left")
+    return joined.select(*[F.when(F.col("_known"), F.col(c)).alias(c) if c == column else F.col(c) for c in df.columns])

@@ -393,3 +393,75 @@ def article_edit_history(articles: DataFrame, changes: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_src") == 1, F.col("updated_at"))).alias("first_change_at"),
         F.max(F.when(F.col("_src") == 1, F.col("updated_at"))).alias("last_change_at"),
     )
+
+
+# ------------------------------------------------------- several levels at once
+CUBE_LEVELS = ["month", "category", "membership_type", "device_class"]
+
+
+def readership_cube(reads: DataFrame) -> DataFrame:
+    """Totals for every subset of month, category, membership and device.
+
+    ``grouped_by`` names the subset, which tells a NULL value from a total.
+    Distinct readers and articles are counted apart, each over its distinct
+    rows, so that the 16 levels multiply those and not the reads. ``reads`` is
+    scanned three times and should be saved.
+    """
+    reads = reads.withColumn("month", F.trunc("read_date", "month").cast("date"))
+    names = F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_LEVELS])
+    level = F.array_join(names, ",").alias("grouped_by")
+    none = F.lit(0).cast("long")
+
+    totals = reads.groupBy(*CUBE_LEVELS).agg(
+        F.count(F.lit(1)).alias("reads"), count_true(F.col("is_completed")).alias("completed")
+    )
+    parts = [totals.cube(*CUBE_LEVELS).agg(
+        level, F.sum("reads").alias("reads"), none.alias("readers"), none.alias("articles"), F.sum("completed").alias("completed")
+    )]
+    for id_col, name in (("reader_id", "readers"), ("article_id", "articles")):
+        found = reads.select(*CUBE_LEVELS, id_col).distinct().cube(*CUBE_LEVELS)
+        counts = {c: none for c in ("reads", "readers", "articles", "completed")} | {name: F.count_distinct(id_col)}
+        parts.append(found.agg(level, *[v.alias(c) for c, v in counts.items()]))
+    together = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return together.groupBy("grouped_by", *CUBE_LEVELS).agg(
+        *[F.sum(c).alias(c) for c in ("reads", "readers", "articles", "completed")]
+    ).filter("reads > 0")
+
+
+def co_read_articles(opens: DataFrame, articles: DataFrame, top: int = 10) -> DataFrame:
+    """Per article, the ``top`` others with the most similar readers: readers of
+    both, divided by readers of at least one. Ties go to the smaller id.
+
+    Each pair is counted once, from its smaller id, and then given to both
+    articles. Quotients of counts below 2**26 are equal only if the fractions are.
+    """
+    public = articles.filter("deleted_at IS NULL AND published_at IS NOT NULL").select(F.col("id").alias("article_id"))
+    read = (
+        opens.filter("reader_id IS NOT NULL")
+        .select("article_id", "reader_id")
+        .join(public, "article_id", "left_semi")
+        .distinct()
+    )
+    readers = read.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        read.withColumnRenamed("article_id", "a")
+        .join(read.withColumnRenamed("article_id", "b"), "reader_id")
+        .filter("a < b")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("shared_readers"))
+        .join(readers.toDF("a", "n_a"), "a")
+        .join(readers.toDF("b", "n_b"), "b")
+        .withColumn("similarity", F.col("shared_readers") / (F.col("n_a") + F.col("n_b") - F.col("shared_readers")))
+    )
+    sides = F.explode(F.array(
+        F.struct(F.col("a").alias("article_id"), F.col("b").alias("other_id")),
+        F.struct(F.col("b").alias("article_id"), F.col("a").alias("other_id")),
+    ))
+    order = Window.partitionBy("article_id").orderBy(F.col("similarity").desc(), "other_id")
+    return (
+        pairs.select(sides.alias("_s"), "shared_readers", "similarity")
+        .select("_s.*", "shared_readers", "similarity")
+        .withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= top)
+        .select("article_id", "rank", "other_id", "shared_readers", "similarity")
+    )

@@ -101,4 +101,10 @@ JOBS = {
     "reading_sessions": _sr.reading_sessions,
     "change_log_stream_merge": _sa.change_log_stream_merge,
     "feed_stream_quality": _sf.feed_stream_quality,
+    "readership_cube": _r.readership_cube,
+    "co_read_articles": _r.co_read_articles,
+    "dim_article_history": _r.dim_article_history,
+    "mart_attribute_refresh": _l.mart_attribute_refresh,
+    "source_load": _l.source_load,
+    "feed_ingest_outcome": _f.feed_ingest_outcome,
 }

@@ -211,6 +211,12 @@ def feed_run_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+OUTCOME = (
+    "run_id string, started_at timestamp, stories bigint, failed bigint, passes boolean, "
+    "loaded_articles bigint, loaded_authors bigint"
+)
+
+
 class QualityGateError(RuntimeError):
     """A feed run failed the quality gate; its report was saved, nothing was
     loaded and its cursor did not move."""
@@ -218,18 +224,21 @@ class QualityGateError(RuntimeError):
 
 def ingest(model: FeedModel, warehouse, raise_on_failure: bool = True) -> DataFrame:
     """The hourly feed load over the model's runs, in this order: save the
-    quality report and the daily quality mart (before any gate decision),
+    quality report, the daily quality mart and the rejected stories (before any gate decision),
     gate each run, merge the passing runs' authors and then articles into
-    the source tables (written as new versions), and finally move the feed
+    the source tables (written as new versions), save each run's outcome, and finally move the feed
     cursor to the start of the last loaded run with stories. Returns one
     outcome row per run. A failing run raises after everything else was
     written when ``raise_on_failure`` is set."""
-    report = model.report.checkpoint(eager=True)
+    model.flagged = model.flagged.checkpoint(eager=True)  # pages are parsed once
+    report = model.report
     if warehouse.has("dq_report"):
         earlier = warehouse.read("dq_report").join(report, ["article_id", "scraped_at"], "left_anti")
         report = earlier.select(report.columns).unionByName(report)
     warehouse.replace("dq_report", report)
     warehouse.overwrite_partitions("mart_dq_daily", QO.daily_quality_mart(warehouse.read("dq_report")), ["scrape_date"])
+    rejected = QO.split_outcome(model.flagged).filter("outcome = 'rejected'").select(*STORY_COLUMNS, "reasons")
+    warehouse.overwrite_partitions("rejected_stories", rejected, ["run_id"])
     outcome = model.gate.join(model.runs.select("run_id", "run_start"), "run_id").checkpoint(eager=True)
 
     # What earlier loads left, or the source tables as they were before the first.
@@ -242,6 +251,14 @@ def ingest(model: FeedModel, warehouse, raise_on_failure: bool = True) -> DataFr
     untouched = articles.join(touched.select("id"), "id", "left_anti")
     warehouse.replace("articles", untouched.unionByName(touched))
 
+    counts = model.loaded.groupBy("run_id").agg(
+        F.count_distinct("id").alias("loaded_articles"), F.count_distinct("author_id").alias("loaded_authors")
+    )
+    loads = outcome.join(counts, "run_id", "left").fillna(0, ["loaded_articles", "loaded_authors"])
+    loads = loads.withColumnsRenamed({"run_start": "started_at", "total": "stories"})
+    schema = warehouse.spark.createDataFrame([], OUTCOME).schema
+    warehouse.overwrite_partitions("feed_outcomes", loads.select(*schema.names).to(schema), ["run_id"])
+
     last = (
         outcome.filter(F.col("passes") & (F.col("total") > 0))
         .orderBy(F.col("run_start").desc(), F.col("run_id").desc())
@@ -265,3 +282,29 @@ def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     from inkstone.plans.warehouse import scratch_warehouse
 
     return ingest(feed_model(spark, root), scratch_warehouse(spark, "feed"), raise_on_failure=False)
+
+
+def feed_ingest_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Load the saved runs one after another, oldest first, each into the tables
+    and from the cursor that the earlier ones left, and report per run what was
+    checked, loaded or refused. The loop is over runs, of which there is one an
+    hour; each run's stories are handled by Spark."""
+    from inkstone.plans.warehouse import scratch_warehouse
+
+    src, wh = Sources.at(spark, root), scratch_warehouse(spark, "feed-runs")
+    starts = src.feed_pages.groupBy("run_id").agg(F.min("scraped_at").alias("at")).orderBy("at", "run_id")
+    for (run_id,) in starts.select("run_id").collect():
+        load_run(src, wh, run_id)
+    schema = spark.createDataFrame([], OUTCOME).schema
+    return wh.read_or_empty("feed_outcomes", schema).select(*schema.names)
+
+
+def load_run(src: Sources, warehouse, run_id: str) -> None:
+    """Load one saved run from the stored cursor on and store its outcome. A
+    session that starts later goes on from the same tables."""
+    since = DEFAULT_SCHEDULE.default_cursor
+    if warehouse.has("feed_cursor"):
+        micros = warehouse.read("feed_cursor").select(F.unix_micros("last_updated_at")).first()[0]
+        since = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    model = FeedModel(src, since, src.feed_pages.filter(F.col("run_id") == run_id))
+    ingest(model, warehouse, raise_on_failure=False)

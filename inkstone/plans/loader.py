@@ -204,16 +204,9 @@ class WarehouseLoader:
         facts = self.wh.read("fact_article_impression").withColumn(
             "read_date", F.to_date(F.col("read_date_key").cast("string"), "yyyyMMdd")
         )
-        art = self._dim("dim_article").select("article_key", "category")
-        aut = self._dim("dim_author").select("author_key", "author_province")
-        rdr = self._dim("dim_reader").select("reader_key", "reader_province", "membership_type")
-        return (
-            facts.join(art, "article_key")
-            .join(aut, "author_key")
-            .join(rdr, "reader_key")
-            .withColumnRenamed("article_key", "article_id")
-            .withColumnRenamed("reader_key", "reader_id")
-        )
+        for key, attributes in self.mart_attributes().items():
+            facts = facts.join(attributes, key)
+        return facts.withColumnRenamed("article_key", "article_id").withColumnRenamed("reader_key", "reader_id")
 
     def refresh_mart(self, dates: DataFrame | None, now: dt.datetime) -> None:
         """Recompute the mart for ``dates`` (all days when None) from all of
@@ -230,6 +223,32 @@ class WarehouseLoader:
         mart = self._stamp(readership_mart(reads), now)
         self.wh.overwrite_partitions("mart_article", mart, ["read_date"])
 
+    def mart_attributes(self) -> dict[str, DataFrame]:
+        """The mart's attributes by the key of their dimension, as they are now;
+        later loads write new versions and leave these readable."""
+        return {
+            "article_key": self._dim("dim_article").select("article_key", "category"),
+            "author_key": self._dim("dim_author").select("author_key", "author_province"),
+            "reader_key": self._dim("dim_reader").select("reader_key", "reader_province", "membership_type"),
+        }
+
+    def refresh_changed_attributes(self, before: dict[str, DataFrame], now: dt.datetime) -> int:
+        """Recompute the mart days that hold facts whose attributes differ from
+        ``before``. Returns how many days that were."""
+        facts, days = self.wh.read("fact_article_impression"), None
+        for key, after in self.mart_attributes().items():
+            attributes = [c for c in after.columns if c != key]
+            old = before[key].select(key, F.struct(*attributes).alias("_old"))
+            changed = after.join(old, key).filter(~F.col("_old").eqNullSafe(F.struct(*attributes)))
+            found = facts.join(changed, key, "left_semi").select("read_date_key").distinct()
+            days = found if days is None else days.unionByName(found)
+        dates = days.distinct().select(F.to_date(F.col("read_date_key").cast("string"), "yyyyMMdd").alias("read_date"))
+        dates = dates.checkpoint(eager=True)
+        count = dates.count()
+        if count:
+            self.refresh_mart(dates, now)
+        return count
+
     def mart(self) -> DataFrame:
         return self.wh.read("mart_article").select(*MART_COLUMNS)
 

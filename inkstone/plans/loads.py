@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.operators import loads as L
-from inkstone.operators.dedup import earliest_landing
+from inkstone.operators.articles import latest_article_versions
+from inkstone.operators.dedup import earliest_landing, first_per_key
+from inkstone.operators.deletes import keep_references
 from inkstone.operators.marts import MART_COLUMNS, affected_read_dates, readership_mart
+from inkstone.operators.merge import conform_schema
 from inkstone.plans.loader import ARTICLES_CURSOR, IMPRESSIONS_CURSOR, WarehouseLoader
 from inkstone.plans.model import ReadershipModel
 from inkstone.plans.schedule import DEFAULT_SCHEDULE, batch_id_hourly
 from inkstone.plans.warehouse import scratch_warehouse
-from inkstone.sources.schemas import ARTICLE_COLUMNS
+from inkstone.sources.schemas import ARTICLE_COLUMNS, IMPRESSION_COLUMNS, SOURCE_SCHEMAS
 from inkstone.sources.tables import Sources
 
 S = DEFAULT_SCHEDULE
@@ -81,8 +84,6 @@ def raw_article_log(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_impression_log(spark: SparkSession, root: str) -> DataFrame:
     """The hourly batch's reads appended to the raw layer."""
-    from inkstone.sources.schemas import IMPRESSION_COLUMNS
-
     src = Sources.at(spark, root)
     now = S.increment_now
     batch = L.extract_reads(src.impressions, S.increment_cursor, now)
@@ -143,6 +144,48 @@ def warehouse_increment(spark: SparkSession, root: str) -> DataFrame:
     return loader.increment()
 
 
+def mart_attribute_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """After an increment, also recompute the older mart days whose reads belong
+    to articles, readers or authors with changed attributes."""
+    loader = _loader(spark, root, "attributes")
+    loader.backfill()
+    before = loader.mart_attributes()
+    loader.increment()
+    loader.refresh_changed_attributes(before, S.increment_now)
+    return loader.mart()
+
+
+def source_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the source tables from their exports, with unique keys and valid
+    references, and return the reads.
+
+    Deleting an article deletes its reads, so reads of articles that are gone go
+    to ``rejected_reads``. Deleting an author or a reader only empties references.
+    """
+    src, now = Sources.at(spark, root), dt.datetime.now(dt.timezone.utc)
+    wh = scratch_warehouse(spark, "source")
+
+    def export(name: str, like: str | None = None) -> DataFrame:
+        return conform_schema(src.export(name), SOURCE_SCHEMAS[name], like or name, now)
+
+    for name, key in (("authors", "author_id"), ("readers", "reader_id")):
+        people = export(name).filter(F.col(key).isNotNull())
+        wh.replace(name, first_per_key(people, [key], [F.col("updated_at").desc_nulls_last()]))
+    authors, readers = wh.read("authors").select("author_id"), wh.read("readers").select("reader_id")
+
+    current = latest_article_versions(export("articles"), export("article_changes", "articles"))
+    listed = current.join(src.live_article_ids.select("id"), "id", "left_semi")
+    wh.replace("articles", keep_references(listed, "author_id", authors).select(*ARTICLE_COLUMNS))
+
+    first = earliest_landing(export("article_impressions")).select(*IMPRESSION_COLUMNS).checkpoint(eager=True)
+    ids = wh.read("articles").select(F.col("id").alias("article_id"))
+    gone = first.filter("article_id IS NOT NULL").join(ids, "article_id", "left_anti")
+    wh.replace("rejected_reads", gone.select(*IMPRESSION_COLUMNS, F.lit("unknown_article").alias("reason")))
+    kept = first.join(ids, "article_id", "left_semi").unionByName(first.filter("article_id IS NULL"))
+    kept = keep_references(keep_references(kept, "reader_id", readers), "author_id", authors)
+    return wh.replace("article_impressions", kept.select(*IMPRESSION_COLUMNS))
+
+
 def hard_delete_sync(spark: SparkSession, root: str) -> DataFrame:
     """Seed the warehouse from the current articles, then run the sync."""
     loader = _loader(spark, root, "sync")

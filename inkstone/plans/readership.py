@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.operators import reports as R
+from inkstone.operators.articles import article_versions, credit_reads
 from inkstone.operators.dedup import earliest_landing
 from inkstone.operators.dimensions import calendar_dimension
 from inkstone.operators.marts import readership_mart
 from inkstone.plans.model import active_flag, model_at
 from inkstone.plans.schedule import DEFAULT_SCHEDULE
+from inkstone.plans.warehouse import scratch_warehouse
 from inkstone.sources.tables import Sources
 
 
@@ -228,3 +230,25 @@ def near_duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
     current = model_at(spark, root).current_articles
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("content", F.lit("")))
     return near_duplicates(current.select("id", text.alias("text")))
+
+
+def readership_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Readership at every level of month, category, membership and device."""
+    reads = model_at(spark, root).reads(["category"], ["membership_type"])
+    thin = reads.select("read_date", "category", "membership_type", "device_class", "reader_id", "article_id", "is_completed")
+    return R.readership_cube(thin.checkpoint(eager=True)).select(
+        "grouped_by", *R.CUBE_LEVELS, "reads", "readers", "articles", "completed"
+    )
+
+
+def co_read_articles(spark: SparkSession, root: str) -> DataFrame:
+    """What to read next: per article, the ten others that most share its readers."""
+    src = Sources.at(spark, root)
+    return R.co_read_articles(src.app_reads, src.articles)
+
+
+def dim_article_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of every article, with the reads made while it held."""
+    m = model_at(spark, root)
+    versions = article_versions(m.sources.articles, m.sources.article_changes).checkpoint(eager=True)
+    return scratch_warehouse(spark, "history").replace("dim_article_history", credit_reads(versions, m.int_impressions))

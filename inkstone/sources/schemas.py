@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 _TYPES: dict[str, DataType] = {
     "STRING": StringType(),
     "INT": IntegerType(),
+    "BIGINT": LongType(),
     "BOOLEAN": BooleanType(),
     "DATE": DateType(),
     "TIMESTAMP": TimestampType(),
@@ -96,6 +98,11 @@ FEED_PAGES = _flat(
     "run_id STRING, page_no INT, scraped_at TIMESTAMP, body STRING"
 )
 
+APP_READS = _flat(
+    "open_id BIGINT, reader_id STRING, article_id STRING, opened_at TIMESTAMP, "
+    "device_type STRING, read_duration_sec INT"
+)
+
 # Page body: the story is kept as raw JSON text first, so that ``{}`` and
 # ``null`` can be told apart from a real story object.
 FEED_BODY = StructType(
@@ -139,4 +146,5 @@ SOURCE_SCHEMAS = {
     "article_deleted": ARTICLE_DELETED,
     "live_article_ids": LIVE_ARTICLE_IDS,
     "feed_pages": FEED_PAGES,
+    "app_reads": APP_READS,
 }

@@ -34,6 +34,10 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
 
+    def export(self, name: str) -> DataFrame:
+        """A table with the columns its files have, which may lack some."""
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+
     @property
     def authors(self) -> DataFrame:
         return self.table("authors")
@@ -65,3 +69,7 @@ class Sources:
     @property
     def feed_pages(self) -> DataFrame:
         return self.table("feed_pages")
+
+    @property
+    def app_reads(self) -> DataFrame:
+        return self.table("app_reads")

@@ -17,6 +17,7 @@ SOURCE_TABLES = [
     "article_deleted",
     "live_article_ids",
     "feed_pages",
+    "app_reads",
 ]
 
 
