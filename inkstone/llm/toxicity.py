@@ -1,10 +1,11 @@
 """Toxicity of texts from the averaged vectors of their subwords.
 
 Each word is a bag of character n-grams, with its edges marked, and each n-gram
-has a vector. A text's vector is the mean over the n-grams of all its words, and a
+has a vector. A passage's vector is the mean over the n-grams of its words, and a
 linear softmax turns it into probabilities. Vectors and softmax are trained
 jointly. A misspelling never seen in training still shares most of its n-grams
-with the word it hides.
+with the word it hides. A text is as toxic as its most toxic passage, so that a few
+words weigh as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkstone.llm.storage import fold, pieces, prepare, sampled, utf8
-from inkstone.llm.words import Words, runs, whole_runs, words_of
+from inkstone.llm.words import Words, mix, runs, whole_runs, words_of
 
 GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 17
-SCALE = 100  # mean vectors of long texts lie close together, so they are stretched
+PASSAGE = 16  # words
+WARM = 4  # epochs over all passages
+SCALE = 100  # mean vectors lie close together, so they are stretched
 
 
 def _grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,40 +43,71 @@ def _grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
-def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct buckets with their share of its n-grams, as columns
-    ``text``, ``bucket`` and ``share``."""
-    text, bucket, share = [], [], []
-    for i, t in enumerate(texts):
-        words = words_of(pa.array([t], pa.binary()), lower=True)
-        if len(words.starts):
-            found, counts = np.unique(_grams(words, np.arange(len(words.starts)))[0], return_counts=True)
-            text.append(np.full(len(found), i, np.int32)), bucket.append(found.astype(np.int32))
-            share.append((counts / counts.sum()).astype(np.float32))
-    none = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
-    return tuple(np.concatenate(x or y) for x, y in zip((text, bucket, share), none))
+def _passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The passage of each word, and each text's first passage. A text is cut into
+    equal passages of ``PASSAGE`` words or somewhat more; a shorter one is a single
+    passage."""
+    sizes = np.diff(words.first)
+    cuts = np.maximum(sizes // PASSAGE, 1)
+    first = np.concatenate([[0], np.cumsum(cuts)])
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    return first[text] + (np.arange(len(text)) - words.first[text]) * cuts[text] // sizes[text], first
+
+
+def _first_uses(words: Words, passage: np.ndarray) -> np.ndarray:
+    """Where each passage uses a word for the first time. Only these uses count, or
+    a word that fills a passage would decide alone, however little is known of it."""
+    return np.unique(words.hashes ^ mix(passage.astype(np.uint64)), return_index=True)[1]
 
 
-def train(texts: list[bytes], toxic: np.ndarray, size: int = 4, epochs: int = 10, rate: float = 0.02, decay: float = 1e-5, seed: int = 7) -> tuple[np.ndarray, float]:
+def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's distinct buckets with their share of its n-grams, as columns
+    ``passage``, ``bucket`` and ``share``, and each text's first passage."""
+    passage, bucket, share, first = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [0]
+    for t in texts:
+        words = words_of(pa.array([t], pa.binary()), lower=True)
+        of_word, (_, count) = _passages(words)
+        if len(of_word):
+            grams, owners = _grams(words, np.arange(len(of_word)))
+            sizes = np.bincount(of_word[owners], minlength=count)
+            counted = np.isin(owners, _first_uses(words, of_word))
+            found, counts = np.unique(of_word[owners[counted]] * BUCKETS + grams[counted], return_counts=True)
+            own = found // BUCKETS
+            passage.append((first[-1] + own).astype(np.int32)), bucket.append((found % BUCKETS).astype(np.int32))
+            share.append((counts / sizes[own]).astype(np.float32))
+        first.append(first[-1] + count)
+    return np.concatenate(passage), np.concatenate(bucket), np.concatenate(share), np.array(first)
+
+
+def train(texts: list[bytes], toxic: np.ndarray, size: int = 4, epochs: int = 12, rate: float = 0.02, decay: float = 1e-4, seed: int = 7) -> tuple[np.ndarray, float]:
     """Fit n-gram vectors and softmax. Returns what scoring needs of them: each
     bucket's part in the log odds of toxicity, and the log odds of a text without
-    any n-gram. N-grams of few texts say nothing about others and get no part."""
+    any n-gram. N-grams of few texts say nothing about others and get no part.
+
+    Which passage makes a text toxic isn't known. The first epochs take a text's
+    label for all its passages, the others for the one that now looks most toxic."""
     random = np.random.default_rng(seed)
-    text, bucket, share = _features(texts)
-    common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= min(10, max(2, len(texts) // 300))
-    text, share = text[common], share[common] * SCALE
-    used, bucket = np.unique(bucket[common], return_inverse=True)
-    bucket = bucket.astype(np.int32)
+    passage, bucket, share, begins = _features(texts)
+    common = np.bincount(bucket, minlength=BUCKETS) >= min(10, max(2, len(texts) // 300))
+    used, kept = np.flatnonzero(common), common[bucket]
+    passage, share = passage[kept], share[kept] * np.float32(SCALE)
+    bucket = (np.cumsum(common, dtype=np.int32) - 1)[bucket[kept]]
     vectors = random.normal(0, 0.1, (len(used), size)).astype(np.float32)
     softmax = random.normal(0, 0.1, (size, 2)).astype(np.float32)
     bias = np.log(np.maximum(np.bincount(toxic, minlength=2), 0.5) / max(len(toxic), 1)).astype(np.float32)
     params = [vectors, softmax, bias]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    first = np.searchsorted(text, np.arange(len(texts) + 1))
-    batches = max(1, len(texts) // 64)
-    step, steps = 0, epochs * batches + 1
-    for _ in range(epochs if len(texts) else 0):
-        for batch in np.array_split(random.permutation(len(texts)), batches):
+    first = np.searchsorted(passage, np.arange(begins[-1] + 1))
+    label = np.repeat(toxic, np.diff(begins))
+    step = 0
+    for epoch in range(epochs if len(texts) else 0):
+        chosen = np.arange(begins[-1])
+        if epoch >= WARM:
+            odds = np.zeros(begins[-1], np.float32)
+            np.add.at(odds, passage, (vectors @ (softmax[:, 1] - softmax[:, 0]))[bucket] * share)
+            chosen = np.lexsort((odds, np.repeat(np.arange(len(texts)), np.diff(begins))))[begins[1:] - 1]
+        batches = np.array_split(random.permutation(chosen), max(1, len(texts) // 64))
+        for b, batch in enumerate(batches):
             step += 1
             at = np.concatenate([np.arange(first[i], first[i + 1]) for i in batch])
             row = np.repeat(np.arange(len(batch)), first[batch + 1] - first[batch])
@@ -81,33 +115,34 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 4, epochs: int = 10
             logits = means @ softmax + bias
             wrong = np.exp(logits - logits.max(1, keepdims=True))
             wrong /= wrong.sum(1, keepdims=True)
-            wrong[np.arange(len(batch)), toxic[batch]] -= 1
-            # Toxic texts are few, so each counts double.
-            wrong *= (1 + toxic[batch, None]) / len(batch)
+            wrong[np.arange(len(batch)), label[batch]] -= 1
+            wrong /= len(batch)
             back = wrong @ softmax.T
             pull = np.stack([np.bincount(bucket[at], back[row, k] * share[at], len(used)) for k in range(size)], 1)
             for p, g, (m, v) in zip(params, [pull + decay * vectors, means.T @ wrong, wrong.sum(0)], moments):
                 # Adam, with steps that shrink to nothing.
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                p -= rate * (1 - step / steps) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+                p -= rate * (1 - (epoch + b / len(batches)) / epochs) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = SCALE * vectors @ (softmax[:, 1] - softmax[:, 0])
     return weights, float(bias[1] - bias[0])
 
 
 def scores(texts: pa.BinaryArray, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The probability of toxicity of each text. Words that occur often in the
-    batch are cut into n-grams once."""
+    """The probability of toxicity of each text, that of its most toxic passage.
+    Words that occur often in the batch are cut into n-grams once."""
     words = words_of(texts, lower=True)
     _, chosen, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     if not len(chosen):
         return np.full(len(texts), 1 / (1 + np.exp(-bias)))
     grams, owners = _grams(words, chosen)
     sums, counts = np.bincount(owners, weights[grams], len(chosen)), np.bincount(owners, minlength=len(chosen))
-    row = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    total, n = np.bincount(row, sums[which], len(texts)), np.bincount(row, counts[which], len(texts))
-    return 1 / (1 + np.exp(-np.clip(bias + total / np.maximum(n, 1), -700, 700)))
+    passage, first = _passages(words)
+    once = _first_uses(words, passage)
+    total, n = np.bincount(passage[once], sums[which[once]], first[-1]), np.bincount(passage, counts[which], first[-1])
+    odds = np.maximum.reduceat(total / np.maximum(n, 1), first[:-1])
+    return 1 / (1 + np.exp(-np.clip(bias + odds, -700, 700)))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int, longest: int) -> tuple[list[bytes], np.ndarray]:
@@ -127,8 +162,7 @@ def toxicity_scores(
     is toxic. A column of that name is replaced.
 
     The model learns from at most ``rows`` labelled texts of at most ``longest``
-    bytes, so that training has a fixed size; in short texts the words that matter
-    stand out most. Labels of the held-out fold (CRC-32 of the id, modulo 5, is 0)
+    bytes, so that training has a fixed size. Labels of the held-out fold (CRC-32 of the id, modulo 5, is 0)
     and null labels are not used. Every text is scored whole. Null and empty texts,
     and all texts if there are no labels, get the score of a text without words.
     """
