@@ -31,15 +31,19 @@ SMOOTHING = 0.1
 # Count levels, a factor of at most 1.5 apart: 1, 2, 3, 4, 6, 8, 12, 16, ...
 LEVELS = np.array(sorted({1, *(k << i for i in range(40) for k in (2, 3))}), np.int64)
 PROBES = 6
+ROOM = 10  # bits for each level that a key reaches; about 1 in 100 absent keys seems present
 WEIGHTS = (0.2, 0.8)  # of the pair's share
 GROUP = 1 << 21  # tokens counted in one group
 
 
-class Shape(NamedTuple):
-    """The filter is cut into ``parts`` of ``bits`` bits; a key lies in one."""
+class Slice(NamedTuple):
+    """Neighbouring parts of the filter, as plain values that a broadcast can hold.
+    The filter has ``parts`` parts, and a key lies in one of them."""
 
+    filter: bytes
+    starts: bytes  # the first bit of each part held, and the end
+    first: int
     parts: int
-    bits: int
 
 
 def _tokens(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,61 +58,48 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(np.concatenate([[END], tokens[:-1]]) * np.uint64(BASE) + tokens)
 
 
-def _place(keys: np.ndarray, level: int, probe: int, shape: Shape) -> np.ndarray:
-    """The bit, within a part, of 32-bit keys at a level."""
+def _place(keys: np.ndarray, level: int, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+    """The bit, within a part of so many bits, of 32-bit keys at a level."""
     h = mix(keys | np.uint64(level << 32 | probe << 40))
-    return (h >> np.uint64(32)) * np.uint64(shape.bits) >> np.uint64(32)
+    return (h >> np.uint64(32)) * bits >> np.uint64(32)
 
 
-def _split(hashes: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """The part a hash belongs to, and its key there."""
-    return (hashes >> np.uint64(32)) * np.uint64(shape.parts) >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF)
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part that each hash belongs to. Its low 32 bits are its key there."""
+    return (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
 
-def _filled(keys: np.ndarray, counts: np.ndarray, least: int, shape: Shape) -> bytes:
-    """One part of the filter, with the keys counted ``least`` times or more."""
-    bits = np.zeros(shape.bits, bool)
-    for level, reached in enumerate(LEVELS):
-        if reached >= least:
-            keys = keys[counts >= reached]
-            counts = counts[counts >= reached]
-            if not len(keys):
-                break
-            for probe in range(PROBES):
-                bits[_place(keys, level, probe, shape)] = True
+def _filled(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """One part of the filter, as large as its keys and their levels need."""
+    reached = np.searchsorted(LEVELS, counts, side="right")
+    bits = np.zeros(max(64, ceil(ROOM * int(reached.sum()) / 8) * 8), bool)
+    for level in range(reached.max(initial=0)):
+        keys, reached = keys[reached > level], reached[reached > level]
+        for probe in range(PROBES):
+            bits[_place(keys, level, probe, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def _held(filter_: np.ndarray, keys: np.ndarray, start: np.ndarray, level: int, shape: Shape) -> np.ndarray:
-    """Positions of the keys that the filter holds at a level."""
-    alive = np.arange(len(keys))
-    for i in range(PROBES):
-        # Most absent keys are gone after a probe or two.
-        place = _place(keys[alive], level, i, shape) + start[alive]
-        alive = alive[(filter_[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
-    return alive
-
-
-def read_counts(filter_: np.ndarray, hashes: np.ndarray, least: int, shape: Shape) -> np.ndarray:
-    """The lower end of the highest count level that each hash reaches, or 0."""
-    parts, keys = _split(hashes, shape)
-    start = parts * np.uint64(shape.bits)
-    counts, alive = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
-    for level in np.flatnonzero(LEVELS >= least).tolist():
-        alive = alive[_held(filter_, keys[alive], start[alive], level, shape)]
+def read_levels(held: Slice, hashes: np.ndarray) -> np.ndarray:
+    """How many count levels each hash reaches. All must belong to parts held."""
+    filter_, starts = np.frombuffer(held.filter, np.uint8), np.frombuffer(held.starts, np.uint64)
+    part = (_part(hashes, held.parts) - np.uint64(held.first)).astype(np.int64)
+    keys, start, bits = hashes & np.uint64(0xFFFFFFFF), starts[part], np.diff(starts)[part]
+    levels, alive = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
+    for level in range(len(LEVELS)):
+        for probe in range(PROBES):
+            # Most absent keys are gone after a probe or two.
+            place = _place(keys[alive], level, probe, bits[alive]) + start[alive]
+            alive = alive[(filter_[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
         if not len(alive):
             break
-        counts[alive] = LEVELS[level]
-    return counts
+        levels[alive] = level + 1
+    return levels
 
 
 class Model(NamedTuple):
-    """What scoring needs, as plain values that a broadcast can hold."""
+    """What scoring needs besides the filter, as plain values."""
 
-    filter: bytes
-    parts: int
-    bits: int
-    least: int  # counts below this are not in the filter
     frequent: bytes  # hashes in order, and their exact counts
     frequent_counts: bytes
     tokens: int
@@ -126,55 +117,52 @@ def _counted(texts: DataFrame) -> DataFrame:
     return saved(texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
 
 
-def _filter(texts: DataFrame, counts: DataFrame, tokens: int, least: int, bits: int) -> tuple[bytes, Shape]:
+def _filter(texts: DataFrame, counts: DataFrame, parts: int, least: int) -> DataFrame:
     """Count all pairs, and fill the filter with pairs and words, part by part.
 
     A task sends each pair once per 4 MB of text, as packed keys and counts, to the
-    part it belongs to. There are as many parts as keep one in a task's memory."""
-    parts = max(1, ceil(tokens / GROUP))
-    shape = Shape(parts, max(64, ceil(bits / parts / 8) * 8))
+    part it belongs to."""
 
-    def packed(hashes: np.ndarray, n: np.ndarray, kind: int) -> pa.RecordBatch:
-        part, keys = _split(hashes, shape)  # hashes are in order, and so are their parts
-        cuts = np.searchsorted(part, np.arange(parts + 1))
-        rows = [(i, kind, keys[a:b].astype(np.uint32).tobytes(), np.minimum(n[a:b], 2**32 - 1).astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        columns = list(zip(*rows)) or [[], [], [], []]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["part", "kind", "keys", "counts"])
+    def packed(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        cuts = np.searchsorted(_part(hashes, parts), np.arange(parts + 1))  # hashes are in order, and so are their parts
+        keys, n = hashes.astype(np.uint32), np.minimum(n, 2**32 - 1).astype(np.uint32)
+        rows = [(i, keys[a:b].tobytes(), n[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        columns = list(zip(*rows)) or [[], [], []]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            yield packed(*np.unique(_pairs(_tokens(batch.column("text"))[0]), return_counts=True), 2)
+            yield packed(*np.unique(_pairs(_tokens(batch.column("text"))[0]), return_counts=True))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column("token").to_numpy().view(np.uint64)
             order = np.argsort(hashes)
-            yield packed(hashes[order], batch.column("n").to_numpy()[order], 1)
+            yield packed(hashes[order], batch.column("n").to_numpy()[order])
 
     def fill(group: pa.Table) -> pa.Table:
-        out = np.zeros(shape.bits // 8, np.uint8)
-        for kind in (1, 2):
-            rows = group.filter(pa.compute.equal(group["kind"], kind))
-            keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
-            n = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32)
-            found, at = np.unique(keys, return_inverse=True)
-            # A pair seen once says little, and most are: they count as unseen.
-            out |= np.frombuffer(_filled(found.astype(np.uint64), np.bincount(at, n), max(least, kind), shape), np.uint8)
-        return pa.table({"part": group["part"][:1], "bits": pa.array([out.tobytes()], pa.binary())})
-
-    schema = "part int, kind int, keys binary, counts binary"
+        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint32)
+        n = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint32)
+        found, at = np.unique(keys, return_inverse=True)
+        total = np.bincount(at, n)
+        return pa.table({"part": group["part"][:1], "bits": pa.array([_filled(found[total >= least].astype(np.uint64), total[total >= least])], pa.binary())})
+
+    schema = "part int, keys binary, counts binary"
     sent = texts.mapInArrow(pairs, schema).unionByName(counts.mapInArrow(words, schema))
-    filled = sent.groupBy("part").applyInArrow(fill, "part int, bits binary").toArrow()
-    whole = np.zeros((parts, shape.bits // 8), np.uint8)
-    for part, held in zip(filled["part"].to_pylist(), filled["bits"]):
-        whole[part] = np.frombuffer(held.as_buffer(), np.uint8)
-    return whole.tobytes(), shape
+    return saved(sent.groupBy("part").applyInArrow(fill, "part int, bits binary"), "filter")
 
 
-def train(texts: DataFrame, counts: DataFrame, frequent: int, capacity: int) -> Model:
-    """Learn from all of ``texts``. The filter has 4 bits per token, for up to
-    ``capacity`` tokens. Beyond that, words and pairs must occur more often to get
-    in: no more than ``tokens / n`` can occur ``n`` times, so it can't overfill."""
+def _slice(filter_: DataFrame, first: int, last: int, parts: int) -> Slice:
+    """The parts from ``first`` up to ``last``. A part without keys has no row."""
+    rows = filter_.where(F.col("part").between(first, last - 1)).toArrow()
+    held = dict(zip(rows["part"].to_pylist(), rows["bits"].to_pylist()))
+    bits = [held.pop(i, bytes(8)) for i in range(first, last)]
+    starts = np.cumsum([0, *(8 * len(b) for b in bits)]).astype(np.uint64)
+    return Slice(b"".join(bits), starts.tobytes(), first, parts)
+
+
+def train(counts: DataFrame, frequent: int) -> Model:
+    """The totals, and the exact counts of up to ``frequent`` words."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The lowest count that at most ``frequent`` tokens reach, in steps of a quarter.
     steps = counts.groupBy(F.floor(4 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
@@ -187,9 +175,7 @@ def train(texts: DataFrame, counts: DataFrame, frequent: int, capacity: int) ->
     chosen = counts.where(F.floor(4 * F.log2("n")) >= (lowest if lowest is not None else 1000)).toArrow()
     hashes, n = chosen["token"].to_numpy().view(np.uint64), chosen["n"].to_numpy()
     order = np.argsort(hashes)
-    least = max(1, ceil(tokens / capacity))
-    filter_, shape = _filter(texts, counts, tokens, least, 4 * min(tokens, capacity))
-    return Model(filter_, *shape, least, hashes[order].tobytes(), n[order].astype(np.int64).tobytes(), tokens, distinct)
+    return Model(hashes[order].tobytes(), n[order].astype(np.int64).tobytes(), tokens, distinct)
 
 
 def _look_up(hashes: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -200,33 +186,47 @@ def _look_up(hashes: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.nd
     return np.where(table[at] == hashes, values[at], -1)
 
 
-def _score(texts: pa.BinaryArray, model: Model) -> dict[str, pa.Array]:
-    shape, filter_ = Shape(model.parts, model.bits), np.frombuffer(model.filter, np.uint8)
+class Text(NamedTuple):
+    """Tokens of several texts, and what the filter is asked about them."""
+
+    tokens: np.ndarray
+    sizes: np.ndarray  # of the texts, in tokens
+    exact: np.ndarray  # count of each token, or -1 if it isn't a frequent word
+    asked: np.ndarray  # for each token: whether its own count is asked for, and its pair's
+    hashes: np.ndarray  # of all that is asked for, text by text
+
+
+def _read(texts: pa.BinaryArray, model: Model) -> Text:
     tokens, sizes = _tokens(texts)
-    row = np.repeat(np.arange(len(texts)), sizes)
     words, at = np.unique(tokens, return_inverse=True)
-    exact = _look_up(words, np.frombuffer(model.frequent, np.uint64), np.frombuffer(model.frequent_counts, np.int64))
-    counts = np.where(exact >= 0, exact, 0)
-    rare = np.flatnonzero(exact < 0)
-    counts[rare] = read_counts(filter_, words[rare], model.least, shape)
+    exact = _look_up(words, np.frombuffer(model.frequent, np.uint64), np.frombuffer(model.frequent_counts, np.int64))[at]
+    asked = np.stack([exact < 0, np.ones(len(tokens), bool)], 1)
+    return Text(tokens, sizes, exact, asked, np.stack([tokens, _pairs(tokens)], 1)[asked])
+
+
+def _score(text: Text, levels: np.ndarray, model: Model) -> dict[str, pa.Array]:
+    """Score texts by the levels of all that was asked for."""
+    n, exact = len(text.sizes), text.exact
+    row = np.repeat(np.arange(n), text.sizes)
+    reached = np.zeros(text.asked.shape, np.uint8)
+    reached[text.asked] = levels
+    counts, pairs = np.concatenate([[0], LEVELS])[reached].T
+    known = exact >= 0
     scale = model.tokens + SMOOTHING * (model.distinct + 1)
-    alone = (counts + SMOOTHING) / scale
+    alone = (np.where(known, exact, counts) + SMOOTHING) / scale
     # A rare word's count lies below the next level, which bounds the pair's share.
-    most = np.where(exact >= 0, exact, LEVELS[np.searchsorted(LEVELS, counts, side="right")] - 1)
-    before = np.concatenate([[_look_up(np.array([END]), words, most)[0]], most[at[:-1]]])
-    pairs = read_counts(filter_, _pairs(tokens), max(2, model.least), shape)
-    pairs[np.minimum(before, most[at]) < 2] = 0  # no pair is more frequent than its words
-    share = np.minimum(pairs / np.maximum(before, 1), 1)
-    logs = [np.bincount(row, np.log10(w * share + (1 - w) * alone[at]), len(texts)) for w in WEIGHTS]
-    known = exact[at] >= 0
-    unsure = np.flatnonzero(~known)
-    lists = np.searchsorted(row[unsure], np.arange(len(texts) + 1))
+    most = np.where(known, exact, LEVELS[reached[:, 0]] - 1)
+    before = np.roll(most, 1)  # the last token is an end, as is the one before the first
+    pairs = np.minimum(pairs, np.minimum(before, most))  # no pair is more frequent than its words
+    share = pairs / np.maximum(before, 1)
+    logs = [np.bincount(row, np.log10(w * share + (1 - w) * alone), n) for w in WEIGHTS]
+    lists = np.searchsorted(row[~known], np.arange(n + 1))
     return {
-        "n_tokens": pa.array(sizes),
-        "known": pa.array(np.bincount(row[known], minlength=len(texts))),
-        "base": pa.array(np.bincount(row[known], np.log10(alone)[at[known]], len(texts)).astype(float)),
+        "n_tokens": pa.array(text.sizes),
+        "known": pa.array(np.bincount(row[known], minlength=n)),
+        "base": pa.array(np.bincount(row[known], np.log10(alone)[known], n).astype(float)),
         "logs": pa.array(list(np.stack(logs, 1)), pa.list_(pa.float64())),
-        "rare": pa.ListArray.from_arrays(pa.array(lists.astype(np.int32)), pa.array(tokens[unsure].view(np.int64))),
+        "rare": pa.ListArray.from_arrays(pa.array(lists.astype(np.int32)), pa.array(text.tokens[~known].view(np.int64))),
     }
 
 
@@ -239,19 +239,24 @@ def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     are an end alone. The model learns from all texts outside the held-out fold
     (CRC-32 of the id, modulo 10, is 0). The base score adds 0.1 to the count of
     every token and of one unknown. Repeated rows count, and are scored, each time.
-    Other columns are not read. ``frequent`` and ``capacity`` bound what is sent to
-    the workers: 16 bytes per frequent word and half a byte per token.
+    Other columns are not read. The workers get 16 bytes for each of up to
+    ``frequent`` words, and a filter of about 1.5 bytes per distinct pair. Beyond
+    ``capacity`` tokens, words and pairs must occur more often to get in.
     """
     spark = prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     training = texts.where(fold("id", 10) != 0).select("text")
     counts = _counted(training)
-    model = train(training, counts, frequent, capacity)
-    known = spark.sparkContext.broadcast(tuple(model))
+    model = train(counts, frequent)
+    parts = max(1, ceil(model.tokens / GROUP))
+    filter_ = _filter(training, counts, parts, max(1, ceil(model.tokens / capacity)))
+    known = spark.sparkContext.broadcast((tuple(model), tuple(_slice(filter_, 0, parts, parts))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, held = Model(*known.value[0]), Slice(*known.value[1])
         for batch in pieces(batches, "text", 1 << 20):
-            found = _score(batch.column("text"), Model(*known.value))
+            text = _read(batch.column("text"), model)
+            found = _score(text, read_levels(held, text.hashes), model)
             yield pa.record_batch([batch.column("id"), *found.values()], ["id", *found])
 
     kind = texts.schema["id"].dataType.simpleString()

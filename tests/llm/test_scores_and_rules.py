@@ -40,6 +40,29 @@ def test_base_score_is_exact_and_the_model_better(documents, odd_rows, frequent)
     assert all(r.score <= 0 and r.score > r.base_score - 0.5 for r in found)
 
 
+def mixture_by_hand(rows):
+    """Log10 probability per row, from exact counts of all words and pairs."""
+    tokens = [(t or "").encode().lower().split() + [None] for _, t in rows]
+    words = Counter(t for (d, _), w in zip(rows, tokens) if fold(d, 10) for t in w)
+    pairs = Counter(p for (d, _), w in zip(rows, tokens) if fold(d, 10) for p in zip([None, *w], w))
+    scale = sum(words.values()) + 0.1 * (len(words) + 1)
+    out = []
+    for w in tokens:
+        logs = [sum(math.log10(a * pairs[b, t] / max(words[b], 1) + (1 - a) * (words[t] + 0.1) / scale) for b, t in zip([None, *w], w)) for a in (0, 0.2, 0.8)]
+        out.append(max(logs) + math.log10(sum(10 ** (x - max(logs)) for x in logs) / 3))
+    return out
+
+
+def test_pairs_seen_once_in_training_count(documents):
+    pick = random.Random(16)
+    held, seen = [i for i in range(900) if fold(i, 10) == 0], [i for i in range(900) if fold(i, 10)]
+    rows = [(i, prose(pick, 60)) for i in seen]
+    rows += [(i, text) for i, (_, text) in zip(held, rows)]  # each shares its text with one row
+    found = {r.doc_id: r.score for r in score_report(documents(rows)).collect()}
+    for (doc, _), score in zip(rows, mixture_by_hand(rows)):
+        assert found[doc] == pytest.approx(score, rel=0.05)
+
+
 def test_scores_of_an_empty_table(documents):
     assert score_report(documents([])).count() == 0
 
