@@ -15,11 +15,13 @@ enough to make such a join uneven.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil, log10
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def _counted(texts: DataFrame) -> DataFrame:
     return saved(texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
 
 
-def _filter(texts: DataFrame, counts: DataFrame, parts: int, least: int) -> DataFrame:
+def _filter(texts: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
     """Count all pairs, and fill the filter with pairs and words, part by part.
 
     A task sends each pair once per 4 MB of text, as packed keys and counts, to the
@@ -144,14 +146,26 @@ def _filter(texts: DataFrame, counts: DataFrame, parts: int, least: int) -> Data
         keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint32)
         n = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint32)
         found, at = np.unique(keys, return_inverse=True)
-        total = np.bincount(at, n)
-        return pa.table({"part": group["part"][:1], "bits": pa.array([_filled(found[total >= least].astype(np.uint64), total[total >= least])], pa.binary())})
+        return pa.table({"part": group["part"][:1], "bits": pa.array([_filled(found.astype(np.uint64), np.bincount(at, n))], pa.binary())})
 
     schema = "part int, keys binary, counts binary"
     sent = texts.mapInArrow(pairs, schema).unionByName(counts.mapInArrow(words, schema))
     return saved(sent.groupBy("part").applyInArrow(fill, "part int, bits binary"), "filter")
 
 
+def _cuts(filter_: DataFrame, parts: int, most: int) -> list[int]:
+    """Where to cut the filter into slices of at most ``most`` bytes."""
+    sizes = dict(filter_.select("part", F.octet_length("bits")).toArrow().to_pandas().itertuples(index=False))
+    cuts, total = [0], 0
+    for part in range(parts):
+        size = sizes.get(part, 8)
+        if total and total + size > most:
+            cuts.append(part)
+            total = 0
+        total += size
+    return [*cuts, parts]
+
+
 def _slice(filter_: DataFrame, first: int, last: int, parts: int) -> Slice:
     """The parts from ``first`` up to ``last``. A part without keys has no row."""
     rows = filter_.where(F.col("part").between(first, last - 1)).toArrow()
@@ -230,7 +244,42 @@ def _score(text: Text, levels: np.ndarray, model: Model) -> dict[str, pa.Array]:
     }
 
 
-def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 1 << 20, capacity: int = 1 << 28) -> DataFrame:
+def _with_levels(texts: DataFrame, filter_: DataFrame, cuts: list[int], model: Broadcast) -> DataFrame:
+    """``texts`` and, in ``levels``, what each slice of the filter answers about
+    them. Each slice takes a pass over the texts, so workers hold one at a time."""
+    texts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    found = None
+    for number, (first, last) in enumerate(pairwise(cuts)):
+        held = texts.sparkSession.sparkContext.broadcast(tuple(_slice(filter_, first, last, cuts[-1])))
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, "text", 1 << 20):
+                text = _read(batch.column("text"), Model(*model.value))
+                part = _part(text.hashes, cuts[-1])
+                own = (part >= first) & (part < last)
+                levels = read_levels(Slice(*held.value), text.hashes[own])
+                asked = np.concatenate([[0], np.cumsum(text.asked.sum(1))])[np.concatenate([[0], np.cumsum(text.sizes)])]
+                ends = np.concatenate([[0], np.cumsum(own)])[asked]
+                answers = pa.array([levels[a:b].tobytes() for a, b in pairwise(ends)], pa.binary())
+                yield pa.record_batch([batch.column("row"), pa.array([number] * len(batch), pa.int32()), answers], ["row", "slice", "levels"])
+
+        answers = saved(texts.select("row", "text").mapInArrow(look_up, "row long, slice int, levels binary"), "levels")
+        held.destroy()
+        found = answers if found is None else found.unionByName(answers)
+    gathered = found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("slice", "levels"))).alias("levels"))
+    return texts.join(gathered.select("row", "levels.levels"), "row").drop("row")
+
+
+def _gathered(text: Text, levels: pa.ListArray, cuts: list[int]) -> np.ndarray:
+    """The answers of all slices, in the order in which they were asked for."""
+    out, rows = np.zeros(len(text.hashes), np.uint8), levels.to_pylist()
+    number = np.searchsorted(cuts, _part(text.hashes, cuts[-1]).astype(np.int64), side="right") - 1
+    for i in range(len(cuts) - 1):
+        out[number == i] = np.frombuffer(b"".join(row[i] for row in rows), np.uint8)
+    return out
+
+
+def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 1 << 20, slice_bytes: int = 1 << 27) -> DataFrame:
     """One row per row of ``docs``: its id, ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` and ``score``, both
     log10 probabilities of the whole text.
@@ -240,27 +289,35 @@ def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     (CRC-32 of the id, modulo 10, is 0). The base score adds 0.1 to the count of
     every token and of one unknown. Repeated rows count, and are scored, each time.
     Other columns are not read. The workers get 16 bytes for each of up to
-    ``frequent`` words, and a filter of about 1.5 bytes per distinct pair. Beyond
-    ``capacity`` tokens, words and pairs must occur more often to get in.
+    ``frequent`` words, and at most ``slice_bytes`` of the filter at a time. The
+    filter takes about 1.5 bytes per distinct pair; a larger one is looked up in
+    several passes over the texts, with the same scores.
     """
     spark = prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     training = texts.where(fold("id", 10) != 0).select("text")
     counts = _counted(training)
     model = train(counts, frequent)
-    parts = max(1, ceil(model.tokens / GROUP))
-    filter_ = _filter(training, counts, parts, max(1, ceil(model.tokens / capacity)))
-    known = spark.sparkContext.broadcast((tuple(model), tuple(_slice(filter_, 0, parts, parts))))
+    # A pair takes well under 4 bytes, so a part fits in a slice.
+    parts = max(1, ceil(model.tokens / min(GROUP, max(1, slice_bytes // 4))))
+    filter_ = _filter(training, counts, parts)
+    cuts = _cuts(filter_, parts, slice_bytes)
+    known, held, asked = spark.sparkContext.broadcast(tuple(model)), None, texts
+    if len(cuts) == 2:
+        held = spark.sparkContext.broadcast(tuple(_slice(filter_, 0, parts, parts)))
+    else:
+        asked = _with_levels(texts, filter_, cuts, known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, held = Model(*known.value[0]), Slice(*known.value[1])
+        model = Model(*known.value)
         for batch in pieces(batches, "text", 1 << 20):
             text = _read(batch.column("text"), model)
-            found = _score(text, read_levels(held, text.hashes), model)
+            levels = read_levels(Slice(*held.value), text.hashes) if held else _gathered(text, batch.column("levels"), cuts)
+            found = _score(text, levels, model)
             yield pa.record_batch([batch.column("id"), *found.values()], ["id", *found])
 
     kind = texts.schema["id"].dataType.simpleString()
-    scored = texts.mapInArrow(score, f"id {kind}, n_tokens long, known long, base double, logs array<double>, rare array<long>")
+    scored = asked.mapInArrow(score, f"id {kind}, n_tokens long, known long, base double, logs array<double>, rare array<long>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     scale = model.tokens + SMOOTHING * (model.distinct + 1)
     rest = (

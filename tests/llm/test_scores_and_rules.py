@@ -63,6 +63,18 @@ def test_pairs_seen_once_in_training_count(documents):
         assert found[doc] == pytest.approx(score, rel=0.05)
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 50])
+def test_scores_hold_when_the_filter_takes_several_passes(documents, odd_rows, frequent):
+    pick = random.Random(17)
+    rows = [*odd_rows, *((100 + i, prose(pick, 60)) for i in range(400))]
+    found = score_report(documents(rows), frequent=frequent, slice_bytes=20_000).collect()
+    expected = mixture_by_hand(rows)
+    assert sorted(r.doc_id or 0 for r in found) == sorted(d or 0 for d, _ in rows)
+    scores = {r.doc_id: r.score for r in found}
+    for (doc, _), score in zip(rows[len(odd_rows) :], expected[len(odd_rows) :]):
+        assert scores[doc] == pytest.approx(score, rel=0.05)
+
+
 def test_scores_of_an_empty_table(documents):
     assert score_report(documents([])).count() == 0
 
