@@ -129,16 +129,34 @@ def _search(docs: DataFrame, block: list[Row], shingle: int, least: float) -> Da
                             for number, similar, start in _matches(shingles[begin:end], held, items, least):
                                 rows.append(row), numbers.append(number), found.append(similar), starts.append(start)
             yield pa.record_batch(
-                [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), pa.array(found, pa.float64()), pa.array(starts, pa.int64())],
-                ["id", "number", "similarity", "first_word"],
+                [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "text_hash")), pa.array(numbers, pa.int32()), pa.array(found, pa.float64()), pa.array(starts, pa.int64())],
+                ["id", "text_hash", "number", "similarity", "first_word"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
     names = docs.sparkSession.createDataFrame([(i, r.id) for i, r in enumerate(block)], "number int, item_id long")
-    found = docs.mapInArrow(find, f"id {kind}, number int, similarity double, first_word long")
+    found = docs.mapInArrow(find, f"id {kind}, text_hash long, number int, similarity double, first_word long")
     return found.join(F.broadcast(names), "number").drop("number")
 
 
+def _found(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str = "item_id", shingle: int = 5, least: float = 0.8, block: int = 20_000) -> DataFrame:
+    """What ``contaminated`` returns, as ``id``, ``item_id``, ``similarity`` and
+    ``first_word``, with the ``text_hash`` of the document."""
+    spark = prepare(docs.sparkSession)
+    # An id and a hash of the text name a row, or several equal ones.
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), utf8(text_col).alias("text"))
+    items = benchmark.select(F.col(item_col).cast("long").alias("id"), utf8(text_col).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    found, held = spark.createDataFrame([], f"id {kind}, text_hash long, similarity double, first_word long, item_id long"), []
+    for item in items.toLocalIterator():
+        held.append(item)
+        if len(held) == block:
+            found, held = found.unionByName(_search(texts, held, shingle, least)), []
+    if held:
+        found = found.unionByName(_search(texts, held, shingle, least))
+    return found
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -159,21 +177,12 @@ def contaminated(
     blocks of ``block``, each with a pass over the documents, so that what the
     workers hold has a fixed bound.
     """
-    spark = prepare(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), utf8(text_col).alias("text"))
-    found, held = spark.createDataFrame([], f"id {texts.schema['id'].dataType.simpleString()}, similarity double, first_word long, item_id long"), []
-    for item in items.toLocalIterator():
-        held.append(item)
-        if len(held) == block:
-            found, held = found.unionByName(_search(texts, held, shingle, least)), []
-    if held:
-        found = found.unionByName(_search(texts, held, shingle, least))
+    found = _found(docs, benchmark, id_col, text_col, item_col, shingle, least, block)
     return found.select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "similarity", "first_word")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found. Rows without an
-    id are dropped if any such row holds an item."""
-    found = contaminated(docs, benchmark, id_col, text_col, **options).select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["_found"]), "left_anti")
+    """The rows of ``docs`` in which no benchmark item is found, whatever other rows
+    with the same id, or without one, hold."""
+    found = _found(docs, benchmark, id_col, text_col, **options).select(F.col("id").alias("_found"), F.col("text_hash").alias("_found_hash")).distinct()
+    return docs.join(found, docs[id_col].eqNullSafe(found["_found"]) & (F.xxhash64(docs[text_col]) == found["_found_hash"]), "left_anti")

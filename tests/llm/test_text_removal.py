@@ -82,6 +82,14 @@ def test_leaks_match_comparing_every_window(spark, documents):
     assert left.columns == documents(rows).columns
 
 
+def test_clean_rows_stay_beside_leaks_under_the_same_id(spark, documents):
+    item = "what is the name of the largest city in the north"
+    clean = "nothing of the kind is asked in this text here"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = without_contaminated(documents([(None, item), (None, clean), (None, None), (3, item), (3, clean)]), benchmark)
+    assert sorted((str(r.doc_id), str(r.text)) for r in left.collect()) == [("3", clean), ("None", "None"), ("None", clean)]
+
+
 def test_leaks_of_empty_tables(spark, documents, odd_rows):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(documents(odd_rows), nothing).count() == 0
