@@ -99,6 +99,14 @@ def _turn(x: Column, bits: int) -> Column:
     return F.shiftrightunsigned(x, bits).bitwiseOR(F.shiftleft(x, 64 - bits)) if bits % 64 else x
 
 
+def _groups(prints: DataFrame, max_bits: int, least: Column) -> DataFrame:
+    """Each distinct fingerprint with the ``root`` of its group and the aggregate
+    ``least`` of its rows."""
+    distinct = prints.groupBy("fingerprint").agg(least.alias("least"))
+    roots = components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and
     ``component_id``, the smallest id among the texts that links lead to.
@@ -111,9 +119,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prepare(docs.sparkSession)
     prints = saved(docs.select(F.col(id_col).alias("id"), fingerprints(text_col, shingle).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    roots = components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = _groups(prints, max_bits, F.min("id"))
     named = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     members = grouped.join(named, "root").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(
@@ -123,9 +129,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` with one row of each group of near duplicates: the
-    one with the smallest id. Of repeated rows with that id one stays. Rows without
-    an id stay, as nothing names them. The columns stay as they are."""
-    found = near_duplicates(docs.select(id_col, text_col), id_col, text_col, shingle, max_bits)
-    kept = found.where(F.col("component_id") == F.col(id_col)).select(F.col("component_id").alias("_kept")).distinct()
-    named = docs.join(kept, docs[id_col] == kept["_kept"], "left_semi").dropDuplicates([id_col])
+    one with the smallest id, and of several texts under that id the one with the
+    smallest hash. Of rows equal in both one stays. An id on texts of different
+    groups can stay in each. Rows without an id stay, as nothing names them. The
+    columns stay as they are."""
+    prepare(docs.sparkSession)
+    text_hash = F.xxhash64(text_col)
+    prints = saved(docs.select(F.col(id_col).alias("id"), text_hash.alias("text_hash"), fingerprints(text_col, shingle).alias("fingerprint")), "fingerprints")
+    least = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_hash")))
+    kept = _groups(prints, max_bits, least).groupBy("root").agg(F.min("least").alias("kept")).where("kept is not null")
+    kept = kept.select(F.col("kept.id").alias("_kept"), F.col("kept.text_hash").alias("_kept_hash"))
+    hashed = docs.withColumn("_text_hash", text_hash)
+    named = hashed.join(kept, (hashed[id_col] == kept["_kept"]) & (hashed["_text_hash"] == kept["_kept_hash"]), "left_semi")
+    named = named.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
     return named.unionByName(docs.where(docs[id_col].isNull()))

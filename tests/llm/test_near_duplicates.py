@@ -68,9 +68,17 @@ def test_one_document_of_each_group_stays(documents, odd_rows):
     docs = documents([*odd_rows, (20, "one"), (21, "something else altogether here")])
     left = without_near_duplicates(docs)
     assert left.columns == docs.columns
-    ids = [r.doc_id for r in left.collect()]
+    rows = left.collect()
+    ids = [r.doc_id for r in rows]
     assert ids.count(None) == 2 and 4 in ids and 20 not in ids and 21 in ids
-    assert len([i for i in ids if i is not None]) == len({i for i in ids if i is not None})
+    named = [(r.doc_id, r.text) for r in rows if r.doc_id is not None]
+    assert len(named) == len(set(named))
+
+
+def test_an_id_on_two_texts_stays_in_both_groups(documents):
+    texts = ["one two three four five", "quite another text under the same id"]
+    docs = documents([(5, texts[0]), (5, texts[1]), (5, texts[1]), (6, texts[0]), (7, texts[1])])
+    assert sorted((r.doc_id, r.text) for r in without_near_duplicates(docs).collect()) == [(5, t) for t in texts]
 
 
 def test_empty_table(documents):
