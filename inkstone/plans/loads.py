@@ -197,16 +197,12 @@ def daily_warehouse_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Backfill, then a week of hourly increments, then the delete sync;
     returns the final mart.
 
-    The week is loaded in seven daily batches, from which the reads are taken
-    out that the hourly schedule loses: those that land behind the cursor of
-    the hour in which they become visible, though still ahead of the day's.
-    Cursors never move back, so what is left is what 168 hourly runs load."""
+    Longer steps would load other reads: a read is lost if it lands behind its
+    hour's cursor, or in an hour before its article is loaded."""
     loader = _loader(spark, root, "cycle")
     loader.backfill()
-    lost = _hourly_outcome(spark, root, 168).filter(~F.col("loaded")).select("impression_id").checkpoint(eager=True)
-    landings = loader.src.impressions.join(lost, "impression_id", "left_anti")
-    for day in range(1, 8):
-        loader.increment(now=S.increment_cursor + dt.timedelta(days=day), landings=landings)
+    for hour in range(1, 7 * 24 + 1):
+        loader.increment(now=S.increment_cursor + dt.timedelta(hours=hour))
     loader.delete_sync()
     return loader.mart()
 

@@ -1,0 +1,27 @@
+import datetime as dt
+
+from inkstone.plans import loads
+from inkstone.plans.schedule import DEFAULT_SCHEDULE
+
+
+def test_the_week_is_loaded_hour_by_hour(monkeypatch):
+    steps = []
+
+    class Loader:
+        def backfill(self):
+            steps.append("backfill")
+
+        def increment(self, now):
+            steps.append(now)
+
+        def delete_sync(self):
+            steps.append("sync")
+
+        def mart(self):
+            return "mart"
+
+    monkeypatch.setattr(loads, "_loader", lambda *_: Loader())
+    assert loads.daily_warehouse_cycle(None, "") == "mart"
+    start = DEFAULT_SCHEDULE.increment_cursor
+    assert steps == ["backfill", *(start + dt.timedelta(hours=h) for h in range(1, 169)), "sync"]
+    assert steps[-2] == DEFAULT_SCHEDULE.increment_now
