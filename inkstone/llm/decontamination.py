@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents.
 
-Each document is compared with an item through windows as long as the item. The
+Each document is compared with an item through windows as long as the item; one
+shorter than the item is a single window. The
 SimHash fingerprints of the windows are looked up in a multi-index: fingerprints
 are cut into 8 blocks, and of two that differ in at most ``RADIUS`` bits one block
 differs in at most ``RADIUS // 8``, so looking up all near values of each block
@@ -74,10 +75,11 @@ def _matches(shingles: np.ndarray, held: np.ndarray, items: Items, least: float)
     """For one text, each item that it holds: number, similarity and first word
     of the most similar window. ``held[i]`` of the first ``i`` shingles occur in
     some item."""
-    count = len(items.shingles[0])
-    if len(shingles) < count or held[-1] < least * count - 1e-9:
+    count = min(len(items.shingles[0]), len(shingles))  # a shorter text is one window
+    needed = ceil(least * len(items.shingles[0]) - 1e-9)
+    if not count or held[-1] < needed:
         return
-    starts = np.flatnonzero(held[count:] - held[:-count] >= ceil(least * count - 1e-9))
+    starts = np.flatnonzero(held[count:] - held[:-count] >= needed)
     best: dict[int, tuple[float, int]] = {}
     for part in np.split(starts, np.flatnonzero(np.diff(starts) > count) + 1):
         for begin in range(0, len(part), 4096):
@@ -172,7 +174,8 @@ def contaminated(
 
     Texts are compared in lower case (A to Z), by word shingles weighted by their
     number. Items of fewer words than a shingle are a single one; items without
-    words and null texts match nothing. Repeated rows and repeated items each get
+    words and null texts match nothing. A text shorter than an item is compared as a
+    whole. Repeated rows and repeated items each get
     rows of their own. Other columns are not read. Items are searched for in
     blocks of ``block``, each with a pass over the documents, so that what the
     workers hold has a fixed bound.

@@ -52,7 +52,7 @@ def leaks_by_hand(rows, items):
         words = (text or "").lower().split()
         for item, wanted in items:
             target = (wanted or "").lower().split()
-            for i in range(len(words) - len(target) + 1) if target else ():
+            for i in range(max(1, len(words) - len(target) + 1)) if target else ():
                 a, b = shingles(words[i : i + len(target)]), shingles(target)
                 alike = sum((a & b).values()) / sum((a | b).values())
                 if alike >= 0.8:
@@ -72,6 +72,7 @@ def test_leaks_match_comparing_every_window(spark, documents):
             leaked[pick.randrange(len(leaked))] = "edited"
         rows.append((10 + i, " ".join(text[:40] + leaked + text[40:]).upper()))
         rows.append((100 + i, " ".join(pick.choices(words, k=60))))
+        rows.append((200 + i, " ".join(item.split()[: -1 - i % 3])))  # shorter than the item
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = leaks_by_hand(rows, items)
     for block in (20_000, 6):  # all items at once, and in several passes
