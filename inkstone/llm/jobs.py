@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkstone.llm import mixing, sharding, simhash, token_counts
 from inkstone.llm.decontamination import contaminated
+from inkstone.llm.exact_duplicates import exact_duplicates
 from inkstone.llm.ngram_model import score_report
 from inkstone.llm.quality_classifier import quality_report
 from inkstone.llm.quality_rules import rules_report
@@ -69,3 +70,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is under a model of the others."""
     return score_report(table(spark, folder, "documents"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another's text, and which one of each group stays."""
+    return exact_duplicates(table(spark, folder, "documents"), largest=True)
