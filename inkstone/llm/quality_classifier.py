@@ -98,12 +98,12 @@ def train(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return _descend(gradient, good.shape[1])
 
 
-def _sample(texts: DataFrame, rows: int) -> np.ndarray:
+def _sample(texts: DataFrame, rows: int, among: DataFrame | None = None) -> np.ndarray:
     @F.arrow_udf("array<double>")
     def look(batch: pa.Array) -> pa.Array:
         return pa.array(list(features(batch)), pa.list_(pa.float64()))
 
-    return np.array([r[0] for r in sampled(texts, rows).select(look("text")).collect()], float).reshape(-1, FEATURES)
+    return np.array([r[0] for r in sampled(texts, rows, among).select(look("text")).collect()], float).reshape(-1, FEATURES)
 
 
 def quality_report(
@@ -122,7 +122,7 @@ def quality_report(
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     open_texts = texts.where((fold("id", 5) != 0) & (F.octet_length("text") <= longest))
     trusted = labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("id")).distinct()
-    model = spark.sparkContext.broadcast(train(_sample(open_texts.join(trusted, "id", "left_semi"), rows), _sample(open_texts, rows)).tolist())
+    model = spark.sparkContext.broadcast(train(_sample(open_texts, rows, trusted), _sample(open_texts, rows)).tolist())
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

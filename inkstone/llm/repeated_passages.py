@@ -50,7 +50,7 @@ def _anchors(words: Words, length: int, run: int) -> tuple[np.ndarray, np.ndarra
 
 def _texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # An id and a hash of the text name a row, or several equal ones.
-    return df.select(F.col(id_col).alias("id"), F.hash(text_col).alias("text_hash"), utf8(text_col).alias("text"))
+    return df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), utf8(text_col).alias("text"))
 
 
 def _repeated_anchors(texts: DataFrame, length: int, run: int) -> bytes:
@@ -86,7 +86,7 @@ def removable_positions(docs: DataFrame, length: int, id_col: str, text_col: str
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    windows = texts.mapInArrow(find, f"id {kind}, text_hash int, position int, window long")
+    windows = texts.mapInArrow(find, f"id {kind}, text_hash long, position int, window long")
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
     return windows.join(repeated, "window").groupBy("id", "text_hash").agg(F.collect_list("position").alias("positions"))
 
@@ -141,7 +141,7 @@ def removal_report(docs: DataFrame, length: int = 35, run: int = 8, id_col: str
             yield pa.record_batch([batch.column("id"), batch.column("text_hash"), n, pa.array(done, pa.string()), left], ["id", "text_hash", "n_words", "whole", "text"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    seen = texts.mapInArrow(digest_unshared, f"id {kind}, text_hash int, n_words long, whole string, text binary")
+    seen = texts.mapInArrow(digest_unshared, f"id {kind}, text_hash long, n_words long, whole string, text binary")
 
     @F.arrow_udf("n_removed long, kept_sha256 string, removed array<struct<start: int, end: int>>")
     def finish(texts: pa.Array, counts: pa.Array, whole: pa.Array, positions: pa.Array) -> pa.Array:

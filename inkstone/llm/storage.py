@@ -41,10 +41,14 @@ def fold(id_col: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % parts
 
 
-def sampled(texts: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``texts``, chosen by a hash of their ``id``. Ids are
-    chosen first, so that only chosen texts are moved; null ids never are."""
-    chosen = texts.where("id is not null").select("id").orderBy(F.xxhash64("id"), "id").limit(rows)
+def sampled(texts: DataFrame, rows: int, among: DataFrame | None = None) -> DataFrame:
+    """At most ``rows`` rows of ``texts``, chosen by a hash of their ``id``, of those
+    ``among`` some ids or of all. Ids are chosen first, so that only chosen texts are
+    moved; null ids never are."""
+    ids = texts.where("id is not null").select("id")
+    if among is not None:
+        ids = ids.join(among, "id", "left_semi")
+    chosen = ids.orderBy(F.xxhash64("id"), "id").limit(rows)
     return texts.join(F.broadcast(chosen.distinct()), "id", "left_semi").limit(rows)
 
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from inkstone.llm.decontamination import contaminated, without_contaminated
 from inkstone.llm.repeated_passages import removal_report
@@ -39,6 +40,15 @@ def test_removal_matches_counting_every_window(documents, odd_rows, length, run)
         assert sum(s.end - s.start for s in r.removed) == r.n_removed
 
 
+def test_texts_without_ids_keep_apart(documents, spark):
+    # Two made-up texts with the same 32-bit hash, of which only the first occurs twice.
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.concat_ws("x", "id", k)))
+    hashed = spark.range(300_000).select(words.alias("text")).groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    once, twice = hashed.where(F.size("texts") > 1).first().texts[:2]
+    found = removal_report(documents([(None, once), (None, twice), (1, twice)]), 10, 3).collect()
+    assert sorted((str(r.doc_id), r.n_removed) for r in found) == [("1", 12), ("None", 0), ("None", 12)]
+
+
 def test_removal_from_an_empty_table(documents):
     assert removal_report(documents([])).count() == 0
 
