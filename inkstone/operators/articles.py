@@ -96,8 +96,9 @@ def latest_change_per_id(changes: DataFrame) -> DataFrame:
     )
 
 
-def enrich_articles(current: DataFrame) -> DataFrame:
+def enrich_articles(current: DataFrame, *more: str) -> DataFrame:
     """Intermediate articles: word count, publish delay and lifecycle flags.
+    Columns named in ``more`` are kept too.
 
     ``content`` stays as stored; ``is_published`` holds for a future date
     too.
@@ -117,4 +118,5 @@ def enrich_articles(current: DataFrame) -> DataFrame:
         F.col("deleted_at").isNotNull().alias("is_deleted"),
         F.col("published_at").isNotNull().alias("is_published"),
         floor_days_between(F.col("published_at"), F.col("created_at")).alias("days_to_publish"),
+        *more,
     )

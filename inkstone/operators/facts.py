@@ -90,6 +90,15 @@ def impression_facts(
     return reads.withColumn("read_date_key", date_key(F.col("read_date"))).select(*FACT_IMPRESSION_COLUMNS)
 
 
+REASONS = ("unknown_article", "unknown_reader", "unknown_author")
+
+
+def failed_lookups(article: str, reader: str, author: str) -> F.Column:
+    """The lookups that failed, in a fixed order: those whose column is NULL."""
+    named = [F.when(F.col(c).isNull(), F.lit(r)) for c, r in zip((article, reader, author), REASONS)]
+    return F.filter(F.array(*named), lambda r: r.isNotNull())
+
+
 def rejected_reads(
     int_impressions: DataFrame, article_ids: DataFrame, reader_ids: DataFrame, author_ids: DataFrame
 ) -> DataFrame:
@@ -105,15 +114,7 @@ def rejected_reads(
         .join(flag(reader_ids, "reader_id", "_r"), "reader_id", "left")
         .join(flag(author_ids, "author_id", "_u"), "author_id", "left")
     )
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("_a").isNull(), F.lit("unknown_article")),
-            F.when(F.col("_r").isNull(), F.lit("unknown_reader")),
-            F.when(F.col("_u").isNull(), F.lit("unknown_author")),
-        ),
-        lambda r: r.isNotNull(),
-    )
     return (
         flagged.filter(F.col("_a").isNull() | F.col("_r").isNull() | F.col("_u").isNull())
-        .select("impression_id", "article_id", "reader_id", "author_id", "read_date", reasons.alias("reasons"))
+        .select("impression_id", "article_id", "reader_id", "author_id", "read_date", failed_lookups("_a", "_r", "_u").alias("reasons"))
     )

@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from inkstone.session import checkpoint_root
 
 
-def assign_dense_keys(df: DataFrame, natural_key: str, key_name: str, base: int = 0) -> DataFrame:
+def assign_dense_keys(df: DataFrame, natural_key: str, key_name: str, base: int = 0, few: bool = False) -> DataFrame:
     """Add ``key_name`` = ``base`` + rank of ``natural_key`` (unique, binary
-    string order) from 1. ``base`` is the largest key already handed out."""
+    string order) from 1. ``base`` is the largest key already handed out.
+    ``few`` says that the caller has counted the rows and one task can sort them,
+    which saves the passes over them."""
+    if few:
+        together = Window.partitionBy(F.col(natural_key).isNull()).orderBy(natural_key)
+        return df.withColumn(key_name, F.row_number().over(together) + F.lit(int(base)).cast("long"))
     checkpoint_root(df.sparkSession)
     ordered = (
         df.orderBy(F.col(natural_key).asc())

@@ -57,6 +57,52 @@ def extract_reads(
     return earliest_landing(visible.filter(wanted)).select(*IMPRESSION_COLUMNS)
 
 
+def _steps_before(ts: F.Column, start: dt.datetime, every: dt.timedelta) -> F.Column:
+    """How many whole steps lie between ``start`` and a time."""
+    step = int(every.total_seconds() * 1_000_000)
+    return F.floor((F.unix_micros(ts) - F.lit(int(start.timestamp() * 1_000_000))) / step).cast("int")
+
+
+def replay_reads(first: DataFrame, cursor: dt.datetime, start: dt.datetime, every: dt.timedelta, runs: int) -> tuple[DataFrame, dt.datetime]:
+    """Work out which of several scheduled runs extract each read, without running
+    them. Run ``n`` (from 1) is at ``start + n * every``.
+
+    ``first`` holds the first landing of each read. A run sees what landed before it
+    and takes reads made after the cursor, which then moves to the run's time unless
+    nothing was found. Adds ``first_run``, the first run to see the read, and
+    ``last_run``, the last whose cursor lies before it; if that is less, no run takes
+    the read. Also returns the cursor after all runs. Only the latest read per run
+    reaches the driver.
+    """
+    seen = F.greatest(F.lit(1), _steps_before(F.col("landed_at"), start, every) + 1)
+    first = first.withColumn("first_run", seen).where(F.col("first_run") <= runs)
+    latest = dict(first.groupBy("first_run").agg(F.unix_micros(F.max("read_at"))).collect())
+    moved, newest = [], None  # the runs that moved the cursor
+    for run in range(1, runs + 1):
+        newest = max(filter(None, (newest, latest.get(run))), default=None)
+        before = start + moved[-1] * every if moved else cursor
+        if newest is not None and newest > int(before.timestamp() * 1_000_000):
+            moved.append(run)
+    # For reads made after run n and not after the next: the last run whose cursor is
+    # at or before run n. A cursor stays until the run after the next that moves it.
+    upto = [next((m for m in moved if m > n), runs) for n in range(-1, runs + 1)]
+    upto[0] = moved[0] if moved else runs
+    made = _steps_before(F.col("read_at") - F.expr("INTERVAL 1 MICROSECOND"), start, every)
+    place = F.least(F.greatest(made, F.lit(-1)), F.lit(runs)) + 2
+    last = F.when(F.col("read_at") > F.lit(cursor), F.element_at(F.array(*map(F.lit, upto)), place)).otherwise(0)
+    return first.withColumn("last_run", last), start + moved[-1] * every if moved else cursor
+
+
+def fold_versions(versions: DataFrame, key: str, changing: list[str] | None) -> DataFrame:
+    """What rows merged run after run come to: one row per ``key`` with the
+    ``changing`` columns (all when None) of its last ``run``, the others of its first,
+    and ``since``, that first run."""
+    columns = [c for c in versions.columns if c not in (key, "run")]
+    row = F.struct(*columns)
+    ends = versions.groupBy(key).agg(F.min_by(row, "run").alias("_a"), F.max_by(row, "run").alias("_z"), F.min("run").alias("since"))
+    return ends.select(key, *(F.col("_z" if changing is None or c in changing else "_a")[c].alias(c) for c in columns), "since")
+
+
 def month_batches(
     df: DataFrame, ts_col: str, start: dt.datetime, end: dt.datetime
 ) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Upserts without MERGE: a full outer join that inserts new keys whole and
-changes only the listed columns of matched keys.
+"""Merges without MERGE: ``updated`` changes the listed columns of matched keys,
+``unseen`` finds the new ones, to be inserted whole.
 
 An incoming NULL overwrites (the choice is ``when(matched, new)``, never
 ``coalesce(new, old)``). A match refreshes the update stamp even when no
-value changed and keeps the creation stamp and the surrogate key. New
-members are numbered above the current maximum key.
+value changed and keeps the creation stamp and the surrogate key.
 """
 
 from __future__ import annotations
@@ -15,56 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstone.operators.keys import assign_dense_keys, max_key
 
-
-def upsert(
-    target: DataFrame,
-    batch: DataFrame,
-    key: str,
-    update_cols: Sequence[str],
-    now: dt.datetime,
-    key_name: str | None = None,
-    created_col: str | None = "dw_created_at",
-    updated_col: str | None = "dw_updated_at",
+def updated(
+    target: DataFrame, batch: DataFrame, key: str, columns: Sequence[str], now: dt.datetime, stamp: str | None = "dw_updated_at"
 ) -> DataFrame:
-    """``target`` with ``batch`` merged on ``key`` (one batch row per key).
-
-    Columns of ``target`` missing from ``batch`` are NULL on insert. When
-    ``key_name`` is given it is a surrogate key: kept on a match, and new
-    members get ``max + rank of key``.
-    """
-    data_cols = [c for c in target.columns if c not in {key, key_name, created_col, updated_col}]
-    incoming = batch.select(
-        key, *[F.col(c).alias(f"_in_{c}") for c in data_cols if c in batch.columns], F.lit(True).alias("_in")
-    )
-    joined = target.withColumn("_cur", F.lit(True)).join(incoming, key, "full_outer")
-    matched = F.col("_in").isNotNull()
-    stamp = F.lit(now).cast("timestamp")
-
-    def value(c: str) -> F.Column:
-        if c in update_cols and c in batch.columns:
-            return F.when(matched, F.col(f"_in_{c}")).otherwise(F.col(c))
-        return F.col(c)
-
-    old = joined.filter(F.col("_cur").isNotNull())
-    kept = old.select(
-        *([key_name] if key_name else []),
-        key,
-        *[value(c).alias(c) for c in data_cols],
-        *([created_col] if created_col else []),
-        *([F.when(matched, stamp).otherwise(F.col(updated_col)).alias(updated_col)] if updated_col else []),
-    )
-    new = joined.filter(F.col("_cur").isNull()).select(
-        key,
-        *[(F.col(f"_in_{c}") if c in batch.columns else F.lit(None).cast(target.schema[c].dataType)).alias(c)
-          for c in data_cols],
-        *([stamp.alias(created_col)] if created_col else []),
-        *([stamp.alias(updated_col)] if updated_col else []),
-    )
-    if key_name:
-        new = assign_dense_keys(new, key, key_name, base=max_key(target, key_name))
-    return kept.unionByName(new)
+    """``target`` with the listed columns taken from ``batch`` (one row per key)
+    where it holds the row's ``key``, and ``stamp`` set to ``now`` there."""
+    columns = [c for c in columns if c in batch.columns]
+    incoming = batch.select(key, *(F.col(c).alias(f"_in_{c}") for c in columns), F.lit(True).alias("_in"))
+    values = {c: F.when(F.col("_in"), F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) for c in columns}
+    if stamp:
+        values[stamp] = F.when(F.col("_in"), F.lit(now).cast("timestamp")).otherwise(F.col(stamp)).alias(stamp)
+    # A small batch is broadcast, so the target isn't shuffled.
+    return target.join(incoming, key, "left").select(*(values.get(c, F.col(c)) for c in target.columns))
+
+
+def unseen(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` is not in ``target``."""
+    return batch.join(target.select(key), key, "left_anti")
 
 
 def replace_rows(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:

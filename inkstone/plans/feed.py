@@ -230,15 +230,24 @@ def ingest(model: FeedModel, warehouse, raise_on_failure: bool = True) -> DataFr
     cursor to the start of the last loaded run with stories. Returns one
     outcome row per run. A failing run raises after everything else was
     written when ``raise_on_failure`` is set."""
+    with warehouse.transaction():
+        outcome = _ingest(model, warehouse)
+    failed = outcome.filter(~F.col("passes")).select("run_id").collect()
+    if failed and raise_on_failure:
+        raise QualityGateError(f"{len(failed)} feed run(s) failed the quality gate: {[r[0] for r in failed]}")
+    return outcome.select("run_id", "run_start", "total", "failed", "passes")
+
+
+def _ingest(model: FeedModel, warehouse) -> DataFrame:
     model.flagged = model.flagged.checkpoint(eager=True)  # pages are parsed once
     report = model.report
     if warehouse.has("dq_report"):
         earlier = warehouse.read("dq_report").join(report, ["article_id", "scraped_at"], "left_anti")
         report = earlier.select(report.columns).unionByName(report)
     warehouse.replace("dq_report", report)
-    warehouse.overwrite_partitions("mart_dq_daily", QO.daily_quality_mart(warehouse.read("dq_report")), ["scrape_date"])
+    warehouse.overwrite_partitions("mart_dq_daily", QO.daily_quality_mart(warehouse.read("dq_report")), "scrape_date")
     rejected = QO.split_outcome(model.flagged).filter("outcome = 'rejected'").select(*STORY_COLUMNS, "reasons")
-    warehouse.overwrite_partitions("rejected_stories", rejected, ["run_id"])
+    warehouse.overwrite_partitions("rejected_stories", rejected, "run_id")
     outcome = model.gate.join(model.runs.select("run_id", "run_start"), "run_id").checkpoint(eager=True)
 
     # What earlier loads left, or the source tables as they were before the first.
@@ -257,7 +266,7 @@ def ingest(model: FeedModel, warehouse, raise_on_failure: bool = True) -> DataFr
     loads = outcome.join(counts, "run_id", "left").fillna(0, ["loaded_articles", "loaded_authors"])
     loads = loads.withColumnsRenamed({"run_start": "started_at", "total": "stories"})
     schema = warehouse.spark.createDataFrame([], OUTCOME).schema
-    warehouse.overwrite_partitions("feed_outcomes", loads.select(*schema.names).to(schema), ["run_id"])
+    warehouse.overwrite_partitions("feed_outcomes", loads.select(*schema.names).to(schema), "run_id")
 
     last = (
         outcome.filter(F.col("passes") & (F.col("total") > 0))
@@ -270,10 +279,7 @@ def ingest(model: FeedModel, warehouse, raise_on_failure: bool = True) -> DataFr
             [("feed_ingest", "feed_articles", last[0])], "job_id string, table_name string, last_updated_at timestamp"
         )
         warehouse.replace("feed_cursor", state)
-    failed = outcome.filter(~F.col("passes")).select("run_id").collect()
-    if failed and raise_on_failure:
-        raise QualityGateError(f"{len(failed)} feed run(s) failed the quality gate: {[r[0] for r in failed]}")
-    return outcome.select("run_id", "run_start", "total", "failed", "passes")
+    return outcome
 
 
 def feed_ingest(spark: SparkSession, root: str) -> DataFrame:

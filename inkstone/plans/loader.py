@@ -1,25 +1,27 @@
-"""The warehouse loads: backfill, hourly increment and daily delete sync.
-
-Each load reads the sources and the warehouse's current tables and writes
-new ones through ``Warehouse``; nothing but cursors, counts, key offsets and
-a sample of ids reaches the driver. Every step can be repeated: raw batches
-and mart days are replaced by partition, dimensions are merged by key,
-activity facts of reloaded articles are replaced, impression facts take
-only unseen ids, and cursors are written last, so a stopped run is simply
-run again.
+"""The warehouse loads: backfill, hourly increment, delete sync, retry of rejected
+reads and reconciliation with the source.
+
+Each load works out all its tables from the batch and the tables as they were, writes
+them side by side, and commits them together with its cursors. A run that stops
+leaves the warehouse as it was and is simply run again. Only counts, cursors, days
+and a sample of ids reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from inkstone.functions import local_date_key
+from inkstone.functions import date_key, local_date_key
 from inkstone.operators.articles import enrich_articles
+from inkstone.operators.dedup import earliest_landing, first_per_key
+from inkstone.operators.deletes import missing_from_source, tombstone_activity, tombstone_articles
 from inkstone.operators.dimensions import (
     ARTICLE_DIM_COLUMNS,
     AUTHOR_DIM_COLUMNS,
@@ -28,20 +30,19 @@ from inkstone.operators.dimensions import (
     calendar_dimension,
     reader_attributes,
 )
-from inkstone.operators.facts import ACTIVITY_COLUMNS, activity_facts, impression_facts
+from inkstone.operators.facts import ACTIVITY_COLUMNS, FACT_IMPRESSION_COLUMNS, activity_facts, failed_lookups
 from inkstone.operators.impressions import INT_IMPRESSION_COLUMNS, enrich_impressions
 from inkstone.operators.keys import assign_dense_keys
 from inkstone.operators.loads import (
     extract_article_writes,
     extract_reads,
+    fold_versions,
     month_batches,
-    stage_article_batch,
+    replay_reads,
     stamp_raw,
 )
-from inkstone.operators.marts import MART_COLUMNS, affected_read_dates, readership_mart
-from inkstone.operators.merge import replace_rows, upsert
-from inkstone.operators.dedup import earliest_landing
-from inkstone.operators.deletes import missing_from_source, tombstone_activity, tombstone_articles
+from inkstone.operators.marts import MART_COLUMNS, readership_mart
+from inkstone.operators.merge import replace_rows, unseen, updated
 from inkstone.plans.schedule import DEFAULT_SCHEDULE, Schedule, batch_id_hourly
 from inkstone.plans.warehouse import Warehouse
 from inkstone.sources.schemas import ARTICLE_COLUMNS, IMPRESSION_COLUMNS
@@ -76,12 +77,30 @@ class EmptySourceError(RuntimeError):
     """The source id list is empty; marking everything deleted is refused."""
 
 
+# Each dimension's natural key, surrogate key and columns.
+DIMENSIONS = {
+    "dim_author": ("author_id", "author_key", AUTHOR_DIM_COLUMNS),
+    "dim_reader": ("reader_id", "reader_key", READER_DIM_COLUMNS),
+    "dim_article": ("article_id", "article_key", ARTICLE_DIM_COLUMNS),
+}
+STAMPS = ["dw_created_at", "dw_updated_at"]
+# Up to this many new members are numbered in one task.
+FEW = 100_000
+
+
+def together(*jobs: Callable[[], object]) -> list:
+    """Run Spark jobs that don't need each other side by side."""
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 class WarehouseLoader:
     def __init__(self, warehouse: Warehouse, sources: Sources, schedule: Schedule = DEFAULT_SCHEDULE):
         self.wh = warehouse
         self.src = sources
         self.spark = warehouse.spark
         self.schedule = schedule
+        self._held: list[DataFrame] = []
 
     # ------------------------------------------------------------ cursors
     def cursors(self) -> DataFrame:
@@ -89,149 +108,170 @@ class WarehouseLoader:
 
     def cursor(self, job: str, table: str) -> dt.datetime:
         """The stored cursor, or the default (2016-01-01 UTC) when none."""
-        row = (
-            self.cursors()
-            .filter((F.col("job_id") == job) & (F.col("table_name") == table))
-            .select(F.unix_micros("last_updated_at"))
-            .first()
-        )
-        if row is None or row[0] is None:
-            return self.schedule.default_cursor
+        return self._all_cursors().get((job, table), self.schedule.default_cursor)
+
+    def _all_cursors(self) -> dict[tuple[str, str], dt.datetime]:
         # Collected timestamps come in the local time of the machine; microseconds don't.
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row[0])
+        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        rows = self.cursors().select("job_id", "table_name", F.unix_micros("last_updated_at")).collect()
+        return {(job, table): start + dt.timedelta(microseconds=at) for job, table, at in rows if at is not None}
 
     def advance(self, updates: Sequence[tuple[str, str, dt.datetime]], now: dt.datetime) -> None:
-        """Set cursors (upsert on job and table). Called last in a run."""
+        """Set cursors, one per job and table. Within a load they become visible with
+        its other tables."""
         if not updates:
             return
-        rows = self.spark.createDataFrame(
-            [(j, t, ts, now) for j, t, ts in updates], self._schema(WATERMARK_SCHEMA)
-        )
-        current = self.cursors()
-        keep = current.join(rows.select("job_id", "table_name"), ["job_id", "table_name"], "left_anti")
-        self.wh.replace("etl_watermark", keep.unionByName(rows).coalesce(1))
+        kept = self._all_cursors() | {(job, table): at for job, table, at in updates}
+        rows = self.spark.createDataFrame([(*k, at, now) for k, at in kept.items()], self._schema(WATERMARK_SCHEMA))
+        self.wh.replace("etl_watermark", rows.coalesce(1))
 
-    def _schema(self, ddl: str):
+    def _schema(self, ddl: str) -> StructType:
         return self.spark.createDataFrame([], ddl).schema
 
     # ------------------------------------------------------------ helpers
-    def _dim(self, name: str) -> DataFrame:
-        return self.wh.read(name)
-
-    def _stamp(self, df: DataFrame, now: dt.datetime, cols=("dw_created_at", "dw_updated_at")) -> DataFrame:
+    def _hold(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Work ``df`` out once for all steps that use it: written under ``name``, or
+        cached until the load ends."""
+        if name:
+            return self.wh.replace(name, df)
+        self._held.append(df.persist())
+        return self._held[-1]
+
+    def _release(self) -> None:
+        while self._held:
+            self._held.pop().unpersist()
+
+    def _stamp(self, df: DataFrame, now: dt.datetime, cols: Sequence[str] = STAMPS) -> DataFrame:
         return df.withColumns({c: F.lit(now).cast("timestamp") for c in cols})
 
-    def _merge_people(self, name: str, attrs: DataFrame, key: str, key_name: str, columns: list[str],
-                      update_cols: list[str], now: dt.datetime) -> None:
-        """Write a people dimension: a first load numbers everyone; later
-        loads merge the given members, keeping keys."""
-        rows = attrs.select(*[c for c in columns if c != key_name])
-        if not self.wh.has(name):
-            keyed = assign_dense_keys(rows, key, key_name).select(*columns)
-            self.wh.replace(name, self._stamp(keyed, now))
-            return
-        merged = upsert(self._dim(name), rows, key, update_cols, now, key_name=key_name)
-        self.wh.replace(name, merged.checkpoint(eager=True))
-
-    def _article_rows(self, int_rows: DataFrame) -> DataFrame:
-        """Intermediate articles of known authors, with author_key and the
-        local date keys, keyed by ``article_id``."""
-        authors = self._dim("dim_author").select("author_id", "author_key")
-        return (
-            int_rows.join(authors, "author_id", "inner")
-            .withColumnRenamed("id", "article_id")
-            .withColumns(
-                {
-                    "published_date_key": local_date_key(F.col("published_at")),
-                    "created_date_key": local_date_key(F.col("created_at")),
-                    "updated_date_key": local_date_key(F.col("updated_at")),
-                }
-            )
-        )
+    def _merge(self, name: str, rows: DataFrame, key: str, columns: Sequence[str], new: DataFrame, now: dt.datetime,
+               stamp: str = "dw_updated_at", number: str | None = None) -> Callable[[], None]:
+        """The job that updates the table's matched rows and adds ``new``."""
 
-    def _load_articles(self, int_rows: DataFrame, updates: dict, now: dt.datetime) -> None:
-        """Merge a batch of intermediate articles into int_articles,
-        dim_article and the activity fact."""
-        stamped = int_rows.withColumn("_dw_updated_at", F.lit(now).cast("timestamp"))
-        if self.wh.has("int_articles"):
-            merged = upsert(self.wh.read("int_articles"), int_rows, "id", updates["int_articles"], now,
-                            created_col=None, updated_col="_dw_updated_at")
-            self.wh.replace("int_articles", merged.checkpoint(eager=True))
-        else:
-            self.wh.replace("int_articles", stamped)
-
-        rows = self._article_rows(int_rows)
-        dim_rows = rows.select(*[c for c in ARTICLE_DIM_COLUMNS if c != "article_key"])
-        if self.wh.has("dim_article"):
-            dim = upsert(self._dim("dim_article"), dim_rows, "article_id", updates["dim_article"], now,
-                         key_name="article_key")
-            self.wh.replace("dim_article", dim.checkpoint(eager=True))
-        else:
-            keyed = assign_dense_keys(dim_rows, "article_id", "article_key").select(*ARTICLE_DIM_COLUMNS)
-            self.wh.replace("dim_article", self._stamp(keyed, now))
-
-        keys = self._dim("dim_article").select("article_id", "article_key")
-        fresh = self._stamp(activity_facts(rows.join(keys, "article_id", "inner")), now)
-        if self.wh.has("fact_article_activity"):
-            fact = replace_rows(self.wh.read("fact_article_activity"), fresh, "article_id")
-            self.wh.replace("fact_article_activity", fact.checkpoint(eager=True))
-        else:
-            self.wh.replace("fact_article_activity", fresh)
-
-    def _load_impressions(self, int_rows: DataFrame, updates: dict, now: dt.datetime) -> DataFrame:
-        """Insert the batch into int_impressions (matched rows take the
-        preset's columns) and unseen impression facts; returns the batch."""
-        cols = INT_IMPRESSION_COLUMNS
-        if updates["int_impressions"] and self.wh.has("int_impressions"):
-            dates = affected_read_dates(int_rows)
-            current = self.wh.read("int_impressions").join(F.broadcast(dates), "read_date", "left_semi")
-            merged = upsert(current.select(*cols, "_dw_updated_at"), int_rows.select(*cols), "impression_id",
-                            updates["int_impressions"], now, created_col=None, updated_col="_dw_updated_at")
-            self.wh.overwrite_partitions("int_impressions", merged.checkpoint(eager=True), ["read_date"])
-        else:
-            stamped = int_rows.select(*cols).withColumn("_dw_updated_at", F.lit(now).cast("timestamp"))
-            self.wh.insert_new("int_impressions", stamped, "impression_id", ["read_date"], return_rows=False)
-
-        facts = impression_facts(int_rows, self._dim("dim_article"), self._dim("dim_reader"), self._dim("dim_author"))
-        self.wh.insert_new("fact_article_impression", self._stamp(facts, now), "impression_id", ["read_date_key"],
-                           return_rows=False)
-        return int_rows
-
-    def mart_reads(self) -> DataFrame:
-        """Warehouse facts with the mart's attributes from the current
-        dimensions. Surrogate keys stand in for ids in the distinct counts
-        (one key per id)."""
-        facts = self.wh.read("fact_article_impression").withColumn(
-            "read_date", F.to_date(F.col("read_date_key").cast("string"), "yyyyMMdd")
-        )
-        for key, attributes in self.mart_attributes().items():
-            facts = facts.join(attributes, key)
-        return facts.withColumnRenamed("article_key", "article_id").withColumnRenamed("reader_key", "reader_id")
-
-    def refresh_mart(self, dates: DataFrame | None, now: dt.datetime) -> None:
-        """Recompute the mart for ``dates`` (all days when None) from all of
-        their facts and replace only those day partitions."""
-        reads = self.mart_reads()
-        if dates is not None:
-            keys = dates.select(
-                (F.year("read_date") * 10000 + F.month("read_date") * 100 + F.dayofmonth("read_date"))
-                .cast("int")
-                .alias("read_date_key")
-            )
-            # At most one row per calendar day; as literals they prune the fact's partitions.
-            reads = reads.filter(F.col("read_date_key").isin([r[0] for r in keys.distinct().collect()]))
-        mart = self._stamp(readership_mart(reads), now)
-        self.wh.overwrite_partitions("mart_article", mart, ["read_date"])
+        def change(current: DataFrame) -> DataFrame:
+            return updated(current, rows, key, columns, now, stamp).unionByName(new.select(*current.columns))
 
+        return lambda: self.wh.merge(name, rows.select(key), key, change, number)
+
+    def _grow(self, name: str, rows: DataFrame, presets: dict, now: dt.datetime, few: bool) -> tuple[DataFrame, Callable[[], None]]:
+        """Keys of all members of a dimension after ``rows`` arrive, each with the run
+        ``since`` which it is known, and the job that writes it. Members keep their
+        keys; new ones get the next, in order of run and id."""
+        key, number, columns = DIMENSIONS[name]
+        since = F.col("since") if "since" in rows.columns else F.lit(0)
+        rows = rows.select(*(c for c in columns if c != number), since.alias("since"))
+        if not self.wh.has(name):
+            empty = rows.limit(0).withColumn(number, F.lit(0).cast("long")).select(*columns)
+            self.wh.create(name, self._stamp(empty, now).schema)
+        current = self.wh.read(name)
+        new = unseen(rows, current, key).withColumn("_order", F.struct("since", key))
+        new = assign_dense_keys(new, "_order", number, self.wh.top(name), few)
+        new = self._hold(self._stamp(new, now)) if few else self._stamp(new, now)
+        keys = current.select(key, number, F.lit(0).alias("since")).unionByName(new.select(key, number, "since"))
+        return keys, self._merge(name, rows, key, presets[name], new, now, number=number)
+
+    def _keys(self, name: str) -> DataFrame:
+        return self.wh.read(name).select(*DIMENSIONS[name][:2], F.lit(0).alias("since"))
+
+    # ------------------------------------------------------------ articles
+    def _article_jobs(self, versions: DataFrame, author_keys: DataFrame, presets: dict, now: dt.datetime, few: bool):
+        """Article keys after a batch of intermediate articles (one row per article and
+        ``run``), and the jobs that merge it into int_articles, dim_article and the
+        activity fact."""
+        stamp = "_dw_updated_at"
+        rows = fold_versions(versions, "id", presets["int_articles"]).drop("since")
+        if not self.wh.has("int_articles"):
+            self.wh.create("int_articles", self._stamp(rows.limit(0), now, [stamp]).schema)
+        new = self._stamp(unseen(rows, self.wh.read("int_articles"), "id"), now, [stamp])
+        jobs = [self._merge("int_articles", rows, "id", presets["int_articles"], new, now, stamp)]
+
+        known = versions.join(author_keys.drop("since"), "author_id").withColumnRenamed("id", "article_id")
+        known = known.withColumns({f"{c}_date_key": local_date_key(F.col(f"{c}_at")) for c in ("published", "created", "updated")})
+        keys, job = self._grow("dim_article", fold_versions(known, "article_id", presets["dim_article"]), presets, now, few)
+        jobs.append(job)
+        known = fold_versions(known, "article_id", None).drop("since")
+        fresh = self._stamp(activity_facts(known.join(keys.drop("since"), "article_id")), now)
+        if not self.wh.has("fact_article_activity"):
+            self.wh.create("fact_article_activity", fresh.schema)
+        jobs.append(
+            lambda: self.wh.merge("fact_article_activity", known.select("article_id"), "article_id",
+                                  lambda current: replace_rows(current, fresh.select(*current.columns), "article_id"))
+        )
+        return keys, jobs
+
+    # ------------------------------------------------------------ reads
+    def _with_history(self, reads: DataFrame) -> DataFrame:
+        """Reads with ``stored_on``, the read date under which an earlier load stored
+        the same impression, and ``was_fact``, whether it became a fact."""
+        reads = reads.select(*INT_IMPRESSION_COLUMNS, "last_run")
+        index = self.wh.read_or_empty("read_index", self._schema("impression_id string, stored_on date, was_fact boolean, stored_month int"))
+        seen = index.join(reads.select("impression_id"), "impression_id", "left_semi").groupBy("impression_id")
+        return reads.join(seen.agg(F.min("stored_on").alias("stored_on"), F.max("was_fact").alias("was_fact")), "impression_id", "left")
+
+    def _looked_up(self, reads: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+        """Reads with the keys of their article, reader and author, NULL for those not
+        known to the last run that took the read, and the ``reasons`` why they fail."""
+        for name, (key, number, _) in DIMENSIONS.items():
+            in_time = F.when(F.col("since") <= F.col("last_run"), F.col(number)).alias(number)
+            reads = reads.join(keys[name], key, "left").select(*reads.columns, in_time)
+        return reads.withColumn("reasons", failed_lookups("article_key", "reader_key", "author_key"))
+
+    def _read_jobs(self, found: DataFrame, now: dt.datetime) -> list[Callable[[], None]]:
+        """The jobs that store a batch of looked-up reads: unseen reads and facts are
+        added, and reads that fail a lookup go to quarantine."""
+        found = found.withColumn("read_date_key", date_key(F.col("read_date")))
+        is_new, loads = F.col("stored_on").isNull(), F.size("reasons") == 0
+        new_fact = loads & ~F.coalesce("was_fact", F.lit(False))
+        facts = self._stamp(found.where(new_fact).select(*FACT_IMPRESSION_COLUMNS), now)
+        stored = self._stamp(found.where(is_new).select(*INT_IMPRESSION_COLUMNS), now, ["_dw_updated_at"])
+        rejected = found.where(is_new & ~loads).select(*INT_IMPRESSION_COLUMNS, "reasons")
+        day = F.coalesce("stored_on", "read_date")
+        month = (F.year(day) * 100 + F.month(day)).alias("stored_month")
+        index = found.where(is_new | new_fact).select("impression_id", day.alias("stored_on"), loads.alias("was_fact"), month)
+        return [
+            lambda: self.wh.append("int_impressions", stored, "read_date"),
+            lambda: self.wh.append("fact_article_impression", facts, "read_date_key"),
+            lambda: self.wh.append("rejected_reads", rejected),
+            lambda: self.wh.append("read_index", index, "stored_month"),
+        ]
+
+    def _update_stored_reads(self, reads: DataFrame, columns: Sequence[str], now: dt.datetime) -> None:
+        """Update reads stored by earlier loads, on the days they were stored under."""
+        again = reads.where("stored_on IS NOT NULL")
+        days = [r[0] for r in again.select("stored_on").distinct().collect()]
+        changed = updated(self.wh.read("int_impressions", days), again, "impression_id", columns, now, "_dw_updated_at")
+        self.wh.overwrite_partitions("int_impressions", changed, "read_date")
+
+    # ------------------------------------------------------------ mart
     def mart_attributes(self) -> dict[str, DataFrame]:
-        """The mart's attributes by the key of their dimension, as they are now;
-        later loads write new versions and leave these readable."""
+        """The mart's attributes by the key of their dimension, as they are now; the
+        next load leaves these readable."""
         return {
-            "article_key": self._dim("dim_article").select("article_key", "category"),
-            "author_key": self._dim("dim_author").select("author_key", "author_province"),
-            "reader_key": self._dim("dim_reader").select("reader_key", "reader_province", "membership_type"),
+            "article_key": self.wh.read("dim_article").select("article_key", "category"),
+            "author_key": self.wh.read("dim_author").select("author_key", "author_province"),
+            "reader_key": self.wh.read("dim_reader").select("reader_key", "reader_province", "membership_type"),
         }
 
+    def refresh_mart(self, days: Sequence[int] | None, now: dt.datetime, replayed: tuple[DataFrame, DataFrame] | None = None) -> None:
+        """Recompute the mart for days given as ``yyyymmdd`` (all days when None) from
+        all of their facts, and replace only those days. ``replayed`` holds the last
+        run that refreshed each day and the categories by run, where they differ from
+        today's."""
+        facts = self.wh.read("fact_article_impression", days)
+        reads = facts.withColumn("read_date", F.to_date(F.col("read_date_key").cast("string"), "yyyyMMdd"))
+        for key, attributes in self.mart_attributes().items():
+            reads = reads.join(attributes, key)
+        if replayed:
+            refreshed, categories = replayed
+            then = categories.join(self._keys("dim_article").drop("since"), "article_id").select("article_key", F.struct("category").alias("then"), "since", "until")
+            held = "r.article_key = t.article_key AND refreshed >= since AND (until IS NULL OR refreshed < until)"
+            category = F.when(F.col("then").isNotNull(), F.col("then.category")).otherwise(F.col("r.category")).alias("category")
+            columns = [category if c == "category" else F.col(f"r.{c}") for c in reads.columns]
+            reads = reads.join(refreshed, "read_date_key").alias("r").join(then.alias("t"), F.expr(held), "left").select(*columns)
+        # One key per id, so keys can stand in for ids in the distinct counts.
+        reads = reads.withColumnsRenamed({"article_key": "article_id", "reader_key": "reader_id"})
+        self.wh.overwrite_partitions("mart_article", self._stamp(readership_mart(reads), now), "read_date")
+
     def refresh_changed_attributes(self, before: dict[str, DataFrame], now: dt.datetime) -> int:
         """Recompute the mart days that hold facts whose attributes differ from
         ``before``. Returns how many days that were."""
@@ -242,12 +282,10 @@ class WarehouseLoader:
             changed = after.join(old, key).filter(~F.col("_old").eqNullSafe(F.struct(*attributes)))
             found = facts.join(changed, key, "left_semi").select("read_date_key").distinct()
             days = found if days is None else days.unionByName(found)
-        dates = days.distinct().select(F.to_date(F.col("read_date_key").cast("string"), "yyyyMMdd").alias("read_date"))
-        dates = dates.checkpoint(eager=True)
-        count = dates.count()
-        if count:
-            self.refresh_mart(dates, now)
-        return count
+        keys = [r[0] for r in days.distinct().collect()]  # at most one per calendar day
+        if keys:
+            self.refresh_mart(keys, now)
+        return len(keys)
 
     def mart(self) -> DataFrame:
         return self.wh.read("mart_article").select(*MART_COLUMNS)
@@ -258,20 +296,12 @@ class WarehouseLoader:
 
         Months are only labels: each source is scanned once with one range
         filter. ``months`` restricts a rerun to chosen ``yyyyMM`` batches;
-        their raw partitions are overwritten, activity facts of their
-        articles replaced, and only unseen impression facts inserted.
+        their raw parts are replaced, activity facts of their articles too,
+        and only unseen impression facts are added.
         """
         s = self.schedule
         start, end = s.backfill_start, s.backfill_end
         now = now or end
-        if not self.wh.has("dim_date"):
-            self.wh.replace("dim_date", calendar_dimension(self.spark, s.calendar_start, s.calendar_end))
-
-        self._merge_people("dim_author", author_attributes(self.src.authors), "author_id", "author_key",
-                           AUTHOR_DIM_COLUMNS, BACKFILL_UPDATES["dim_author"], now)
-        self._merge_people("dim_reader", reader_attributes(self.src.readers), "reader_id", "reader_key",
-                           READER_DIM_COLUMNS, BACKFILL_UPDATES["dim_reader"], now)
-
         articles = month_batches(self.src.articles.select(*ARTICLE_COLUMNS), "updated_at", start, end)
         landings = self.src.impressions.filter(F.col("landed_at") < F.lit(end))
         reads = month_batches(earliest_landing(landings).select(*IMPRESSION_COLUMNS), "read_at", start, end)
@@ -280,99 +310,193 @@ class WarehouseLoader:
             articles = articles.filter(F.col("_batch_id").isin(chosen))
             reads = reads.filter(F.col("_batch_id").isin(chosen))
 
-        self.wh.overwrite_partitions(
-            "raw_articles", stamp_raw(articles, now, None, self.wh.max_value("raw_articles", "_row_id")), ["_batch_id"]
-        )
-        self._load_articles(enrich_articles(articles.drop("_batch_id")), BACKFILL_UPDATES, now)
-
-        base = self.wh.max_value("raw_article_impressions", "_row_id")
-        self.wh.overwrite_partitions("raw_article_impressions", stamp_raw(reads, now, None, base), ["_batch_id"])
-        self._load_impressions(enrich_impressions(reads.drop("_batch_id")), BACKFILL_UPDATES, now)
-
-        self.refresh_mart(None, now)
-        self.advance([(*ARTICLES_CURSOR, end), (*IMPRESSIONS_CURSOR, end)], now)
+        with self.wh.transaction():
+            if not self.wh.has("dim_date"):
+                self.wh.replace("dim_date", calendar_dimension(self.spark, s.calendar_start, s.calendar_end))
+            authors, write_authors = self._grow("dim_author", author_attributes(self.src.authors), BACKFILL_UPDATES, now, False)
+            readers, write_readers = self._grow("dim_reader", reader_attributes(self.src.readers), BACKFILL_UPDATES, now, False)
+            staged = self._hold(enrich_articles(articles.withColumn("run", F.lit(0)), "run"), "stg_articles")
+            article_keys, jobs = self._article_jobs(staged, authors, BACKFILL_UPDATES, now, False)
+            # Finding each read's first landing is the costliest step, so it is written once.
+            keys = {"dim_author": authors, "dim_reader": readers, "dim_article": article_keys}
+            reads = self._with_history(enrich_impressions(reads.withColumn("last_run", F.lit(0))))
+            staged = self._hold(self._looked_up(reads, keys), "stg_impressions")
+            raw = staged.select(*IMPRESSION_COLUMNS, F.date_format("read_at", "yyyyMM").alias("_batch_id"))
+            together(
+                write_authors,
+                write_readers,
+                *jobs,
+                *self._read_jobs(staged, now),
+                lambda: self._log("raw_articles", articles, now),
+                lambda: self._log("raw_article_impressions", raw, now),
+            )
+            self.refresh_mart(None, now)
+            self.advance([(*ARTICLES_CURSOR, end), (*IMPRESSIONS_CURSOR, end)], now)
         return self.mart()
 
+    def _log(self, name: str, rows: DataFrame, now: dt.datetime) -> None:
+        """Write backfilled rows to the raw log, one part per month."""
+        self.wh.overwrite_partitions(name, stamp_raw(rows, now, None, self.wh.top(name)), "_batch_id", "_row_id")
+
     # ------------------------------------------------------------ increment
     def increment(self, now: dt.datetime | None = None, lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
         """Apply one hourly batch: article writes with ``cursor <= updated_at
         < now`` and reads with ``read_at > cursor`` (or a lookback window).
-        An empty branch is skipped; each cursor moves to ``now`` only for a
-        non-empty branch, after every write succeeded."""
+        An empty branch writes nothing and leaves its cursor."""
         now = now or self.schedule.increment_now
-        batch_id = batch_id_hourly(now)
-        cur_a = self.cursor(*ARTICLES_CURSOR)
-        cur_i = self.cursor(*IMPRESSIONS_CURSOR)
-
-        extracted = extract_article_writes(self.src.article_changes, cur_a, now, lookback).checkpoint(eager=True)
-        staged = stage_article_batch(extracted)
-        reads = extract_reads(self.src.impressions, cur_i, now, lookback).checkpoint(eager=True)
-        has_articles = extracted.limit(1).count() > 0
-        has_reads = reads.limit(1).count() > 0
-
-        self.wh.replace("stg_articles", staged)
-        self.wh.replace("stg_impressions", reads)
-        advanced = []
-        if has_articles:
-            raw = stamp_raw(extracted.drop("captured_at"), now, batch_id, self.wh.max_value("raw_articles", "_row_id"))
-            self.wh.overwrite_partitions("raw_articles", raw, ["_batch_id"])
-            named = self.src.authors.join(staged.select("author_id").distinct(), "author_id", "left_semi")
-            self._merge_people("dim_author", author_attributes(named), "author_id", "author_key",
-                               AUTHOR_DIM_COLUMNS, HOURLY_UPDATES["dim_author"], now)
-            self._load_articles(enrich_articles(staged), HOURLY_UPDATES, now)
-            advanced.append((*ARTICLES_CURSOR, now))
-        if has_reads:
-            base = self.wh.max_value("raw_article_impressions", "_row_id")
-            self.wh.overwrite_partitions("raw_article_impressions", stamp_raw(reads, now, batch_id, base), ["_batch_id"])
-            named = self.src.readers.join(reads.select("reader_id").distinct(), "reader_id", "left_semi")
-            self._merge_people("dim_reader", reader_attributes(named), "reader_id", "reader_key",
-                               READER_DIM_COLUMNS, HOURLY_UPDATES["dim_reader"], now)
-            self._load_impressions(enrich_impressions(reads), HOURLY_UPDATES, now)
-        if has_articles or has_reads:
-            dates = affected_read_dates(reads) if has_reads else None
-            if dates is not None:
-                self.refresh_mart(dates, now)
-        if has_reads:
-            advanced.append((*IMPRESSIONS_CURSOR, now))
-        self.advance(advanced, now)
+        cursors, default = self._all_cursors(), self.schedule.default_cursor
+        writes = extract_article_writes(self.src.article_changes, cursors.get(ARTICLES_CURSOR, default), now, lookback)
+        reads = extract_reads(self.src.impressions, cursors.get(IMPRESSIONS_CURSOR, default), now, lookback)
+        return self._apply(writes.withColumn("run", F.lit(1)), reads.withColumn("last_run", F.lit(1)), now, now)
+
+    def catch_up(self, start: dt.datetime, runs: int, every: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+        """Make up for ``runs`` increments missed since ``start``, in one pass.
+
+        The tables end as if each had run at its time: a read is lost if it landed
+        behind the cursor, rejected if no run that took it knew its article yet, and a
+        mart day shows the categories of the last run that refreshed it. Landings of
+        one read must agree on its time.
+        """
+        now, cursors, default = start + runs * every, self._all_cursors(), self.schedule.default_cursor
+        writes = extract_article_writes(self.src.article_changes, cursors.get(ARTICLES_CURSOR, default), now)
+        since = (F.unix_micros("updated_at") - F.lit(int(start.timestamp() * 1_000_000))) / int(every.total_seconds() * 1_000_000)
+        writes = writes.withColumn("run", F.greatest(F.lit(1), (F.floor(since) + 1).cast("int")))
+        first = earliest_landing(self.src.impressions.where(F.col("landed_at") < F.lit(now)))
+        reads, cursor = replay_reads(first, cursors.get(IMPRESSIONS_CURSOR, default), start, every, runs)
+        taken = reads.where("last_run >= first_run").select(*IMPRESSION_COLUMNS, "last_run")
+        last_write = writes.agg(F.max("run")).first()[0] or 0
+        return self._apply(writes, taken, now, cursor, start + last_write * every, replayed=True)
+
+    def _apply(self, extracted: DataFrame, taken: DataFrame, now: dt.datetime, reads_cursor: dt.datetime,
+               writes_cursor: dt.datetime | None = None, replayed: bool = False) -> DataFrame:
+        """Load article writes, each with the ``run`` that extracts it, and reads, each
+        with the ``last_run`` that does."""
+        try:
+            with self.wh.transaction():
+                self._load_batch(extracted, taken, now, reads_cursor, writes_cursor or now, replayed)
+        finally:
+            self._release()
         return self.mart()
 
+    def _load_batch(self, extracted: DataFrame, taken: DataFrame, now: dt.datetime, reads_cursor: dt.datetime,
+                    writes_cursor: dt.datetime, replayed: bool) -> None:
+        extracted = self._hold(extracted)
+        reads = self._hold(self._with_history(enrich_impressions(taken)))
+        day = date_key(F.col("read_date"))
+        writes, (total, again, days) = together(
+            extracted.count, reads.agg(F.count("*"), F.count("stored_on"), F.collect_set(day)).first
+        )
+        batch_id, jobs, advanced, categories = batch_id_hourly(now), [], [], None
+        keys = {name: self._keys(name) for name in DIMENSIONS}
+        if writes:
+            few = writes <= FEW
+            versions = self._hold(self._staged_versions(extracted))
+            named = self.src.authors.join(versions.select("author_id").distinct(), "author_id", "left_semi")
+            keys["dim_author"], job = self._grow("dim_author", author_attributes(named), HOURLY_UPDATES, now, few)
+            if replayed and total:
+                last_refresh = reads.groupBy(day.alias("read_date_key")).agg(F.max("last_run").alias("refreshed"))
+                categories = self._hold(last_refresh), self._categories_by_run(versions)
+            keys["dim_article"], more = self._article_jobs(versions, keys["dim_author"], HOURLY_UPDATES, now, few)
+            raw = stamp_raw(extracted.drop("captured_at", "run"), now, batch_id, self.wh.top("raw_articles"))
+            jobs += [
+                job,
+                *more,
+                lambda: self.wh.put("raw_articles", batch_id, raw, "_row_id"),
+                lambda: self.wh.replace("stg_articles", fold_versions(versions, "id", None).drop("since")),
+            ]
+            advanced.append((*ARTICLES_CURSOR, writes_cursor))
+        if total:
+            named = self.src.readers.join(reads.select("reader_id").distinct(), "reader_id", "left_semi")
+            keys["dim_reader"], job = self._grow("dim_reader", reader_attributes(named), HOURLY_UPDATES, now, total <= FEW)
+            logged = stamp_raw(reads.select(*IMPRESSION_COLUMNS), now, batch_id, self.wh.top("raw_article_impressions"))
+            found = self._hold(self._looked_up(reads, keys))
+            jobs += [job, *self._read_jobs(found, now), lambda: self.wh.put("raw_article_impressions", batch_id, logged, "_row_id")]
+            advanced.append((*IMPRESSIONS_CURSOR, reads_cursor))
+        together(*jobs, lambda: self.advance(advanced, now))
+        if again:
+            self._update_stored_reads(reads, HOURLY_UPDATES["int_impressions"], now)
+            held = self.wh.read("rejected_reads")
+            self.wh.replace("rejected_reads", unseen(held, found.where(F.size("reasons") == 0), "impression_id").select(*held.columns))
+        if total:
+            self.wh.point("stg_impressions", "raw_article_impressions", batch_id)
+            self.refresh_mart(days, now, categories)
+
+    def _staged_versions(self, extracted: DataFrame) -> DataFrame:
+        """One intermediate row per article and run, from its latest write then."""
+        latest = [F.col(c).desc_nulls_last() for c in ("updated_at", "captured_at", "title")]
+        staged = first_per_key(extracted, ["id", "run"], latest, break_ties=False)
+        return enrich_articles(staged, "run")
+
+    def _categories_by_run(self, versions: DataFrame) -> DataFrame:
+        """``article_id``, ``category`` and the runs (``since`` to before ``until``)
+        after which dim_article shows it, for articles that the batch changes."""
+        authors = self.wh.read("dim_author").select("author_id")
+        new = versions.join(authors, "author_id", "left_semi").select(F.col("id").alias("article_id"), "category", F.col("run").alias("since"))
+        old = self.wh.read("dim_article").join(new.select("article_id"), "article_id", "left_semi")
+        both = new.unionByName(old.select("article_id", "category", F.lit(0).alias("since")))
+        return both.withColumn("until", F.lead("since").over(Window.partitionBy("article_id").orderBy("since")))
+
+    # ------------------------------------------------------------ rejected reads
+    def retry_rejected(self, now: dt.datetime | None = None) -> DataFrame:
+        """Load the quarantined reads whose article, reader and author have become
+        known, refresh their mart days, and take them out of quarantine. Returns one
+        row per read that was in quarantine: ``impression_id``, ``article_id``,
+        ``read_date``, ``loaded`` and the ``reasons`` that still hold."""
+        now = now or self.schedule.increment_now
+        held = self.wh.read("rejected_reads").drop("reasons").withColumns(
+            {"stored_on": F.col("read_date"), "was_fact": F.lit(False), "last_run": F.lit(0)}
+        )
+        keys = {name: self._keys(name) for name in DIMENSIONS}
+        with self.wh.transaction():
+            tried = self.wh.replace("retried_reads", self._looked_up(held, keys))
+            loaded = F.size("reasons") == 0
+            reads = tried.where(loaded)
+            days = [r[0] for r in reads.select(date_key(F.col("read_date"))).distinct().collect()]
+            if days:
+                together(*self._read_jobs(reads, now))
+                self.wh.replace("rejected_reads", tried.where(~loaded).select(*INT_IMPRESSION_COLUMNS, "reasons"))
+                self.refresh_mart(days, now)
+        return tried.select("impression_id", "article_id", "read_date", loaded.alias("loaded"), "reasons")
+
     # ------------------------------------------------------------ delete sync
+    def _live_ids(self, allow_empty_source: bool) -> DataFrame:
+        if not allow_empty_source and self.src.live_article_ids.limit(1).count() == 0:
+            raise EmptySourceError("the source id list is empty; refusing to mark every article deleted")
+        return self.src.live_article_ids
+
+    def _tombstone(self, gone: DataFrame, now: dt.datetime) -> list[Callable[[], None]]:
+        return [
+            lambda: self.wh.merge("dim_article", gone, "article_id", lambda dim: tombstone_articles(dim, gone, now), "article_key"),
+            lambda: self.wh.merge("fact_article_activity", gone, "article_id", lambda fact: tombstone_activity(fact, gone, now)),
+        ]
+
     def delete_sync(self, now: dt.datetime | None = None, allow_empty_source: bool = False) -> DataFrame:
         """Mark warehouse articles that vanished from the source deleted.
 
-        The warehouse snapshot is fixed (saved) before the source id list is
-        read. An empty source list is refused unless allowed. Matching
-        articles get ``is_deleted`` and ``deleted_at = now`` in dim_article
-        (rows are kept) and their active activity facts are marked deleted;
-        impression facts and the mart are left as they are. Returns the ids
+        The warehouse is read as last committed, whatever the source does meanwhile.
+        An empty source list is refused unless allowed. Matching articles get
+        ``is_deleted`` and ``deleted_at = now`` in dim_article (rows are kept), their
+        active activity facts are marked with them, and the delete log gets a row for
+        each. Impression facts and the mart are left as they are. Returns the ids
         marked in this run; a second run marks none.
         """
         now = now or self.schedule.sync_now
-        dim = self._dim("dim_article").checkpoint(eager=True)
-        if not allow_empty_source and self.src.live_article_ids.limit(1).count() == 0:
-            raise EmptySourceError("the source id list is empty; refusing to mark every article deleted")
-        active = dim.filter(F.col("is_deleted") == F.lit(False))
-        gone = missing_from_source(active, self.src.live_article_ids).checkpoint(eager=True)
-        count = gone.count()
-        sample = [r[0] for r in gone.orderBy("article_id").limit(10).collect()]
+        live = self._live_ids(allow_empty_source)
+        active = self.wh.read("dim_article").filter(F.col("is_deleted") == F.lit(False))
+        gone = missing_from_source(active, live).checkpoint(eager=True)
+        count, sample = gone.count(), [r[0] for r in gone.orderBy("article_id").limit(10).collect()]
         log.info("hard deletes: %d articles, e.g. %s", count, sample)
-
-        new_dim = tombstone_articles(dim, gone, now)
-        fact = self.wh.read("fact_article_activity").checkpoint(eager=True)
-        new_fact = tombstone_activity(fact, gone, now)
-        self.wh.replace("dim_article", new_dim)
-        self.wh.replace("fact_article_activity", new_fact)
-        stamp = F.lit(now).cast("timestamp")
-        return gone.select("article_id", F.lit(True).alias("is_deleted"), stamp.alias("deleted_at"))
+        stamp = F.lit(now).cast("timestamp").alias("deleted_at")
+        if count:
+            with self.wh.transaction():
+                together(*self._tombstone(gone, now), lambda: self.wh.append("delete_log", gone.select(F.col("article_id").alias("id"), stamp)))
+        return gone.select("article_id", F.lit(True).alias("is_deleted"), stamp)
 
     # ------------------------------------------------------------ seeding
     def seed_current(self, model, now: dt.datetime) -> None:
         """Write dimensions and the activity fact from a full build of the
         current sources (every article of the snapshot and change log)."""
-        self.wh.replace("dim_author", self._stamp(model.dim_author, now))
-        self.wh.replace("dim_reader", self._stamp(model.dim_reader, now))
-        self.wh.replace("dim_article", self._stamp(model.dim_article, now))
-        self.wh.replace("fact_article_activity", self._stamp(model.fact_activity.select(*ACTIVITY_COLUMNS), now))
-
-
+        with self.wh.transaction():
+            for name in DIMENSIONS:
+                self.wh.replace(name, self._stamp(getattr(model, name), now), DIMENSIONS[name][1])
+            self.wh.replace("fact_article_activity", self._stamp(model.fact_activity.select(*ACTIVITY_COLUMNS), now))

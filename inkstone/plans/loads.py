@@ -76,7 +76,7 @@ def raw_article_log(spark: SparkSession, root: str) -> DataFrame:
     now = S.increment_now
     batch = L.extract_article_writes(src.article_changes, S.increment_cursor, now).drop("captured_at")
     wh = scratch_warehouse(spark, "raw")
-    wh.overwrite_partitions("raw_articles", L.stamp_raw(batch, now, batch_id_hourly(now)), ["_batch_id"])
+    wh.overwrite_partitions("raw_articles", L.stamp_raw(batch, now, batch_id_hourly(now)), "_batch_id")
     return wh.read("raw_articles").select(
         "_row_id", *ARTICLE_COLUMNS, "_extracted_at", F.col("_batch_id").cast("string").alias("_batch_id")
     )
@@ -88,7 +88,7 @@ def raw_impression_log(spark: SparkSession, root: str) -> DataFrame:
     now = S.increment_now
     batch = L.extract_reads(src.impressions, S.increment_cursor, now)
     wh = scratch_warehouse(spark, "raw")
-    wh.overwrite_partitions("raw_article_impressions", L.stamp_raw(batch, now, batch_id_hourly(now)), ["_batch_id"])
+    wh.overwrite_partitions("raw_article_impressions", L.stamp_raw(batch, now, batch_id_hourly(now)), "_batch_id")
     return wh.read("raw_article_impressions").select(
         "_row_id", *IMPRESSION_COLUMNS, "_extracted_at", F.col("_batch_id").cast("string").alias("_batch_id")
     )
@@ -129,7 +129,7 @@ def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     dates = affected_read_dates(_window_batch(spark, root)).checkpoint(eager=True)
     refreshed = readership_mart(model.mart_reads().join(F.broadcast(dates), "read_date", "left_semi"))
     wh = scratch_warehouse(spark, "mart")
-    wh.overwrite_partitions("mart_article", refreshed, ["read_date"])
+    wh.overwrite_partitions("mart_article", refreshed, "read_date")
     return wh.read("mart_article").select(*MART_COLUMNS)
 
 
@@ -194,15 +194,11 @@ def hard_delete_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_warehouse_cycle(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill, then a week of hourly increments, then the delete sync;
-    returns the final mart.
-
-    Longer steps would load other reads: a read is lost if it lands behind its
-    hour's cursor, or in an hour before its article is loaded."""
+    """Backfill, then the week's 168 hourly increments, made up for in one pass, then
+    the delete sync; returns the final mart."""
     loader = _loader(spark, root, "cycle")
     loader.backfill()
-    for hour in range(1, 7 * 24 + 1):
-        loader.increment(now=S.increment_cursor + dt.timedelta(hours=hour))
+    loader.catch_up(S.increment_cursor, 7 * 24)
     loader.delete_sync()
     return loader.mart()
 
@@ -232,42 +228,14 @@ def backfill_month_rerun(spark: SparkSession, root: str, months: tuple[str, ...]
 
 # ------------------------------------------------------------ cursors
 def _hourly_outcome(spark: SparkSession, root: str, hours: int) -> DataFrame:
-    """Reads that land in the change window, with the hourly run that sees
-    each first and whether it loads it.
-
-    A run at ``now_h`` sees reads landed before ``now_h`` and extracts those
-    with ``read_at > cursor_h``; the cursor moves to ``now_h`` only after a
-    non-empty run. A read becomes visible at one hour ``h_vis``; since the
-    cursor never moves back, it is loaded at ``h_vis`` if ``read_at`` is past
-    that run's cursor, and never otherwise. So the whole replay needs only
-    the latest ``read_at`` visible by each hour (one row per hour, at most
-    ``hours`` rows to the driver) to derive the cursor of every run, and one
-    equi-join of each read with its visibility hour.
-    """
-    t0 = S.increment_cursor
-    first = earliest_landing(Sources.at(spark, root).impressions).select(
-        "impression_id", "read_date", "read_at", "landed_at"
-    )
-    secs = F.unix_seconds(F.col("landed_at")) - F.lit(int(t0.timestamp()))
-    visible_at = F.greatest(F.lit(1), (F.floor(secs / 3600) + 1).cast("int"))
-    first = first.withColumn("h_vis", visible_at).filter(F.col("h_vis") <= hours)
-    latest = {r[0]: r[1] for r in first.groupBy("h_vis").agg(F.unix_micros(F.max("read_at"))).collect()}
-
-    cursor, running_max, rows = t0, None, []
-    for h in range(1, hours + 1):
-        now_h = t0 + dt.timedelta(hours=h)
-        v = latest.get(h)
-        if v is not None:
-            v = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=v)
-            running_max = v if running_max is None or v > running_max else running_max
-        rows.append((h, cursor, now_h))
-        if running_max is not None and running_max > cursor:
-            cursor = now_h
-    runs = spark.createDataFrame(rows, "h_vis int, cursor timestamp, run_now timestamp")
-    in_window = first.filter(
-        (F.col("landed_at") >= F.lit(t0)) & (F.col("landed_at") < F.lit(S.increment_now))
-    ).join(F.broadcast(runs), "h_vis")
-    return in_window.withColumn("loaded", F.col("read_at") > F.col("cursor"))
+    """Reads that land in the change window, with the hourly run that sees each first
+    and whether any run loads it."""
+    start = S.increment_cursor
+    first = earliest_landing(Sources.at(spark, root).impressions).select("impression_id", "read_date", "read_at", "landed_at")
+    reads, _ = L.replay_reads(first, start, start, dt.timedelta(hours=1), hours)
+    in_window = reads.filter((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(S.increment_now)))
+    run_now = F.timestamp_seconds(F.lit(int(start.timestamp())) + F.col("first_run") * 3600)
+    return in_window.withColumns({"run_now": run_now, "loaded": F.col("last_run") >= F.col("first_run")})
 
 
 def hourly_increments(spark: SparkSession, root: str, hours: int = 168) -> DataFrame:
@@ -283,33 +251,25 @@ def hourly_increments(spark: SparkSession, root: str, hours: int = 168) -> DataF
 
 
 def watermark_state(spark: SparkSession, root: str) -> DataFrame:
-    """Cursor rows after the backfill, the increment and the feed runs.
-    Cursors are written through the loader's own rules: the backfill hands
-    over its end; the increment advances a branch only if it extracted
-    rows; the feed cursor is the start of the last loaded run with stories."""
-    from inkstone.plans.feed import FeedModel
+    """Cursor rows after the backfill, the increment and the feed runs, as these loads
+    leave them: one per job and table."""
+    from inkstone.plans.feed import feed_model, ingest
 
     loader = _loader(spark, root, "cursors")
-    end, now = S.backfill_end, S.increment_now
-    loader.advance([(*ARTICLES_CURSOR, end), (*IMPRESSIONS_CURSOR, end)], end)
-    src = loader.src
-    updates = []
-    if L.extract_article_writes(src.article_changes, loader.cursor(*ARTICLES_CURSOR), now).limit(1).count():
-        updates.append((*ARTICLES_CURSOR, now))
-    if L.extract_reads(src.impressions, loader.cursor(*IMPRESSIONS_CURSOR), now).limit(1).count():
-        updates.append((*IMPRESSIONS_CURSOR, now))
-    loader.advance(updates, now)
-    feed = FeedModel(src)
-    last = (
-        feed.gate.filter(F.col("passes") & (F.col("total") > 0))
-        .join(feed.runs, "run_id")
-        .orderBy(F.col("run_start").desc(), F.col("run_id").desc())
-        .select("run_start")
-        .first()
-    )
-    if last is not None:
-        loader.advance([("feed_ingest", "feed_articles", last[0])], now)
-    return loader.cursors().select("job_id", "table_name", "last_updated_at")
+    loader.backfill()
+    loader.increment()
+    cursors = loader.cursors().select("job_id", "table_name", "last_updated_at")
+    ingest(feed_model(spark, root), loader.wh, raise_on_failure=False)
+    return cursors.unionByName(loader.wh.read("feed_cursor")) if loader.wh.has("feed_cursor") else cursors
+
+
+def rejected_read_retry(spark: SparkSession, root: str) -> DataFrame:
+    """After the backfill and an increment, load the quarantined reads whose article
+    has arrived since."""
+    loader = _loader(spark, root, "retry")
+    loader.backfill()
+    loader.increment()
+    return loader.retry_rejected()
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:

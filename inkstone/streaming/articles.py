@@ -40,7 +40,7 @@ class ChangeLogMerge:
         snap = articles.select(*ARTICLE_COLUMNS).withColumns(
             {"_from_log": F.lit(0), "_captured_at": F.lit(None).cast("timestamp"), "_bucket": bucket_of("id")}
         )
-        self.wh.overwrite_partitions("current_articles", first_per_key(snap, ["id"], newest_first()), ["_bucket"])
+        self.wh.overwrite_partitions("current_articles", first_per_key(snap, ["id"], newest_first()), "_bucket")
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
         writes = batch.select(
@@ -48,9 +48,9 @@ class ChangeLogMerge:
         ).withColumn("_bucket", bucket_of("id"))
         reduced = first_per_key(writes, ["id"], newest_first()).checkpoint(eager=True)
         touched = reduced.select("_bucket").distinct()
-        current = self.wh.read("current_articles").join(F.broadcast(touched), "_bucket", "left_semi")
+        current = self.wh.read("current_articles", [r[0] for r in touched.collect()])
         merged = first_per_key(current.unionByName(reduced), ["id"], newest_first()).checkpoint(eager=True)
-        self.wh.overwrite_partitions("current_articles", merged, ["_bucket"])
+        self.wh.overwrite_partitions("current_articles", merged, "_bucket")
 
     def current(self) -> DataFrame:
         return self.wh.read("current_articles").select(*ARTICLE_COLUMNS)
@@ -61,6 +61,6 @@ def change_log_stream_merge(spark: SparkSession, root: str, warehouse: Warehouse
     wh = warehouse or scratch_warehouse(spark, "change-log")
     job = ChangeLogMerge(wh)
     job.seed(Sources.at(spark, root).articles)
-    run_until_caught_up(landing_stream(spark, root, "article_changes"), job.handle, f"{wh.root}/_checkpoint",
+    run_until_caught_up(landing_stream(spark, root, "article_changes"), job.handle, wh,
                         "change_log_stream_merge")
     return job.current()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from inkstone.plans.warehouse import Warehouse
 from inkstone.session import configure
 from inkstone.sources.schemas import SOURCE_SCHEMAS
 
@@ -34,13 +35,19 @@ def landing_stream(spark: SparkSession, root: str, name: str, files_per_trigger:
     )
 
 
-def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
-    """Process everything available now, micro-batch by micro-batch, and
-    stop. Starting again with the same checkpoint resumes where it ended."""
+def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str) -> None:
+    """Process everything available now, micro-batch by micro-batch, and stop.
+    What a micro-batch writes appears at once. Starting again with the same
+    warehouse resumes where it ended."""
+
+    def in_one_commit(batch: DataFrame, epoch_id: int) -> None:
+        with warehouse.transaction():
+            handle(batch, epoch_id)
+
     query = (
         stream.writeStream.queryName(name)
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
+        .foreachBatch(in_one_commit)
+        .option("checkpointLocation", f"{warehouse.root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )

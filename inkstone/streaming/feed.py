@@ -27,7 +27,7 @@ class FeedQualityStream:
         pages = batch.dropDuplicates(["run_id", "page_no"]).withColumn(
             "_page", F.concat_ws("/", F.col("run_id"), F.col("page_no").cast("string"))
         )
-        self.wh.insert_new("pages_seen", pages, "_page", ["run_id"], return_rows=False)
+        self.wh.insert_new("pages_seen", pages, "_page", "run_id", return_rows=False)
         seen = self.wh.read("pages_seen").drop("_page")
         model = FeedModel(self.sources, pages=seen)
         runs = model.runs
@@ -43,13 +43,13 @@ class FeedQualityStream:
         )
         scoped = FeedModel(self.sources, pages=seen, only_runs=affected)
         summary = scoped.summary.join(F.broadcast(affected), "run_id", "left_semi")
-        self.wh.overwrite_partitions("feed_run_summary", summary, ["run_id"])
+        self.wh.overwrite_partitions("feed_run_summary", summary, "run_id")
         report = (
             scoped.flagged.filter(F.col("id").isNotNull())
             .select(F.col("id").alias("article_id"), F.col("run_start").alias("scraped_at"), "run_id", "dq_ok",
                     *QO.FLAGS)
         )
-        self.wh.overwrite_partitions("feed_dq_report", report, ["run_id"])
+        self.wh.overwrite_partitions("feed_dq_report", report, "run_id")
 
     def summary(self) -> DataFrame:
         cols = ["run_id", "total", "passed", "failed", "failure_rate"] + [f[len("dq_"):] for f in QO.FLAGS]
@@ -59,6 +59,6 @@ class FeedQualityStream:
 def feed_stream_quality(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or scratch_warehouse(spark, "feed-stream")
     job = FeedQualityStream(spark, root, wh)
-    run_until_caught_up(landing_stream(spark, root, "feed_pages"), job.handle, f"{wh.root}/_checkpoint",
+    run_until_caught_up(landing_stream(spark, root, "feed_pages"), job.handle, wh,
                         "feed_stream_quality")
     return job.summary()

@@ -56,7 +56,7 @@ def _remember_reads(wh: Warehouse, batch: DataFrame, slice_by: F.Column, slice_n
     reads only the slices it needs. Returns the micro-batch's reads, known or
     not: after a stop between two writes the replay must redo their results."""
     first = earliest_landing(batch).select(*IMPRESSION_COLUMNS).withColumn(slice_name, slice_by)
-    wh.insert_new("reads_seen", first, "impression_id", [slice_name], return_rows=False)
+    wh.insert_new("reads_seen", first, "impression_id", slice_name, return_rows=False)
     return first
 
 
@@ -85,14 +85,15 @@ class ImpressionStream:
             self.authors.select("author_id"),
         ).withColumn("read_date_key", date_key(F.col("read_date")))
         self.wh.insert_new(
-            "stream_fact_impression", facts.select(*STREAM_FACT_COLUMNS, "read_date"), "impression_id", ["read_date_key"]
+            "stream_fact_impression", facts.select(*STREAM_FACT_COLUMNS, "read_date"), "impression_id", "read_date_key"
         )
         self.refresh_mart(affected_read_dates(first))
 
     def refresh_mart(self, dates: DataFrame) -> None:
-        facts = self.wh.read("stream_fact_impression").join(F.broadcast(dates), "read_date", "left_semi")
+        days = [r[0] for r in dates.select(date_key(F.col("read_date"))).collect()]  # at most one per calendar day
+        facts = self.wh.read("stream_fact_impression", days)
         reads = facts.join(self.articles, "article_id").join(self.readers, "reader_id").join(self.authors, "author_id")
-        self.wh.overwrite_partitions("stream_mart_article", readership_mart(reads), ["read_date"])
+        self.wh.overwrite_partitions("stream_mart_article", readership_mart(reads), "read_date")
 
     def facts(self) -> DataFrame:
         return self.wh.read("stream_fact_impression").select(*STREAM_FACT_COLUMNS)
@@ -106,7 +107,7 @@ def impression_stream(spark: SparkSession, root: str, warehouse: Warehouse | Non
     current; run again with the same warehouse to resume."""
     wh = warehouse or scratch_warehouse(spark, "impression-stream")
     job = ImpressionStream(spark, root, wh)
-    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, f"{wh.root}/_checkpoint",
+    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, wh,
                         "impression_stream")
     return job.facts()
 
@@ -151,16 +152,16 @@ class TrendingStream:
         read_days = days.select(F.col("window_day").alias("read_day")).unionByName(
             days.select(F.date_add("window_day", 1).alias("read_day"))
         ).distinct()
-        reads = self.wh.read("reads_seen").join(F.broadcast(read_days), "read_day", "left_semi")
+        reads = self.wh.read("reads_seen", [r[0] for r in read_days.collect()])
         ranked = top_articles_per_window(reads, self.k).withColumn("window_day", F.to_date("window_start"))
         ranked = ranked.join(F.broadcast(days), "window_day", "left_semi")
-        self.wh.overwrite_partitions("trending_articles", ranked, ["window_day"])
+        self.wh.overwrite_partitions("trending_articles", ranked, "window_day")
 
 
 def trending_articles(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or scratch_warehouse(spark, "trending")
     job = TrendingStream(wh)
-    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, f"{wh.root}/_checkpoint",
+    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, wh,
                         "trending_articles")
     return wh.read("trending_articles").select("window_start", "window_end", "rank", "article_id", "reads")
 
@@ -176,9 +177,7 @@ class CategoryWindowStream:
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
         new = _remember_reads(self.wh, batch, *_by_read_day())
         days = new.select(F.col("read_day").alias("window_day")).distinct().checkpoint(eager=True)
-        reads = self.wh.read("reads_seen").join(
-            F.broadcast(days.select(F.col("window_day").alias("read_day"))), "read_day", "left_semi"
-        )
+        reads = self.wh.read("reads_seen", [r[0] for r in days.collect()])
         start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("read_at")) / 300) * 300)
         counted = (
             reads.join(self.categories, "article_id", "left")
@@ -187,13 +186,13 @@ class CategoryWindowStream:
             .withColumn("window_day", F.to_date("window_start"))
             .join(F.broadcast(days), "window_day", "left_semi")
         )
-        self.wh.overwrite_partitions("category_reads_5min", counted, ["window_day"])
+        self.wh.overwrite_partitions("category_reads_5min", counted, "window_day")
 
 
 def category_reads_5min(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or scratch_warehouse(spark, "category-5min")
     job = CategoryWindowStream(spark, root, wh)
-    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, f"{wh.root}/_checkpoint",
+    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, wh,
                         "category_reads_5min")
     return wh.read("category_reads_5min").select("window_start", "category", "reads", "readers")
 
@@ -244,15 +243,15 @@ class SessionStream:
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
         new = _remember_reads(self.wh, batch, bucket_of("reader_id"), "_bucket")
         touched = new.select("_bucket").distinct().checkpoint(eager=True)
-        reads = self.wh.read("reads_seen").join(F.broadcast(touched), "_bucket", "left_semi")
+        reads = self.wh.read("reads_seen", [r[0] for r in touched.collect()])
         result = sessions(reads.drop("_bucket")).withColumn("_bucket", bucket_of("reader_id"))
-        self.wh.overwrite_partitions("reading_sessions", result, ["_bucket"])
+        self.wh.overwrite_partitions("reading_sessions", result, "_bucket")
 
 
 def reading_sessions(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or scratch_warehouse(spark, "sessions")
     job = SessionStream(wh)
-    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, f"{wh.root}/_checkpoint",
+    run_until_caught_up(landing_stream(spark, root, "article_impressions"), job.handle, wh,
                         "reading_sessions")
     return wh.read("reading_sessions").select("reader_id", "session_start", "session_end", "reads", "articles", "seconds")
 

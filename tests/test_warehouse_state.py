@@ -17,11 +17,11 @@ from tests.support import data_root
 def test_tables_with_only_empty_writes_read_as_empty(spark):
     wh = scratch_warehouse(spark, "test-empty")
     nothing = spark.createDataFrame([], "id string, day int")
-    wh.overwrite_partitions("by_day", nothing, ["day"])
-    wh.insert_new("facts", nothing, "id", ["day"])
+    wh.overwrite_partitions("by_day", nothing, "day")
+    wh.insert_new("facts", nothing, "id", "day")
     assert wh.read("by_day").count() == 0 and wh.read("facts").columns == ["id", "day"]
-    wh.insert_new("facts", spark.createDataFrame([("a", 1)], "id string, day int"), "id", ["day"])
-    wh.insert_new("facts", spark.createDataFrame([("a", 2), ("b", 1)], "id string, day int"), "id", ["day"])
+    wh.insert_new("facts", spark.createDataFrame([("a", 1)], "id string, day int"), "id", "day")
+    wh.insert_new("facts", spark.createDataFrame([("a", 2), ("b", 1)], "id string, day int"), "id", "day")
     assert sorted((r.id, r.day) for r in wh.read("facts").collect()) == [("a", 1), ("b", 1)]
 
 
