@@ -52,12 +52,10 @@ def removed_ids(before_ids: DataFrame, after_ids: DataFrame) -> DataFrame:
     return before_ids.select("id").distinct().join(after_ids.select("id"), "id", "left_anti")
 
 
-def log_removals(log: DataFrame, removed: DataFrame, now: dt.datetime) -> DataFrame:
-    """The delete log with ``(id, now)`` appended for each removed id,
-    unless that exact pair is already logged."""
-    fresh = removed.select("id", F.lit(now).cast("timestamp").alias("deleted_at"))
-    new = fresh.join(log.select("id", "deleted_at"), ["id", "deleted_at"], "left_anti")
-    return log.select("id", "deleted_at").unionByName(new).distinct()
+def unlogged(log: DataFrame, removed: DataFrame, now: dt.datetime) -> DataFrame:
+    """``(id, now)`` for each removed id whose exact pair the delete log lacks."""
+    fresh = removed.select("id", F.lit(now).cast("timestamp").alias("deleted_at")).distinct()
+    return fresh.join(log.select("id", "deleted_at"), ["id", "deleted_at"], "left_anti")
 
 
 def cascade_reads(landings: DataFrame, removed: DataFrame) -> DataFrame:

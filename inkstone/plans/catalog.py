@@ -107,4 +107,7 @@ JOBS = {
     "mart_attribute_refresh": _l.mart_attribute_refresh,
     "source_load": _l.source_load,
     "feed_ingest_outcome": _f.feed_ingest_outcome,
+    "active_readers": _r.active_readers,
+    "ordered_read_export": _r.ordered_read_export,
+    "rejected_read_retry": _l.rejected_read_retry,
 }

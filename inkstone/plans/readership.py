@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkstone.operators import activity
+from inkstone.operators.activity import reader_sets, united
+from inkstone.operators.keys import assign_dense_keys
 from inkstone.operators import reports as R
 from inkstone.operators.articles import article_versions, credit_reads
 from inkstone.operators.dedup import earliest_landing
@@ -59,7 +62,7 @@ def fact_impression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_impressions(spark: SparkSession, root: str) -> DataFrame:
-    return model_at(spark, root).rejected_impressions
+    return scratch_warehouse(spark, "rejected").replace("rejected_reads", model_at(spark, root).rejected_impressions)
 
 
 # ------------------------------------------------------------------ marts
@@ -252,3 +255,28 @@ def dim_article_history(spark: SparkSession, root: str) -> DataFrame:
     m = model_at(spark, root)
     versions = article_versions(m.sources.articles, m.sources.article_changes).checkpoint(eager=True)
     return scratch_warehouse(spark, "history").replace("dim_article_history", credit_reads(versions, m.int_impressions))
+
+
+def active_readers(spark: SparkSession, root: str) -> DataFrame:
+    """How many readers were active in the last day, week and four weeks, on the site
+    and in the app together. What each day adds is stored, so that later days and late
+    reads need no older reads."""
+    m, wh = model_at(spark, root), scratch_warehouse(spark, "active-readers")
+    readers = m.dim_reader.select("reader_id", "reader_key", "membership_type")
+    landed = m.int_impressions.select("reader_id", F.col("read_date").alias("day"))
+    opened = m.sources.app_reads.select("reader_id", F.to_date("opened_at").alias("day"))
+    wh.overwrite_partitions("reader_sets", reader_sets(landed.join(readers, "reader_id")), "day")
+    both = united(wh.read("reader_sets"), reader_sets(opened.join(readers, "reader_id")))
+    wh.overwrite_partitions("reader_sets", both, "day")
+    return activity.active_readers(wh.read("reader_sets"))
+
+
+def ordered_read_export(spark: SparkSession, root: str) -> DataFrame:
+    """All reads in order of time with a running number, written as files that each
+    hold one span of it, so that a consumer can resume anywhere."""
+    columns = ["impression_id", "article_id", "reader_id", "author_id", "read_at", "device_class", "platform",
+               "read_duration_sec", "is_completed"]
+    reads = model_at(spark, root).int_impressions.select(*columns, F.struct("read_at", "impression_id").alias("_order"))
+    # Numbering leaves the rows sorted, in one partition per span.
+    numbered = assign_dense_keys(reads, "_order", "position")
+    return scratch_warehouse(spark, "export").replace("ordered_reads", numbered.select("position", *columns))
