@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkstone.llm.storage import prepare, saved
+from inkstone.llm.storage import prepare, saved, unused
 from inkstone.llm.words import mix
 
 ROUNDS = 6
@@ -59,13 +59,14 @@ def numbered(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
     """Add each row's number from 0 in the given order. Rows are sorted in many
     partitions; the number of rows in the partitions before gives each one its
     offset. Rows that tie must be alike for a rerun to number them alike."""
-    ordered = df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    part, at, offset = (unused(c, df) for c in ("part", "at", "offset"))
+    ordered = df.orderBy(*order).withColumns({part: F.spark_partition_id(), at: F.monotonically_increasing_id()})
     ordered = saved(ordered, "ordered")
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ordered.groupBy("_part").agg(F.count("*").alias("n"), F.min("_at").alias("least"))
-    offsets = offsets.select("_part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("least")).alias("_offset"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(part).agg(F.count("*").alias("n"), F.min(at).alias("least"))
+    offsets = offsets.select(part, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("least")).alias(offset))
     # One row per partition of the sort, however many rows there are.
-    return ordered.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_at") + F.col("_offset")).drop("_part", "_at", "_offset")
+    return ordered.join(F.broadcast(offsets), part).withColumn(name, F.col(at) + F.col(offset)).drop(part, at, offset)
 
 
 def shuffled_into_shards(df: DataFrame, shards: int, order: list[str | Column], seed: int = 0) -> DataFrame:
@@ -76,7 +77,8 @@ def shuffled_into_shards(df: DataFrame, shards: int, order: list[str | Column],
     replaced. An empty table gives an empty one.
     """
     prepare(df.sparkSession)
-    rows_in_order = numbered(df, order, "_row")
+    row, spot = unused("row", df), unused("place", df)
+    rows_in_order = numbered(df, order, row)
     rows = rows_in_order.count()
 
     @F.arrow_udf("long")
@@ -84,9 +86,9 @@ def shuffled_into_shards(df: DataFrame, shards: int, order: list[str | Column],
         return pa.array(permute(numbers.to_numpy(zero_copy_only=False), rows, seed).astype(np.int64))
 
     return (
-        rows_in_order.withColumn("_place", place("_row"))
-        .withColumns({"shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / shards).cast("long")})
-        .drop("_row", "_place")
+        rows_in_order.withColumn(spot, place(row))
+        .withColumns({"shard": (F.col(spot) % shards).cast("int"), "slot": F.floor(F.col(spot) / shards).cast("long")})
+        .drop(row, spot)
     )
 
 

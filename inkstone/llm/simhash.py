@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkstone.llm.components import components
-from inkstone.llm.storage import prepare, saved, utf8
+from inkstone.llm.storage import prepare, saved, unused, utf8
 from inkstone.llm.words import word_lists
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -139,7 +139,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     least = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_hash")))
     kept = _groups(prints, max_bits, least).groupBy("root").agg(F.min("least").alias("kept")).where("kept is not null")
     kept = kept.select(F.col("kept.id").alias("_kept"), F.col("kept.text_hash").alias("_kept_hash"))
-    hashed = docs.withColumn("_text_hash", text_hash)
-    named = hashed.join(kept, (hashed[id_col] == kept["_kept"]) & (hashed["_text_hash"] == kept["_kept_hash"]), "left_semi")
-    named = named.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    own_hash = unused("text_hash", docs)
+    hashed = docs.withColumn(own_hash, text_hash)
+    named = hashed.join(kept, (hashed[id_col] == kept["_kept"]) & (hashed[own_hash] == kept["_kept_hash"]), "left_semi")
+    named = named.dropDuplicates([id_col, own_hash]).drop(own_hash)
     return named.unionByName(docs.where(docs[id_col].isNull()))

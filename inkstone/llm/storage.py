@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkstone.session import configure, scratch_dir
@@ -41,15 +41,30 @@ def fold(id_col: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % parts
 
 
-def sampled(texts: DataFrame, rows: int, among: DataFrame | None = None) -> DataFrame:
+def sampled(texts: DataFrame, rows: int, among: DataFrame | None = None, most_bytes: int | None = None) -> DataFrame:
     """At most ``rows`` rows of ``texts``, chosen by a hash of their ``id``, of those
     ``among`` some ids or of all. Ids are chosen first, so that only chosen texts are
-    moved; null ids never are."""
-    ids = texts.where("id is not null").select("id")
+    moved; null ids never are. The choice ends where texts add up to ``most_bytes``; a
+    text that is larger than that alone is passed over."""
+    ids = texts.where("id is not null").select("id", F.octet_length("text").alias("bytes"))
+    if most_bytes is not None:
+        ids = ids.where(F.col("bytes") <= most_bytes)
     if among is not None:
         ids = ids.join(among, "id", "left_semi")
     chosen = ids.orderBy(F.xxhash64("id"), "id").limit(rows)
-    return texts.join(F.broadcast(chosen.distinct()), "id", "left_semi").limit(rows)
+    if most_bytes is not None:
+        # One window over at most ``rows`` ids.
+        total = F.sum("bytes").over(Window.orderBy(F.xxhash64("id"), "id"))
+        chosen = chosen.withColumn("total", total).where(F.col("total") <= most_bytes)
+    return texts.join(F.broadcast(chosen.select("id").distinct()), "id", "left_semi").limit(rows)
+
+
+def unused(name: str, *tables: DataFrame) -> str:
+    """A column name like ``name`` that none of the tables has, in any case."""
+    taken = {c.lower() for t in tables for c in t.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def utf8(text_col: str) -> Column:

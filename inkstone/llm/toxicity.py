@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstone.llm.storage import fold, pieces, prepare, sampled, utf8
+from inkstone.llm.storage import fold, pieces, prepare, sampled, unused, utf8
 from inkstone.llm.words import Words, mix, runs, whole_runs, words_of
 
 GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 17
-PASSAGE = 16  # words
+PASSAGE = 6  # words
 WARM = 4  # epochs over all passages
 SCALE = 100  # mean vectors lie close together, so they are stretched
 
@@ -60,65 +60,72 @@ def _first_uses(words: Words, passage: np.ndarray) -> np.ndarray:
     return np.unique(words.hashes ^ mix(passage.astype(np.uint64)), return_index=True)[1]
 
 
-def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each passage's distinct buckets with their share of its n-grams, as columns
-    ``passage``, ``bucket`` and ``share``, and each text's first passage."""
-    passage, bucket, share, first = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [0]
-    for t in texts:
-        words = words_of(pa.array([t], pa.binary()), lower=True)
-        of_word, (_, count) = _passages(words)
-        if len(of_word):
-            grams, owners = _grams(words, np.arange(len(of_word)))
-            sizes = np.bincount(of_word[owners], minlength=count)
-            counted = np.isin(owners, _first_uses(words, of_word))
-            found, counts = np.unique(of_word[owners[counted]] * BUCKETS + grams[counted], return_counts=True)
-            own = found // BUCKETS
-            passage.append((first[-1] + own).astype(np.int32)), bucket.append((found % BUCKETS).astype(np.int32))
-            share.append((counts / sizes[own]).astype(np.float32))
-        first.append(first[-1] + count)
-    return np.concatenate(passage), np.concatenate(bucket), np.concatenate(share), np.array(first)
-
-
-def train(texts: list[bytes], toxic: np.ndarray, size: int = 4, epochs: int = 12, rate: float = 0.02, decay: float = 1e-4, seed: int = 7) -> tuple[np.ndarray, float]:
+def _spans(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the chosen groups, where group ``i`` starts at ``first[i]``,
+    and the place in ``chosen`` of the group that each is of."""
+    sizes = first[chosen + 1] - first[chosen]
+    group = np.repeat(np.arange(len(chosen)), sizes)
+    return np.arange(len(group)) + (first[chosen] - np.cumsum(sizes) + sizes)[group], group
+
+
+def train(texts: list[bytes], toxic: np.ndarray, size: int = 4, epochs: int = 12, rate: float = 0.02, decay: float = 3e-4, seed: int = 7) -> tuple[np.ndarray, float]:
     """Fit n-gram vectors and softmax. Returns what scoring needs of them: each
     bucket's part in the log odds of toxicity, and the log odds of a text without
-    any n-gram. N-grams of few texts say nothing about others and get no part.
+    any n-gram. N-grams of few passages say nothing about others and get no part.
 
     Which passage makes a text toxic isn't known. The first epochs take a text's
-    label for all its passages, the others for the one that now looks most toxic."""
+    label for all its passages, which share one vote, so that long texts weigh no
+    more than short ones. The others take the passage that now looks most toxic."""
     random = np.random.default_rng(seed)
-    passage, bucket, share, begins = _features(texts)
-    common = np.bincount(bucket, minlength=BUCKETS) >= min(10, max(2, len(texts) // 300))
-    used, kept = np.flatnonzero(common), common[bucket]
-    passage, share = passage[kept], share[kept] * np.float32(SCALE)
-    bucket = (np.cumsum(common, dtype=np.int32) - 1)[bucket[kept]]
+    words = words_of(pa.array(texts, pa.binary()), lower=True)
+    _, chosen, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    # Half a toxic text against a clean one, so that nothing looks toxic without evidence.
+    votes = np.bincount(toxic, minlength=2) + np.array([1, 0.5])
+    bias = np.log(votes / votes.sum()).astype(np.float32)
+    if not len(chosen):
+        return np.zeros(BUCKETS, np.float32), float(bias[1] - bias[0])
+    grams, owners = _grams(words, chosen)
+    of_word, begins = _passages(words)
+    length = np.bincount(of_word, np.bincount(owners, minlength=len(chosen))[which], begins[-1])
+    uses = np.sort(_first_uses(words, of_word))
+    word, passage = which[uses], of_word[uses]
+    share = (SCALE / np.maximum(length, 1))[passage]
+    first_use = np.searchsorted(passage, np.arange(begins[-1] + 1))
+
+    common = np.bincount(grams, np.bincount(word, minlength=len(chosen))[owners], BUCKETS) >= min(10, max(2, len(texts) // 300))
+    used = np.flatnonzero(common)
+    order = np.flatnonzero(common[grams])
+    order = order[np.argsort(owners[order], kind="stable")]
+    gram, first_gram = (np.cumsum(common) - 1)[grams[order]], np.searchsorted(owners[order], np.arange(len(chosen) + 1))
+
     vectors = random.normal(0, 0.1, (len(used), size)).astype(np.float32)
     softmax = random.normal(0, 0.1, (size, 2)).astype(np.float32)
-    bias = np.log(np.maximum(np.bincount(toxic, minlength=2), 0.5) / max(len(toxic), 1)).astype(np.float32)
     params = [vectors, softmax, bias]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    first = np.searchsorted(passage, np.arange(begins[-1] + 1))
-    label = np.repeat(toxic, np.diff(begins))
+    text = np.repeat(np.arange(len(texts)), np.diff(begins))
+    label, vote = toxic[text], 1 / np.diff(begins)[text]
     step = 0
-    for epoch in range(epochs if len(texts) else 0):
-        chosen = np.arange(begins[-1])
+    for epoch in range(epochs):
+        batch_of = np.arange(begins[-1])
         if epoch >= WARM:
-            odds = np.zeros(begins[-1], np.float32)
-            np.add.at(odds, passage, (vectors @ (softmax[:, 1] - softmax[:, 0]))[bucket] * share)
-            chosen = np.lexsort((odds, np.repeat(np.arange(len(texts)), np.diff(begins))))[begins[1:] - 1]
-        batches = np.array_split(random.permutation(chosen), max(1, len(texts) // 64))
+            odds = np.bincount(owners[order], (vectors @ (softmax[:, 1] - softmax[:, 0]))[gram], len(chosen))
+            odds = np.bincount(passage, odds[word] * share, begins[-1])
+            batch_of, vote = np.lexsort((odds, text))[begins[1:] - 1], np.ones(begins[-1])
+        batches = np.array_split(random.permutation(batch_of), max(1, len(texts) // 64))
         for b, batch in enumerate(batches):
             step += 1
-            at = np.concatenate([np.arange(first[i], first[i + 1]) for i in batch])
-            row = np.repeat(np.arange(len(batch)), first[batch + 1] - first[batch])
-            means = np.stack([np.bincount(row, vectors[bucket[at], k] * share[at], len(batch)) for k in range(size)], 1)
+            at, row = _spans(first_use, batch)
+            needed, place = np.unique(word[at], return_inverse=True)
+            parts, owner = _spans(first_gram, needed)
+            parts = gram[parts]
+            means = np.stack([np.bincount(row, np.bincount(owner, vectors[parts, k], len(needed))[place] * share[at], len(batch)) for k in range(size)], 1)
             logits = means @ softmax + bias
             wrong = np.exp(logits - logits.max(1, keepdims=True))
             wrong /= wrong.sum(1, keepdims=True)
             wrong[np.arange(len(batch)), label[batch]] -= 1
-            wrong /= len(batch)
+            wrong *= (vote[batch] / vote[batch].sum())[:, None]
             back = wrong @ softmax.T
-            pull = np.stack([np.bincount(bucket[at], back[row, k] * share[at], len(used)) for k in range(size)], 1)
+            pull = np.stack([np.bincount(parts, np.bincount(place, back[row, k] * share[at], len(needed))[owner], len(used)) for k in range(size)], 1)
             for p, g, (m, v) in zip(params, [pull + decay * vectors, means.T @ wrong, wrong.sum(0)], moments):
                 # Adam, with steps that shrink to nothing.
                 m += 0.1 * (g - m)
@@ -145,29 +152,30 @@ def scores(texts: pa.BinaryArray, weights: np.ndarray, bias: float) -> np.ndarra
     return 1 / (1 + np.exp(-np.clip(bias + odds, -700, 700)))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int, longest: int) -> tuple[list[bytes], np.ndarray]:
-    """Up to ``rows`` labelled texts of up to ``longest`` bytes, outside the held-out
+def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int, most_bytes: int) -> tuple[list[bytes], np.ndarray]:
+    """Up to ``rows`` labelled texts with ``most_bytes`` in total, outside the held-out
     fold, chosen by a hash of their id."""
     known = labels.where(F.col(label_col).isin(0, 1) & (fold(id_col, 5) != 0)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).where(F.octet_length("text").between(1, longest))
-    labelled = texts.join(known.select("id").distinct(), "id", "left_semi")
-    found = sampled(labelled, rows).join(known, "id").orderBy(F.xxhash64("id"), "text", "label").limit(rows).collect()
+    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).where(F.octet_length("text") > 0)
+    chosen = sampled(texts, rows, known.select("id").distinct(), most_bytes)
+    found = chosen.join(known, "id").orderBy(F.xxhash64("id"), "text", "label").limit(rows).collect()
     return [bytes(r.text) for r in found], np.array([r.label for r in found], np.int64)
 
 
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 4000, longest: int = 3000, score_col: str = "score"
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 4000, most_bytes: int = 1 << 24, score_col: str = "score"
 ) -> DataFrame:
     """All columns of ``docs`` with ``score_col``, the probability that a text
     is toxic. A column of that name is replaced.
 
-    The model learns from at most ``rows`` labelled texts of at most ``longest``
-    bytes, so that training has a fixed size. Labels of the held-out fold (CRC-32 of the id, modulo 5, is 0)
-    and null labels are not used. Every text is scored whole. Null and empty texts,
-    and all texts if there are no labels, get the score of a text without words.
+    The model learns from at most ``rows`` labelled texts, whole and of any length, of
+    at most ``most_bytes`` together, so that training has a fixed size. Labels of the
+    held-out fold (CRC-32 of the id, modulo 5, is 0) and null labels are not used.
+    Every text is scored whole. Null and empty texts, and all texts if there are no
+    labels, get the score of a text without words, which is 1/3 if there are no labels.
     """
     spark = prepare(docs.sparkSession)
-    model = spark.sparkContext.broadcast(train(*training_sample(docs, labels, id_col, text_col, label_col, rows, longest)))
+    model = spark.sparkContext.broadcast(train(*training_sample(docs, labels, id_col, text_col, label_col, rows, most_bytes)))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -189,4 +197,5 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose score is below 0.5, with their columns."""
-    return toxicity_scores(docs, labels, id_col, text_col, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = unused("toxicity", docs)
+    return toxicity_scores(docs, labels, id_col, text_col, score_col=score).where(F.col(score) < 0.5).drop(score)

@@ -116,6 +116,19 @@ def test_toxicity_of_held_out_texts(documents, odd_rows, labelled):
     assert left.count() == sum(not r.predicted for r in found)
 
 
+def test_toxicity_is_learned_from_long_texts_too(documents):
+    # Made up for the test: an insult somewhere in several hundred harmless words.
+    pick = random.Random(18)
+    rows = [(i, prose(pick, 700).split()) for i in range(300)]
+    for i, text in rows[::2]:
+        for _ in range(4):
+            text[pick.randrange(700)] = "blockhead" + pick.choice(["", "s", "ed"])
+    docs = documents([(i, " ".join(text)) for i, text in rows])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) AS toxic")
+    held = [r for r in toxicity_report(docs, labels).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 2 == 0) for r in held) > 0.9 * len(held)
+
+
 def test_quality_of_held_out_texts(documents, odd_rows, labelled):
     rows, labels, truth = labelled
     found = quality_report(documents([*odd_rows, *rows]), labels).collect()
