@@ -7,6 +7,10 @@ pair among the pairs of the first word with the word's own share of all tokens.
 Several mixing weights are tried at once, and the base model with them; a text's
 probability is their mean, so it is a probability too.
 
+A filter takes some absent pairs for present ones, and each of them would get a share
+of its own. So the first level is probed more often the more words there are: all
+absent pairs of a word together then get less than ``STRAY`` of a count on average.
+
 Exact counts of frequent words go to the workers as well. Words below that are
 joined with the table of counts for the exact base score; none of them is frequent
 enough to make such a join uneven.
@@ -16,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
-from math import ceil, log10
+from math import ceil, log, log2, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +36,8 @@ END = np.uint64(0x656E64206F662E2E)  # stands for the end of a text
 SMOOTHING = 0.1
 # Count levels, a factor of at most 1.5 apart: 1, 2, 3, 4, 6, 8, 12, 16, ...
 LEVELS = np.array(sorted({1, *(k << i for i in range(40) for k in (2, 3))}), np.int64)
-PROBES = 6
-ROOM = 10  # bits for each level that a key reaches; about 1 in 100 absent keys seems present
+PROBES = 6  # of each level but the first
+STRAY = 1 / 16
 WEIGHTS = (0.2, 0.8)  # of the pair's share
 GROUP = 1 << 21  # tokens counted in one group
 
@@ -46,6 +50,7 @@ class Slice(NamedTuple):
     starts: bytes  # the first bit of each part held, and the end
     first: int
     parts: int
+    probes: int  # of the first level
 
 
 def _tokens(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,23 +66,30 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def _place(keys: np.ndarray, level: int, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
-    """The bit, within a part of so many bits, of 32-bit keys at a level."""
-    h = mix(keys | np.uint64(level << 32 | probe << 40))
+    """The bit, within a part of so many bits, of keys at a level."""
+    h = mix(keys + np.uint64((level << 8 | probe) * BASE & (1 << 64) - 1))
     return (h >> np.uint64(32)) * bits >> np.uint64(32)
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The part that each hash belongs to. Its low 32 bits are its key there."""
+    """The part that each hash belongs to."""
     return (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
 
-def _filled(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """One part of the filter, as large as its keys and their levels need."""
+def _probes(distinct: int) -> int:
+    """How often to probe the first level, so that among ``distinct`` absent keys less
+    than ``STRAY`` seem present. Each probe halves their number."""
+    return max(PROBES, ceil(log2((distinct + 1) / STRAY)))
+
+
+def _filled(keys: np.ndarray, counts: np.ndarray, probes: int) -> bytes:
+    """One part of the filter, large enough that about half of its bits stay empty."""
     reached = np.searchsorted(LEVELS, counts, side="right")
-    bits = np.zeros(max(64, ceil(ROOM * int(reached.sum()) / 8) * 8), bool)
+    set_bits = probes * len(keys) + PROBES * int((reached - 1).sum())
+    bits = np.zeros(max(64, ceil(set_bits / log(2) / 8) * 8), bool)
     for level in range(reached.max(initial=0)):
         keys, reached = keys[reached > level], reached[reached > level]
-        for probe in range(PROBES):
+        for probe in range(PROBES if level else probes):
             bits[_place(keys, level, probe, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -86,12 +98,12 @@ def read_levels(held: Slice, hashes: np.ndarray) -> np.ndarray:
     """How many count levels each hash reaches. All must belong to parts held."""
     filter_, starts = np.frombuffer(held.filter, np.uint8), np.frombuffer(held.starts, np.uint64)
     part = (_part(hashes, held.parts) - np.uint64(held.first)).astype(np.int64)
-    keys, start, bits = hashes & np.uint64(0xFFFFFFFF), starts[part], np.diff(starts)[part]
+    start, bits = starts[part], np.diff(starts)[part]
     levels, alive = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
     for level in range(len(LEVELS)):
-        for probe in range(PROBES):
+        for probe in range(PROBES if level else held.probes):
             # Most absent keys are gone after a probe or two.
-            place = _place(keys[alive], level, probe, bits[alive]) + start[alive]
+            place = _place(hashes[alive], level, probe, bits[alive]) + start[alive]
             alive = alive[(filter_[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
         if not len(alive):
             break
@@ -108,6 +120,17 @@ class Model(NamedTuple):
     distinct: int
 
 
+class Fitted(NamedTuple):
+    """A trained model: its totals, the counts of all words as a table, and the filter,
+    one row per part, with the parts at which to cut it into slices."""
+
+    model: Model
+    counts: DataFrame
+    filter: DataFrame
+    cuts: list[int]
+    probes: int
+
+
 def _counted(texts: DataFrame) -> DataFrame:
     """Exact count of every token."""
 
@@ -119,7 +142,7 @@ def _counted(texts: DataFrame) -> DataFrame:
     return saved(texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
 
 
-def _filter(texts: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+def _filter(texts: DataFrame, counts: DataFrame, parts: int, probes: int) -> DataFrame:
     """Count all pairs, and fill the filter with pairs and words, part by part.
 
     A task sends each pair once per 4 MB of text, as packed keys and counts, to the
@@ -127,8 +150,8 @@ def _filter(texts: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
 
     def packed(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         cuts = np.searchsorted(_part(hashes, parts), np.arange(parts + 1))  # hashes are in order, and so are their parts
-        keys, n = hashes.astype(np.uint32), np.minimum(n, 2**32 - 1).astype(np.uint32)
-        rows = [(i, keys[a:b].tobytes(), n[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        n = np.minimum(n, 2**32 - 1).astype(np.uint32)
+        rows = [(i, hashes[a:b].tobytes(), n[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         columns = list(zip(*rows)) or [[], [], []]
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
 
@@ -143,10 +166,10 @@ def _filter(texts: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
             yield packed(hashes[order], batch.column("n").to_numpy()[order])
 
     def fill(group: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint32)
+        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64)
         n = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint32)
         found, at = np.unique(keys, return_inverse=True)
-        return pa.table({"part": group["part"][:1], "bits": pa.array([_filled(found.astype(np.uint64), np.bincount(at, n))], pa.binary())})
+        return pa.table({"part": group["part"][:1], "bits": pa.array([_filled(found, np.bincount(at, n), probes)], pa.binary())})
 
     schema = "part int, keys binary, counts binary"
     sent = texts.mapInArrow(pairs, schema).unionByName(counts.mapInArrow(words, schema))
@@ -166,13 +189,13 @@ def _cuts(filter_: DataFrame, parts: int, most: int) -> list[int]:
     return [*cuts, parts]
 
 
-def _slice(filter_: DataFrame, first: int, last: int, parts: int) -> Slice:
+def filter_slice(filter_: DataFrame, first: int, last: int, parts: int, probes: int) -> Slice:
     """The parts from ``first`` up to ``last``. A part without keys has no row."""
     rows = filter_.where(F.col("part").between(first, last - 1)).toArrow()
     held = dict(zip(rows["part"].to_pylist(), rows["bits"].to_pylist()))
     bits = [held.pop(i, bytes(8)) for i in range(first, last)]
     starts = np.cumsum([0, *(8 * len(b) for b in bits)]).astype(np.uint64)
-    return Slice(b"".join(bits), starts.tobytes(), first, parts)
+    return Slice(b"".join(bits), starts.tobytes(), first, parts, probes)
 
 
 def train(counts: DataFrame, frequent: int) -> Model:
@@ -210,7 +233,8 @@ class Text(NamedTuple):
     hashes: np.ndarray  # of all that is asked for, text by text
 
 
-def _read(texts: pa.BinaryArray, model: Model) -> Text:
+def read(texts: pa.BinaryArray, model: Model) -> Text:
+    """The tokens of texts, and what to ask the filter about them."""
     tokens, sizes = _tokens(texts)
     words, at = np.unique(tokens, return_inverse=True)
     exact = _look_up(words, np.frombuffer(model.frequent, np.uint64), np.frombuffer(model.frequent_counts, np.int64))[at]
@@ -218,22 +242,29 @@ def _read(texts: pa.BinaryArray, model: Model) -> Text:
     return Text(tokens, sizes, exact, asked, np.stack([tokens, _pairs(tokens)], 1)[asked])
 
 
-def _score(text: Text, levels: np.ndarray, model: Model) -> dict[str, pa.Array]:
-    """Score texts by the levels of all that was asked for."""
-    n, exact = len(text.sizes), text.exact
-    row = np.repeat(np.arange(n), text.sizes)
+def probabilities(text: Text, levels: np.ndarray, model: Model) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Of each token, by the levels of all that was asked for: the probability by itself,
+    and after the token before, one for each mixing weight."""
+    exact = text.exact
     reached = np.zeros(text.asked.shape, np.uint8)
     reached[text.asked] = levels
     counts, pairs = np.concatenate([[0], LEVELS])[reached].T
     known = exact >= 0
-    scale = model.tokens + SMOOTHING * (model.distinct + 1)
-    alone = (np.where(known, exact, counts) + SMOOTHING) / scale
+    alone = (np.where(known, exact, counts) + SMOOTHING) / (model.tokens + SMOOTHING * (model.distinct + 1))
     # A rare word's count lies below the next level, which bounds the pair's share.
     most = np.where(known, exact, LEVELS[reached[:, 0]] - 1)
     before = np.roll(most, 1)  # the last token is an end, as is the one before the first
     pairs = np.minimum(pairs, np.minimum(before, most))  # no pair is more frequent than its words
     share = pairs / np.maximum(before, 1)
-    logs = [np.bincount(row, np.log10(w * share + (1 - w) * alone), n) for w in WEIGHTS]
+    return alone, [w * share + (1 - w) * alone for w in WEIGHTS]
+
+
+def _score(text: Text, levels: np.ndarray, model: Model) -> dict[str, pa.Array]:
+    """Score texts by the levels of all that was asked for."""
+    n, known = len(text.sizes), text.exact >= 0
+    row = np.repeat(np.arange(n), text.sizes)
+    alone, mixtures = probabilities(text, levels, model)
+    logs = [np.bincount(row, np.log10(p), n) for p in mixtures]
     lists = np.searchsorted(row[~known], np.arange(n + 1))
     return {
         "n_tokens": pa.array(text.sizes),
@@ -244,42 +275,72 @@ def _score(text: Text, levels: np.ndarray, model: Model) -> dict[str, pa.Array]:
     }
 
 
-def _with_levels(texts: DataFrame, filter_: DataFrame, cuts: list[int], model: Broadcast) -> DataFrame:
-    """``texts`` and, in ``levels``, what each slice of the filter answers about
-    them. Each slice takes a pass over the texts, so workers hold one at a time."""
-    texts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+def _with_levels(texts: DataFrame, fitted: Fitted, model: Broadcast) -> DataFrame:
+    """``texts`` and, in ``levels``, what each slice of the filter answers about them.
+
+    The questions are written once, in a folder for each slice. A slice then reads its
+    own questions alone, so the work grows with the texts, not with texts times slices,
+    and workers hold one slice at a time."""
+    texts, cuts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "texts"), fitted.cuts
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", 1 << 20):
+            text = read(batch.column("text"), Model(*model.value))
+            number = _slice_of(text.hashes, cuts)
+            row = np.repeat(np.arange(len(batch)), np.add.reduceat(text.asked.sum(1), np.cumsum(text.sizes) - text.sizes))
+            order = np.lexsort((row, number))  # stable: questions of a text stay in order
+            groups, starts = np.unique(number[order] * len(batch) + row[order], return_index=True)
+            hashes = text.hashes[order]
+            asked = [hashes[a:b].tobytes() for a, b in pairwise([*starts, len(hashes)])]
+            yield pa.record_batch([batch.column("row").take(pa.array(groups % len(batch))), pa.array((groups // len(batch)).astype(np.int32)), pa.array(asked, pa.binary())], ["row", "slice", "hashes"])
+
+    questions = saved(texts.select("row", "text").mapInArrow(ask, "row long, slice int, hashes binary"), "questions", "slice")
     found = None
     for number, (first, last) in enumerate(pairwise(cuts)):
-        held = texts.sparkSession.sparkContext.broadcast(tuple(_slice(filter_, first, last, cuts[-1])))
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in pieces(batches, "text", 1 << 20):
-                text = _read(batch.column("text"), Model(*model.value))
-                part = _part(text.hashes, cuts[-1])
-                own = (part >= first) & (part < last)
-                levels = read_levels(Slice(*held.value), text.hashes[own])
-                asked = np.concatenate([[0], np.cumsum(text.asked.sum(1))])[np.concatenate([[0], np.cumsum(text.sizes)])]
-                ends = np.concatenate([[0], np.cumsum(own)])[asked]
-                answers = pa.array([levels[a:b].tobytes() for a, b in pairwise(ends)], pa.binary())
+        held = texts.sparkSession.sparkContext.broadcast(tuple(filter_slice(fitted.filter, first, last, cuts[-1], fitted.probes)))
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, "hashes", 1 << 22):
+                asked = batch.column("hashes").to_pylist()
+                levels = read_levels(Slice(*held.value), np.frombuffer(b"".join(asked), np.uint64)).tobytes()
+                ends = np.cumsum([0, *(len(a) // 8 for a in asked)])
+                answers = pa.array([levels[a:b] for a, b in pairwise(ends)], pa.binary())
                 yield pa.record_batch([batch.column("row"), pa.array([number] * len(batch), pa.int32()), answers], ["row", "slice", "levels"])
 
-        answers = saved(texts.select("row", "text").mapInArrow(look_up, "row long, slice int, levels binary"), "levels")
+        own = questions.where(F.col("slice") == number).select("row", "hashes")
+        answers = saved(own.mapInArrow(answer, "row long, slice int, levels binary"), "levels")
         held.destroy()
         found = answers if found is None else found.unionByName(answers)
-    gathered = found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("slice", "levels"))).alias("levels"))
-    return texts.join(gathered.select("row", "levels.levels"), "row").drop("row")
+    gathered = found.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("slice", "levels"))).alias("levels"))
+    return texts.join(gathered, "row").drop("row")
+
+
+def _slice_of(hashes: np.ndarray, cuts: list[int]) -> np.ndarray:
+    return np.searchsorted(cuts, _part(hashes, cuts[-1]).astype(np.int64), side="right") - 1
 
 
-def _gathered(text: Text, levels: pa.ListArray, cuts: list[int]) -> np.ndarray:
+def _gathered(text: Text, levels: pa.MapArray, cuts: list[int]) -> np.ndarray:
     """The answers of all slices, in the order in which they were asked for."""
-    out, rows = np.zeros(len(text.hashes), np.uint8), levels.to_pylist()
-    number = np.searchsorted(cuts, _part(text.hashes, cuts[-1]).astype(np.int64), side="right") - 1
+    out, rows = np.zeros(len(text.hashes), np.uint8), [dict(row) for row in levels.to_pylist()]
+    number = _slice_of(text.hashes, cuts)
     for i in range(len(cuts) - 1):
-        out[number == i] = np.frombuffer(b"".join(row[i] for row in rows), np.uint8)
+        out[number == i] = np.frombuffer(b"".join(row.get(i, b"") for row in rows), np.uint8)
     return out
 
 
-def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 1 << 20, slice_bytes: int = 1 << 27) -> DataFrame:
+def fit(training: DataFrame, frequent: int = 1 << 20, slice_bytes: int = 1 << 26) -> Fitted:
+    """Learn from the column ``text`` (bytes, without nulls) of all rows."""
+    prepare(training.sparkSession)
+    counts = _counted(training)
+    model = train(counts, frequent)
+    # A pair takes well under 8 bytes, so a part fits in a slice.
+    parts = max(1, ceil(model.tokens / min(GROUP, max(1, slice_bytes // 8))))
+    probes = _probes(model.distinct)
+    filter_ = _filter(training, counts, parts, probes)
+    return Fitted(model, counts, filter_, _cuts(filter_, parts, slice_bytes), probes)
+
+
+def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 1 << 20, slice_bytes: int = 1 << 26) -> DataFrame:
     """One row per row of ``docs``: its id, ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` and ``score``, both
     log10 probabilities of the whole text.
@@ -290,28 +351,23 @@ def score_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     every token and of one unknown. Repeated rows count, and are scored, each time.
     Other columns are not read. The workers get 16 bytes for each of up to
     ``frequent`` words, and at most ``slice_bytes`` of the filter at a time. The
-    filter takes about 1.5 bytes per distinct pair; a larger one is looked up in
-    several passes over the texts, with the same scores.
+    filter takes 4 to 5 bytes per distinct pair; a larger one is looked up slice by
+    slice, with the same scores.
     """
     spark = prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-    training = texts.where(fold("id", 10) != 0).select("text")
-    counts = _counted(training)
-    model = train(counts, frequent)
-    # A pair takes well under 4 bytes, so a part fits in a slice.
-    parts = max(1, ceil(model.tokens / min(GROUP, max(1, slice_bytes // 4))))
-    filter_ = _filter(training, counts, parts)
-    cuts = _cuts(filter_, parts, slice_bytes)
+    fitted = fit(texts.where(fold("id", 10) != 0).select("text"), frequent, slice_bytes)
+    model, counts, cuts = fitted.model, fitted.counts, fitted.cuts
     known, held, asked = spark.sparkContext.broadcast(tuple(model)), None, texts
     if len(cuts) == 2:
-        held = spark.sparkContext.broadcast(tuple(_slice(filter_, 0, parts, parts)))
+        held = spark.sparkContext.broadcast(tuple(filter_slice(fitted.filter, *cuts, cuts[-1], fitted.probes)))
     else:
-        asked = _with_levels(texts, filter_, cuts, known)
+        asked = _with_levels(texts, fitted, known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*known.value)
         for batch in pieces(batches, "text", 1 << 20):
-            text = _read(batch.column("text"), model)
+            text = read(batch.column("text"), model)
             levels = read_levels(Slice(*held.value), text.hashes) if held else _gathered(text, batch.column("levels"), cuts)
             found = _score(text, levels, model)
             yield pa.record_batch([batch.column("id"), *found.values()], ["id", *found])

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def features(texts: pa.BinaryArray) -> np.ndarray:
     repeats itself. One row per text, ``FEATURES`` columns."""
     words = words_of(texts)
     n = np.diff(words.first)
-    sizes = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     kinds = np.bincount(np.repeat(np.arange(len(texts)), sizes) * 7 + KINDS[words.data], minlength=7 * len(texts)).reshape(-1, 7)
     row = np.repeat(np.arange(len(texts)), n)
     shares = [kinds[:, k] / np.maximum(sizes, 1) for k in (1, 2, 4, 5, 6)]

@@ -21,6 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +137,7 @@ def removal_report(docs: DataFrame, length: int = 35, run: int = 8, id_col: str
             shared = np.zeros(len(batch), bool)
             shared[np.searchsorted(words.first, windows[maybe_in(known.value, grams[at])], side="right") - 1] = True
             done = [None if s else _kept_digest(t.as_py(), None)[1] for s, t in zip(shared, batch.column("text"))]
-            left = pa.compute.if_else(pa.array(shared), batch.column("text"), None)
+            left = pc.if_else(pa.array(shared), batch.column("text"), None)
             n = pa.array(np.diff(words.first))
             yield pa.record_batch([batch.column("id"), batch.column("text_hash"), n, pa.array(done, pa.string()), left], ["id", "text_hash", "n_words", "whole", "text"])
 

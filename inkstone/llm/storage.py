@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +21,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared scratch folder and read back.
+def saved(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back, with a folder
+    for each value of the columns ``folders``.
 
     The table outlives lost executors, cuts the lineage, and gives the
     planner measured sizes to choose joins by.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(folders) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -77,7 +79,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 <<
     binary column, so that work per run needs a bounded amount of memory. A
     single longer text makes a run of its own."""
     for batch in batches:
-        sizes = pa.compute.binary_length(batch.column(column)).to_pylist()
+        sizes = pc.binary_length(batch.column(column)).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
             if total and total + (size or 0) > max_bytes:

@@ -4,10 +4,11 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from inkstone.llm.ngram_model import score_report
+from inkstone.llm.ngram_model import filter_slice, fit, probabilities, read, read_levels, score_report
 from inkstone.llm.quality_classifier import quality_report
 from inkstone.llm.quality_rules import cascade, rules_report
 from inkstone.llm.toxicity import toxicity_report, without_toxic
@@ -75,6 +76,24 @@ def test_scores_hold_when_the_filter_takes_several_passes(documents, odd_rows, f
         assert scores[doc] == pytest.approx(score, rel=0.05)
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 50])
+def test_next_words_share_one_probability(spark, frequent):
+    pick = random.Random(19)
+    words = sorted({"".join(pick.choices("aeioubcdfglmnprst", k=6)) for _ in range(20_000)})
+    # Every word once, and one between all of them.
+    texts = [" often ".join(words[i : i + 50]) for i in range(0, len(words), 50)]
+    fitted = fit(spark.createDataFrame([(t.encode(),) for t in texts], "text binary"), frequent)
+    held = filter_slice(fitted.filter, *fitted.cuts, fitted.cuts[-1], fitted.probes)
+    sums = {}
+    for word in ["often", "unknown", *words[5::1000]]:
+        asked = read(pa.array([f"{word} {after}".encode() for after in [*words, "often", "another"]] + [word.encode()], pa.binary()), fitted.model)
+        _, mixtures = probabilities(asked, read_levels(held, asked.hashes), fitted.model)
+        sums[word] = max(p[1::3].sum() for p in mixtures)
+    # A rare word may have a single stray follower, but few have one.
+    assert max(sums.pop("often"), sums.pop("unknown")) < 1.01
+    assert sum(sums.values()) / len(sums) < 1.15
+
+
 def test_scores_of_an_empty_table(documents):
     assert score_report(documents([])).count() == 0
 
