@@ -1,15 +1,15 @@
 """Quality rules as a cascade that stops at the first rule a text breaks.
 
 The order of rules doesn't change which texts pass, only how much work it takes.
-On a sample, each rule is timed and its rejections are counted. Rules then run in
-order of rejections per second, so that cheap rules that reject much spare the
-costly ones most texts.
+On a sample of raw texts, each rule is timed together with all that it measures, and
+its rejections are counted. Rules then run in order of rejections per second, so that
+cheap rules that reject much spare the costly ones most texts.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,38 +70,69 @@ def stuttered_words(word_list: Column) -> Column:
     return F.size(F.filter(word_list, lambda w, i: (i > 0) & (w == F.get(word_list, i - 1))))
 
 
-def cascade(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> Column:
-    """The name of the first rule that a row breaks, null if it breaks none.
-
-    Each rule is a condition on columns of ``docs`` that holds for rows to reject;
-    null counts as false. Cost and selectivity come from at most ``sample_rows``
-    rows. They set the order only: which rows pass is the same in any order.
-    """
+def best_order(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
+    """The names of ``rules`` by rejections per second, measured on about
+    ``sample_rows`` rows of ``docs``, taken evenly from all of them."""
     prepare(docs.sparkSession)
-    sample = saved(docs.limit(sample_rows), "rule-sample")
+    sample = saved(docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), 7), "rule-sample")
     worth = {}
     for name, broken in rules.items():
+        count = sample.select(F.count_if(broken))
+        rejected = count.first()[0]  # the first run also compiles the rule
         started = time.perf_counter()
-        rejected = sample.select(F.count_if(broken)).first()[0]
+        count.first()
         worth[name] = (rejected + 1) / (time.perf_counter() - started)
+    return sorted(rules, key=worth.get, reverse=True)
+
+
+def first_broken(rules: Mapping[str, Column], order: Iterable[str]) -> Column:
+    """The name of the first rule in ``order`` that a row breaks, null if it breaks
+    none. Rules after that one are not evaluated.
+
+    A rule is a condition that holds for rows to reject; null counts as false. Which
+    rows pass is the same in any order."""
     verdict = F
-    for name in sorted(rules, key=worth.get, reverse=True):
+    for name in order:
         verdict = verdict.when(rules[name], F.lit(name))
-    return verdict if rules else F.lit(None).cast("string")
+    return F.lit(None).cast("string") if verdict is F else verdict
+
+
+BASE = ("too few words", "repeats itself")
+
+
+def measures(text: Column, word_list: Column) -> dict[str, Column]:
+    """What the rules look at in a text and its words."""
+    return {
+        "n_words": F.size(word_list).cast("long"),
+        "word_chars": F.length(F.regexp_replace(text, SPACES, "")).cast("long"),
+        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+        "n_dup_lines": repeated_lines(text),
+        "n_repeat_words": repeated_words(word_list),
+        "n_stutters": stuttered_words(word_list).cast("long"),
+    }
+
 
+def text_rules(of: Mapping[str, Column]) -> dict[str, Column]:
+    """Each rule as a condition on the measures it needs."""
+    return {
+        "too few words": of["n_words"] < 20,
+        "repeats itself": 100 * of["n_repeat_words"] > 30 * of["n_words"],
+        "symbols": 100 * of["n_symbols"] > 4 * of["word_chars"],
+        "repeated lines": 10 * of["n_dup_lines"] > of["n_words"],
+        "stutter": 5 * of["n_stutters"] > of["n_words"],
+    }
 
-def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """A text's words and what the rules look at, one row per row of ``docs``."""
+
+def _raw_rules(text_col: str) -> dict[str, Column]:
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col), text.alias("text"), words(text).alias("words")).select(
-        id_col,
-        "words",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        repeated_lines(F.col("text")).alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
-    )
+    return text_rules(measures(text, words(text)))
+
+
+def passing(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that break no rule, with their columns. Each text is
+    measured only as far as the first rule it breaks."""
+    rules = _raw_rules(text_col)
+    return docs.where(first_broken(rules, best_order(docs.select(text_col), rules)).isNull())
 
 
 def rules_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,19 +142,19 @@ def rules_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Beside the two base rules, texts are rejected in which symbols make up over 4%
     of the characters, a line repeats an earlier one for every ten words, or over a
-    fifth of the words repeat the word before. Null texts have no words and fail. Repeated
-    rows get equal results. Other columns are not read.
+    fifth of the words repeat the word before. These are judged only where a text
+    passes the base rules. Null texts have no words and fail. Repeated rows get equal
+    results. Other columns are not read.
     """
-    found = measured(docs, id_col, text_col)
-    rules = {
-        "too few words": F.col("n_words") < 20,
-        "repeats itself": 100 * F.col("n_repeat_words") > 30 * F.col("n_words"),
-        "symbols": 100 * F.col("n_symbols") > 4 * F.col("word_chars"),
-        "repeated lines": 10 * F.col("n_dup_lines") > F.col("n_words"),
-        "stutter": 5 * stuttered_words(F.col("words")) > F.col("n_words"),
-    }
-    base = rules["too few words"] | rules["repeats itself"]
-    return found.withColumn("broken_rule", cascade(found, rules)).select(
-        id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base.alias("base_failed"), F.col("broken_rule").isNull().alias("kept"), "broken_rule",
+    order = best_order(docs.select(text_col), _raw_rules(text_col))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.col(id_col), text.alias("text"), words(text).alias("words"))
+    shown = measures(F.col("text"), F.col("words"))
+    stutters = shown.pop("n_stutters")
+    found = texts.select(id_col, "words", *(m.alias(name) for name, m in shown.items()))
+    rules = text_rules({**{name: F.col(name) for name in shown}, "n_stutters": stutters})
+    # Every text needs the base verdict, so those rules come first.
+    order.sort(key=lambda name: name not in BASE)
+    return found.withColumn("broken_rule", first_broken(rules, order)).select(
+        id_col, *shown, F.coalesce(F.col("broken_rule").isin(*BASE), F.lit(False)).alias("base_failed"), F.col("broken_rule").isNull().alias("kept"), "broken_rule"
     )

@@ -3,6 +3,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkstone.llm.ngram_model import filter_slice, fit, probabilities, read, read_levels, score_report
 from inkstone.llm.quality_classifier import quality_report
-from inkstone.llm.quality_rules import cascade, rules_report
+from inkstone.llm.quality_rules import best_order, first_broken, passing, rules_report
 from inkstone.llm.toxicity import toxicity_report, without_toxic
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -183,7 +184,7 @@ def test_rules_measure_what_they_say(documents, odd_rows):
         words = pick.choices(["a", "b", "#c", "é|", "北京"], k=pick.randint(0, 60))
         rows.append((100 + i, "".join(w + pick.choice([" ", " ", "\n", "\n\n", "\t"]) for w in words)))
     rows += [(500 + i, prose(pick, 100)) for i in range(20)]
-    found = rules_report(documents(rows)).collect()
+    found, texts = rules_report(documents(rows)).collect(), dict(rows)
     expected = Counter((d, *measures_by_hand(t)) for d, t in rows)
     assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in found) == expected
     for r in found:
@@ -191,12 +192,27 @@ def test_rules_measure_what_they_say(documents, odd_rows):
         assert not (r.kept and r.base_failed)
         assert r.kept == (r.broken_rule is None)
     assert all(r.kept for r in found if (r.doc_id or 0) >= 500)
-    assert rules_report(documents([])).count() == 0
-
-
-def test_cascade_names_a_broken_rule_in_any_order(spark):
-    df = spark.range(100)
-    rules = {"even": F.col("id") % 2 == 0, "small": F.col("id") < 10, "unknown": F.lit(None).cast("boolean")}
-    for r in df.withColumn("broken", cascade(df, rules)).collect():
-        fits = {n for n, broken in (("even", r.id % 2 == 0), ("small", r.id < 10)) if broken}
-        assert r.broken in fits if fits else r.broken is None
+    for r in found:
+        _, chars, symbols, lines, _ = measures_by_hand(texts[r.doc_id])
+        listed = WORD.findall(texts[r.doc_id] or "")
+        extra = 100 * symbols > 4 * chars or 10 * lines > len(listed) or 5 * sum(a == b for a, b in pairwise(listed)) > len(listed)
+        assert r.kept == (not r.base_failed and not extra) or r.doc_id == 5  # an id with several texts
+    assert Counter(r.doc_id for r in passing(documents(rows)).collect()) == Counter(r.doc_id for r in found if r.kept)
+    assert rules_report(documents([])).count() == passing(documents([])).count() == 0
+
+
+def test_costly_rules_come_last(spark):
+    text = F.repeat(F.col("id").cast("string"), 3000)
+    rules = {"costly": F.size(F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda i: F.xxhash64(F.substr(text, i, F.lit(50)))))) < 0, "even": F.col("id") % 2 == 0}
+    assert best_order(spark.range(2000), rules) == ["even", "costly"]
+
+
+def test_rules_after_a_broken_one_are_skipped(spark):
+    even = F.col("id") % 2 == 0
+    rules = {
+        "strict": F.when(even, F.raise_error(F.lit("judged a rejected row")).cast("boolean")).otherwise(F.col("id") < 10),
+        "even": even,
+        "unknown": F.lit(None).cast("boolean"),
+    }
+    for r in spark.range(100).withColumn("broken", first_broken(rules, ["even", "unknown", "strict"])).collect():
+        assert r.broken == ("even" if r.id % 2 == 0 else "strict" if r.id < 10 else None)
