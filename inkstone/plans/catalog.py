@@ -52,6 +52,7 @@ JOBS = {
     "approx_heavy_articles": _r.approx_heavy_articles,
     "author_flow_rank": _r.author_flow_rank,
     "near_duplicate_articles": _r.near_duplicate_articles,
+    "article_keywords": _r.article_keywords,
     "completion_model": _m.completion_model,
     "category_classifier": _m.category_classifier,
     "daily_reads_forecast": _m.daily_reads_forecast,

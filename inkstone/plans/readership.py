@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkstone.operators.keywords import keywords
 from inkstone.operators import activity
 from inkstone.operators import reports as R
 from inkstone.operators.activity import reader_sets, united
@@ -278,3 +279,8 @@ def ordered_read_export(spark: SparkSession, root: str) -> DataFrame:
     # Numbering leaves the rows sorted, in one partition per span.
     numbered = assign_dense_keys(reads, "_order", "position")
     return scratch_warehouse(spark, "export").replace("ordered_reads", numbered.select("position", *columns))
+
+
+def article_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that best tell each article from all others, for tags and links."""
+    return keywords(model_at(spark, root).current_articles.where("deleted_at IS NULL"))
