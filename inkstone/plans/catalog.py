@@ -111,4 +111,5 @@ JOBS = {
     "active_readers": _r.active_readers,
     "ordered_read_export": _r.ordered_read_export,
     "rejected_read_retry": _l.rejected_read_retry,
+    "warehouse_reconciliation": _l.warehouse_reconciliation,
 }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkstone.functions import date_key, local_date_key
-from inkstone.operators.articles import enrich_articles
+from inkstone.operators.articles import enrich_articles, latest_article_versions
 from inkstone.operators.dedup import earliest_landing, first_per_key
 from inkstone.operators.deletes import missing_from_source, tombstone_activity, tombstone_articles
 from inkstone.operators.dimensions import (
@@ -492,6 +492,66 @@ class WarehouseLoader:
                 together(*self._tombstone(gone, now), lambda: self.wh.append("delete_log", gone.select(F.col("article_id").alias("id"), stamp)))
         return gone.select("article_id", F.lit(True).alias("is_deleted"), stamp)
 
+    # ------------------------------------------------------------ reconciliation
+    def _source_articles(self) -> DataFrame:
+        """Articles that the source lists now, as dim_article should hold them, with
+        what their activity facts need. An unknown author has no key."""
+        live = self.src.live_article_ids.select("id").distinct()
+        current = latest_article_versions(self.src.articles, self.src.article_changes).join(live, "id", "left_semi")
+        rows = enrich_articles(current).join(self.wh.read("dim_author").select("author_id", "author_key"), "author_id", "left")
+        keys = {f"{c}_date_key": local_date_key(F.col(f"{c}_at")) for c in ("published", "created", "updated")}
+        return rows.withColumnRenamed("id", "article_id").withColumns(keys)
+
+    def _differences(self, expected: DataFrame) -> DataFrame:
+        """``article_id``, ``finding`` and ``columns`` of each article on which dim_article
+        and the source disagree."""
+        compared = [c for c in ARTICLE_DIM_COLUMNS if c not in ("article_id", "article_key")]
+
+        def side(df: DataFrame, name: str) -> DataFrame:
+            return df.select("article_id", F.struct(*compared).alias(name))
+
+        both = side(self.wh.read("dim_article"), "stored").join(side(expected, "source"), "article_id", "full")
+        unlike = F.array_compact(F.array(*(F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"source.{c}")), F.lit(c)) for c in compared)))
+        in_both = F.col("stored").isNotNull() & F.col("source").isNotNull()
+        finding = (
+            F.when(F.col("stored").isNull() & F.col("source.author_key").isNotNull(), "missing")
+            .when(F.col("source").isNull() & ~F.col("stored.is_deleted"), "vanished")
+            .when(in_both & (F.size(unlike) > 0), "outdated")
+        )
+        columns = F.when(in_both, unlike).otherwise(F.array().cast("array<string>"))
+        return both.select("article_id", finding.alias("finding"), columns.alias("columns")).where("finding IS NOT NULL")
+
+    def reconcile(self, now: dt.datetime | None = None, allow_empty_source: bool = False) -> DataFrame:
+        """Find every article on which the warehouse and the source disagree, and repair it.
+
+        Missing articles are added, outdated ones corrected and vanished ones marked
+        deleted, in dim_article and the activity facts, all at once. Articles keep their
+        keys and rows. Returns what was found; a second run finds nothing.
+        """
+        now = now or self.schedule.sync_now
+        self._live_ids(allow_empty_source)
+        try:
+            with self.wh.transaction():
+                authors = unseen(author_attributes(self.src.authors), self.wh.read("dim_author"), "author_id")
+                if authors.limit(1).count():
+                    self._grow("dim_author", authors, HOURLY_UPDATES, now, False)[1]()
+                expected = self._source_articles()
+                found = self._differences(expected).checkpoint(eager=True)
+                counts = dict(found.groupBy("finding").count().collect())
+                log.info("articles that differ from the source: %s", counts)
+                if counts.get("missing") or counts.get("outdated"):
+                    wrong = expected.join(found.where("finding <> 'vanished'"), "article_id", "left_semi")
+                    every = {"dim_article": [c for c in ARTICLE_DIM_COLUMNS if c not in ("article_id", "article_key")]}
+                    keys, job = self._grow("dim_article", wrong, every, now, counts.get("missing", 0) <= FEW)
+                    fresh = self._stamp(activity_facts(wrong.join(keys.drop("since"), "article_id")), now).checkpoint(eager=True)
+                    together(job, lambda: self.wh.merge("fact_article_activity", fresh.select("article_id"), "article_id",
+                                                        lambda current: replace_rows(current, fresh.select(*current.columns), "article_id")))
+                if counts.get("vanished"):
+                    together(*self._tombstone(found.where("finding = 'vanished'"), now))
+        finally:
+            self._release()
+        return found
+
     # ------------------------------------------------------------ seeding
     def seed_current(self, model, now: dt.datetime) -> None:
         """Write dimensions and the activity fact from a full build of the

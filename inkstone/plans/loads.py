@@ -144,6 +144,15 @@ def warehouse_increment(spark: SparkSession, root: str) -> DataFrame:
     return loader.increment()
 
 
+def warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """After an increment, find and repair every article on which the warehouse and the
+    source disagree."""
+    loader = _loader(spark, root, "reconciliation")
+    loader.backfill()
+    loader.increment()
+    return loader.reconcile()
+
+
 def mart_attribute_refresh(spark: SparkSession, root: str) -> DataFrame:
     """After an increment, also recompute the older mart days whose reads belong
     to articles, readers or authors with changed attributes."""
