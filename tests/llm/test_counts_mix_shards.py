@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from inkstone.llm.mixing import mixed, mixing_report
-from inkstone.llm.sharding import locate, row_at, shard_report, shuffled_into_shards, write_shards
+from inkstone.llm.sharding import locate, numbered, row_at, shard_report, shuffled_into_shards, write_shards
 from inkstone.llm.token_counts import count_in_chunks, load, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,3 +118,10 @@ def test_shards_are_even_gapless_and_repeatable(spark, documents, odd_rows, tmp_
     write_shards(sharded, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count().count() == 4
     assert shard_report(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("name", ["part", "at", "offset", "row"])
+def test_numbers_keep_the_name_they_are_given(spark, name):
+    found = numbered(spark.range(0, 50, numPartitions=7), [F.desc("id")], name)
+    assert found.columns == ["id", name]
+    assert {(r["id"], r[name]) for r in found.collect()} == {(i, 49 - i) for i in range(50)}
