@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import re
 import zlib
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from inkstone.llm import toxicity
 from inkstone.llm.ngram_model import filter_slice, fit, probabilities, read, read_levels, score_report
 from inkstone.llm.quality_classifier import quality_report
 from inkstone.llm.quality_rules import cascade, rules_report
@@ -135,6 +137,18 @@ def test_toxicity_of_held_out_texts(documents, odd_rows, labelled):
     assert left.count() == sum(not r.predicted for r in found)
 
 
+def test_toxicity_is_learned_outside_the_driver(documents, labelled, monkeypatch):
+    rows, labels, _ = labelled
+    driver, train = os.getpid(), toxicity.train
+
+    def watched(texts, toxic):
+        assert len(texts) and os.getpid() != driver
+        return train(texts, toxic)
+
+    monkeypatch.setattr(toxicity, "train", watched)
+    assert toxicity_report(documents(rows), labels).count() == len(rows)
+
+
 def test_toxicity_is_learned_from_long_texts_too(documents):
     # Made up for the test: an insult somewhere in several hundred harmless words.
     pick = random.Random(18)
