@@ -2,7 +2,7 @@ import random
 
 import xxhash
 
-from inkstone.llm.components import components
+from inkstone.llm.components import _inward, _outward, components
 from inkstone.llm.simhash import close_pairs, near_duplicates, without_near_duplicates
 
 
@@ -84,3 +84,10 @@ def test_an_id_on_two_texts_stays_in_both_groups(documents):
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
     assert without_near_duplicates(documents([])).count() == 0
+
+
+def test_links_are_not_broadcast(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    prints = spark.createDataFrame([(1,), (3,)], "fingerprint long")
+    for found in (_outward(links), _inward(links), close_pairs(prints, 3)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
