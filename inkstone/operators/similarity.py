@@ -73,6 +73,8 @@ def jaccard(a: Column, b: Column) -> Column:
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.7, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of documents (``id``, ``text``) with Jaccard
     similarity of at least ``min_similarity``, reported exactly."""
+    # A worker holds a whole batch's shingles, which take many times the texts' room.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     prepared = (
         docs.select("id", shingles_and_signature(F.col("text")).alias("_s"))
         .select("id", "_s.shingles", "_s.sig")

@@ -40,3 +40,9 @@ def test_near_duplicates_match_all_pairs(spark):
     for k, v in expected.items():
         assert abs(got[k] - v) < 1e-12
     assert ("d0", "d1") in got
+
+
+def test_workers_get_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    near_duplicates(spark.createDataFrame([("a", "some text")], "id string, text string"))
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
