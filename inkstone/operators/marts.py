@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkstone.functions import count_true, date_key, rounded_ratio
@@ -44,11 +44,21 @@ def readership_mart(reads: DataFrame) -> DataFrame:
     non-NULL durations (zeros count), rounded half away from zero to two
     places; the completion rate to four. Distinct counts cannot be summed,
     so a day is always recomputed whole from its facts.
+
+    Distinct ids are counted by marking the first of each in sorted groups. All
+    steps need the rows grouped alike, so each read is shuffled once, where two
+    ``count_distinct`` would shuffle three rows for it, twice.
     """
-    agg = reads.groupBy(*MART_KEYS).agg(
+
+    def first(id_col: str) -> Column:
+        before = F.lag(id_col).over(Window.partitionBy(*MART_KEYS).orderBy(F.col(id_col).asc_nulls_first()))
+        return F.col(id_col).isNotNull() & ~F.col(id_col).eqNullSafe(before)
+
+    marked = reads.withColumn("_new_article", first("article_id")).withColumn("_new_reader", first("reader_id"))
+    agg = marked.groupBy(*MART_KEYS).agg(
         F.count(F.lit(1)).alias("total_reads"),
-        F.count_distinct("article_id").alias("unique_articles"),
-        F.count_distinct("reader_id").alias("unique_readers"),
+        F.count_if("_new_article").alias("unique_articles"),
+        F.count_if("_new_reader").alias("unique_readers"),
         F.sum("read_duration_sec").alias("_duration_sum"),
         F.count("read_duration_sec").alias("_duration_n"),
         count_true(F.col("is_completed")).alias("completed_reads"),

@@ -145,11 +145,15 @@ class Warehouse:
             raise KeyError(f"the warehouse has no table {name}")
         folders = table.folders(parts)
         if not folders:
-            return self.spark.createDataFrame([], table.columns)
+            return self._no_rows(table.columns)
         return self.spark.read.schema(table.columns).parquet(*folders)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        return self.read(name) if self.has(name) else self.spark.createDataFrame([], schema)
+        return self.read(name) if self.has(name) else self._no_rows(schema)
+
+    def _no_rows(self, columns: StructType) -> DataFrame:
+        # The condition tells the optimizer, which then leaves out joins with the table.
+        return self.spark.createDataFrame([], columns).where(F.lit(False))
 
     def top(self, name: str) -> int:
         """The largest number handed out in the table, 0 before the first."""
@@ -157,10 +161,11 @@ class Warehouse:
         return table.top if table else 0
 
     # ------------------------------------------------------------ writes
-    def _write(self, name: str, df: DataFrame, by: Column | None, number: str | None = None) -> tuple[dict[str, str], int, int]:
+    def _write(self, name: str, df: DataFrame, by: Column | None, number: str | None = None, gathered: bool = False) -> tuple[dict[str, str], int, int]:
         """Write rows to a new folder, split by ``by``. Returns the folder of each
         part, the number of rows and the largest ``number``; counting while writing
-        saves a pass."""
+        saves a pass. ``gathered`` says that rows of a part lie in few files already,
+        which saves a shuffle."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex[:16]}"
         seen = Observation()
         df = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(F.col(number) if number else F.lit(None).cast("long")).alias("top"))
@@ -169,8 +174,9 @@ class Warehouse:
             parts = {"": folder}
         else:
             split = df.withColumn("_part", by.cast("string"))
-            # Rows of a part come together, but a large part is split over tasks.
-            split.hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(folder)
+            if not gathered:  # Rows of a part come together, but a large part is split over tasks.
+                split = split.hint("rebalance", F.col("_part"))
+            split.write.partitionBy("_part").parquet(folder)
             files = self.spark.read.schema(df.schema).parquet(folder).inputFiles()
             # A file's address escapes the folder's name, which escapes the part's.
             names = {unquote(f.rsplit("/", 2)[1]) for f in files}
@@ -182,10 +188,10 @@ class Warehouse:
             found = {}
         return parts, found.get("rows") or 0, found.get("top") or 0
 
-    def replace(self, name: str, df: DataFrame, number: str | None = None) -> DataFrame:
-        """Write ``df`` as the whole table."""
-        parts, rows, top = self._write(name, df, None, number)
-        self._set(name, Table(df.schema, {"": (parts[""],)}, 1, rows, top))
+    def replace(self, name: str, df: DataFrame, number: str | None = None, by: str | None = None) -> DataFrame:
+        """Write ``df`` as the whole table, in one part or split by a column."""
+        parts, rows, top = self._write(name, df, F.col(by) if by else None, number)
+        self._set(name, Table(df.schema, {p: (f,) for p, f in parts.items()}, 1, rows, top))
         return self.read(name)
 
     def create(self, name: str, columns: StructType) -> None:
@@ -205,18 +211,18 @@ class Warehouse:
         self._set(name, replace(old, parts={**old.parts, part: (parts[""],)}, rows=old.rows + rows, top=max(old.top, top)))
         return rows
 
-    def overwrite_partitions(self, name: str, df: DataFrame, by: str, number: str | None = None) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, by: str, number: str | None = None, gathered: bool = False) -> None:
         """Replace only the parts that ``df`` holds rows for."""
         old = self.table(name) or Table(df.schema, {})
-        parts, rows, top = self._write(name, df, F.col(by), number)
+        parts, rows, top = self._write(name, df, F.col(by), number, gathered)
         self._set(name, replace(old, parts={**old.parts, **{p: (f,) for p, f in parts.items()}}, rows=old.rows + rows, top=max(old.top, top)))
 
-    def append(self, name: str, df: DataFrame, by: str | None = None, most: int = 24) -> None:
+    def append(self, name: str, df: DataFrame, by: str | None = None, most: int = 24, gathered: bool = False) -> None:
         """Add rows to the parts they belong to. A part that has gathered ``most``
         folders is first written as one."""
         old = self.table(name) or Table(df.schema, {})
         df = df.select(*old.columns.names)
-        parts, rows, _ = self._write(name, df, F.col(by) if by else None)
+        parts, rows, _ = self._write(name, df, F.col(by) if by else None, gathered=gathered)
         grown = {**old.parts}
         for part, folder in parts.items() if rows else ():
             before = old.parts.get(part, ())
