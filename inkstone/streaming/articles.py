@@ -49,7 +49,7 @@ class ChangeLogMerge:
         reduced = first_per_key(writes, ["id"], newest_first()).checkpoint(eager=True)
         touched = reduced.select("_bucket").distinct()
         current = self.wh.read("current_articles", [r[0] for r in touched.collect()])
-        merged = first_per_key(current.unionByName(reduced), ["id"], newest_first()).checkpoint(eager=True)
+        merged = first_per_key(current.unionByName(reduced), ["id"], newest_first())
         self.wh.overwrite_partitions("current_articles", merged, "_bucket")
 
     def current(self) -> DataFrame:

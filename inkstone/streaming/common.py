@@ -23,16 +23,16 @@ from inkstone.sources.schemas import SOURCE_SCHEMAS
 BUCKETS = 64
 
 
-def landing_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 16) -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A source table read as a stream of its files (``{root}/{name}.parquet``
-    as a file or a folder of files, and files landing next to it)."""
+    as a file or a folder of files, and files landing next to it).
+
+    All files that wait make one micro-batch. Each micro-batch rewrites what it
+    touches, which may be everything, so cutting a backlog into pieces would make the
+    work grow with its square."""
     configure(spark)
     schema: StructType = SOURCE_SCHEMAS[name]
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{root.rstrip('/')}/{name}.parquet*")
-    )
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet*")
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str) -> None:

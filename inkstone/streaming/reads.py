@@ -50,14 +50,17 @@ STREAM_FACT_COLUMNS = [
 ]
 
 
-def _remember_reads(wh: Warehouse, batch: DataFrame, slice_by: F.Column, slice_name: str) -> DataFrame:
+def _remember_reads(wh: Warehouse, batch: DataFrame, slice_by: F.Column, slice_name: str, columns: list[str]) -> list:
     """Add the micro-batch's reads (one per impression, earliest landing) to
     the table of reads seen, stored in slices (``slice_by``) so a recompute
-    reads only the slices it needs. Returns the micro-batch's reads, known or
-    not: after a stop between two writes the replay must redo their results."""
-    first = earliest_landing(batch).select(*IMPRESSION_COLUMNS).withColumn(slice_name, slice_by)
+    reads only the slices it needs. A new table gets the ``columns`` named.
+    Returns the slices of all landings in the micro-batch, known or not: a
+    replay must redo their results, and redoing others changes nothing."""
+    table = wh.table("reads_seen")
+    first = earliest_landing(batch).withColumn(slice_name, slice_by)
+    first = first.select(*(table.columns.names if table else [*columns, slice_name]))
     wh.insert_new("reads_seen", first, "impression_id", slice_name, return_rows=False)
-    return first
+    return [r[0] for r in batch.select(slice_by).distinct().collect()]
 
 
 def _by_read_day() -> tuple[F.Column, str]:
@@ -71,28 +74,37 @@ class ImpressionStream:
     def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse):
         self.wh = warehouse
         self.model = ReadershipModel(Sources.at(spark, root))
-        self.articles = self.model.kept_articles.select("article_id", "category").checkpoint(eager=True)
-        self.readers = self.model.readers.select("reader_id", "reader_province", "membership_type").checkpoint(eager=True)
+        number = F.monotonically_increasing_id()
+        self.articles = self.model.kept_articles.select("article_id", "category", number.alias("article")).checkpoint(eager=True)
+        self.readers = self.model.readers.select(
+            "reader_id", "reader_province", "membership_type", number.alias("reader")
+        ).checkpoint(eager=True)
         self.authors = self.model.authors.select("author_id", "author_province").checkpoint(eager=True)
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        named = _remember_reads(self.wh, batch, *_by_read_day()).select("impression_id")
+        resumed = self.wh.has("reads_seen")
+        _remember_reads(self.wh, batch, *_by_read_day(), IMPRESSION_COLUMNS)
         # The landing seen first decides, also where it was rejected.
-        first = self.wh.read("reads_seen").join(named, "impression_id", "left_semi")
+        first = self.wh.read("reads_seen").where("impression_id IS NOT NULL")
+        if resumed:  # otherwise all reads seen are of this micro-batch
+            first = first.join(batch.select("impression_id"), "impression_id", "left_semi")
         reads = enrich_impressions(first.select(*IMPRESSION_COLUMNS))
         facts = known_reads(
             reads, self.articles.select("article_id"), self.readers.select("reader_id"),
             self.authors.select("author_id"),
         ).withColumn("read_date_key", date_key(F.col("read_date")))
         self.wh.insert_new(
-            "stream_fact_impression", facts.select(*STREAM_FACT_COLUMNS, "read_date"), "impression_id", "read_date_key"
+            "stream_fact_impression", facts.select(*STREAM_FACT_COLUMNS, "read_date"), "impression_id", "read_date_key",
+            return_rows=False,
         )
         self.refresh_mart(affected_read_dates(first))
 
     def refresh_mart(self, dates: DataFrame) -> None:
         days = [r[0] for r in dates.select(date_key(F.col("read_date"))).collect()]  # at most one per calendar day
         facts = self.wh.read("stream_fact_impression", days)
-        reads = facts.join(self.articles, "article_id").join(self.readers, "reader_id").join(self.authors, "author_id")
+        reads = facts.join(self.authors, "author_id").join(self.articles, "article_id").join(self.readers, "reader_id")
+        # One number per id, so numbers can stand in for ids in the distinct counts.
+        reads = reads.withColumns({"article_id": F.col("article"), "reader_id": F.col("reader")})
         self.wh.overwrite_partitions("stream_mart_article", readership_mart(reads), "read_date")
 
     def facts(self) -> DataFrame:
@@ -146,8 +158,8 @@ class TrendingStream:
         self.wh, self.k = warehouse, k
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        new = _remember_reads(self.wh, batch, *_by_read_day())
-        days = _touched_days(new, _quarter_starts("read_at")).checkpoint(eager=True)
+        _remember_reads(self.wh, batch, *_by_read_day(), ["impression_id", "article_id", "read_at"])
+        days = _touched_days(batch, _quarter_starts("read_at")).checkpoint(eager=True)
         # Windows of day d hold reads of day d and the first 45 minutes of d + 1.
         read_days = days.select(F.col("window_day").alias("read_day")).unionByName(
             days.select(F.date_add("window_day", 1).alias("read_day"))
@@ -175,16 +187,15 @@ class CategoryWindowStream:
         )
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        new = _remember_reads(self.wh, batch, *_by_read_day())
-        days = new.select(F.col("read_day").alias("window_day")).distinct().checkpoint(eager=True)
-        reads = self.wh.read("reads_seen", [r[0] for r in days.collect()])
+        columns = ["impression_id", "article_id", "reader_id", "read_at"]
+        days = _remember_reads(self.wh, batch, *_by_read_day(), columns)
+        reads = self.wh.read("reads_seen", days).where("read_at IS NOT NULL")
         start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("read_at")) / 300) * 300)
         counted = (
             reads.join(self.categories, "article_id", "left")
             .groupBy(start.alias("window_start"), "category")
             .agg(F.count(F.lit(1)).alias("reads"), F.count_distinct("reader_id").alias("readers"))
             .withColumn("window_day", F.to_date("window_start"))
-            .join(F.broadcast(days), "window_day", "left_semi")
         )
         self.wh.overwrite_partitions("category_reads_5min", counted, "window_day")
 
@@ -241,9 +252,9 @@ class SessionStream:
         self.wh = warehouse
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        new = _remember_reads(self.wh, batch, bucket_of("reader_id"), "_bucket")
-        touched = new.select("_bucket").distinct().checkpoint(eager=True)
-        reads = self.wh.read("reads_seen", [r[0] for r in touched.collect()])
+        columns = ["impression_id", "article_id", "reader_id", "read_at", "read_duration_sec"]
+        touched = _remember_reads(self.wh, batch, bucket_of("reader_id"), "_bucket", columns)
+        reads = self.wh.read("reads_seen", touched)
         result = sessions(reads.drop("_bucket")).withColumn("_bucket", bucket_of("reader_id"))
         self.wh.overwrite_partitions("reading_sessions", result, "_bucket")
 

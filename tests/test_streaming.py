@@ -3,11 +3,13 @@ same checkpoint neither loses nor doubles anything."""
 
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from inkstone.plans import feed as feed_jobs
 from inkstone.plans import readership
 from inkstone.plans.warehouse import scratch_warehouse
 from inkstone.streaming.articles import change_log_stream_merge
+from inkstone.streaming.common import landing_stream, run_until_caught_up
 from inkstone.streaming.feed import feed_stream_quality
 from inkstone.streaming.reads import category_reads_5min, impression_stream, reading_sessions, trending_articles
 from tests.support import assert_same_rows, data_root
@@ -113,3 +115,10 @@ def test_sessions_match_brute_force(spark):
     assert_same_rows(reading_sessions(spark, root), expected)
 
 
+def test_all_waiting_files_make_one_micro_batch(spark, tmp_path):
+    ids = spark.range(40).select(F.concat(F.lit("im_"), "id").alias("impression_id"))
+    ids.repartition(20).write.parquet(f"{tmp_path}/article_impressions.parquet")
+    sizes = []
+    stream = landing_stream(spark, str(tmp_path), "article_impressions")
+    run_until_caught_up(stream, lambda batch, _: sizes.append(batch.count()), scratch_warehouse(spark, "test-backlog"), "backlog")
+    assert sizes == [40]
