@@ -222,7 +222,7 @@ class Warehouse:
         folders is first written as one."""
         old = self.table(name) or Table(df.schema, {})
         df = df.select(*old.columns.names)
-        parts, rows, _ = self._write(name, df, F.col(by) if by else None, gathered=gathered)
+        parts, rows, _ = self._write(name, df, F.col(by) if by else None, None, gathered)
         grown = {**old.parts}
         for part, folder in parts.items() if rows else ():
             before = old.parts.get(part, ())
