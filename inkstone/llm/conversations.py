@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +42,11 @@ SOUND, GONE, CUT = "sua-", "SUA_", "tvb+"
 
 Costs = tuple[int, int, int, int]
 
+# What was worked out before. Plain dictionaries travel to workers with the code; the
+# wrapper of functools.cache would need the package there.
+_known_costs: dict[tuple[str, Costs], Costs] = {}
+_known_edits: dict[tuple[str, Costs, int], tuple[str, int]] = {}
+
 
 def _options(letter: str, after: Costs, state: int) -> dict[str, tuple[int, int]]:
     """Cost and next state of each edit of a turn but insertion."""
@@ -56,13 +60,14 @@ def _options(letter: str, after: Costs, state: int) -> dict[str, tuple[int, int]
     return options
 
 
-@cache
 def _before(letter: str, after: Costs) -> Costs:
     """The costs before a turn from those after it."""
-    costs = [min(_options(letter, after, s).values())[0] for s in range(4)]
-    for s in (2, 3, 2, 1, 0):
-        costs[s] = min(costs[s], INSERT + costs[MADE[s]])
-    return tuple(costs)
+    if (letter, after) not in _known_costs:
+        costs = [min(_options(letter, after, s).values())[0] for s in range(4)]
+        for s in (2, 3, 2, 1, 0):
+            costs[s] = min(costs[s], INSERT + costs[MADE[s]])
+        _known_costs[letter, after] = tuple(costs)
+    return _known_costs[letter, after]
 
 
 def _level(costs: Costs) -> Costs:
@@ -78,10 +83,15 @@ def _all_after(letters: str, end: Costs) -> list[Costs]:
     return found[::-1]
 
 
-@cache
 def _edits(letter: str, after: Costs, state: int) -> tuple[str, int]:
     """The cheapest edits at a turn, with turns inserted before it, and the state
     they lead to. Of several, the first in alphabetical order."""
+    if (letter, after, state) not in _known_edits:
+        _known_edits[letter, after, state] = _cheapest(letter, after, state)
+    return _known_edits[letter, after, state]
+
+
+def _cheapest(letter: str, after: Costs, state: int) -> tuple[str, int]:
     options = _options(letter, after, state)
     before = _before(letter, after)
     options["I"] = (INSERT + before[MADE[state]], MADE[state])

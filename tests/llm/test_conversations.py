@@ -1,10 +1,14 @@
 import hashlib
 import heapq
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
-from inkstone.llm.conversations import repair_report, repaired_turns
+from inkstone.llm.conversations import _walk, repair_report, repaired_turns
+from inkstone.session import ship_code_by_value
 
 NEXT = {0: {"s": 1, "u": 2}, 1: {"u": 2}, 2: {"a": 3}, 3: {"u": 2}}
 NAMES = {"u": "user", "a": "assistant"}
@@ -82,3 +86,11 @@ def test_conversations_without_turns(spark):
     lost = spark.createDataFrame([(5,), (5,), (None,)], "conv_id long")
     empty = (0, 0, 0, 0, 0, 0, "", hashlib.sha256(b"").hexdigest())
     assert {r[0]: tuple(r[1:]) for r in repair_report(none, lost).collect()} == {5: empty, None: empty}
+
+
+def test_workers_need_no_installed_package(tmp_path):
+    ship_code_by_value()
+    sent = cloudpickle.dumps(_walk("conv_id long, audit string", False))
+    # -I leaves out this folder and PYTHONPATH, as on an executor without the package.
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-I", "-c", load], input=sent, cwd=tmp_path, check=True)
