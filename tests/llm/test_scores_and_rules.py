@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from inkstone.llm.ngram_model import filter_slice, fit, probabilities, read, rea
 from inkstone.llm.quality_classifier import quality_report
 from inkstone.llm.quality_rules import cascade, rules_report
 from inkstone.llm.toxicity import toxicity_report, without_toxic
+from inkstone.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,6 +80,17 @@ def test_scores_hold_when_the_filter_takes_several_passes(documents, odd_rows, f
         assert scores[doc] == pytest.approx(score, rel=0.05)
 
 
+def test_a_large_filter_needs_no_saved_texts_or_questions(spark, documents):
+    pick = random.Random(18)
+    words = prose(pick, 2000).split()
+    rows = [(i, " ".join(pick.choices(words, k=500))) for i in range(300)]
+    scratch = Path(checkpoint_root(spark))
+    before = set(scratch.iterdir())
+    assert score_report(documents(rows), slice_bytes=200_000).count() == len(rows)
+    saved = sum(f.stat().st_size for made in set(scratch.iterdir()) - before for f in made.rglob("*") if f.is_file())
+    assert 0 < saved < sum(len(text) for _, text in rows) / 4
+
+
 @pytest.mark.parametrize("frequent", [1 << 20, 50])
 def test_next_words_share_one_probability(spark, frequent):
     pick = random.Random(19)
