@@ -5,6 +5,7 @@ built-in transformers and models are fitted on the executors."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkstone.functions import CATEGORIES, WS
+from inkstone.session import ship_code_by_value
 
 log = logging.getLogger(__name__)
 
@@ -215,22 +217,88 @@ def fit_segments(features: DataFrame, k: int = 6, seed: int = 11):
     return model, model.transform(assembled)
 
 
+def _best_unread(k: int):
+    """Takes the readers of one group, then all articles by falling length of their
+    factors, and gives each reader's ``k`` best unread articles.
+
+    A score is at most the product of both lengths, so a reader whose ``k``-th best
+    score exceeds that for the next articles needs no more of them."""
+    import numpy as np
+    import pyarrow as pa
+
+    def factors(batch: pa.RecordBatch) -> np.ndarray:
+        column = batch.column("features")
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        readers, seen, ready = [], [], False
+        for batch in batches:
+            is_reader = batch.column("_i").is_null()
+            if found := batch.filter(is_reader):
+                readers.append((found.column("_u").to_numpy(), factors(found)))
+                read = found.column("_read")
+                seen.append((np.repeat(readers[-1][0], np.diff(read.offsets.to_numpy())), read.flatten().to_numpy()))
+            batch = batch.filter(batch.column("_i").is_valid())
+            if not readers or not len(batch):
+                continue
+            if not ready:
+                users, vectors = (np.concatenate(c) for c in zip(*readers))
+                lengths = np.linalg.norm(vectors, axis=1)
+                seen_user, seen_item = (np.concatenate(c) for c in zip(*seen))
+                by_item = np.argsort(seen_item, kind="stable")
+                seen_row, seen_item = np.searchsorted(users, seen_user[by_item]), seen_item[by_item]
+                scores, items = np.full((len(users), k), -np.inf, np.float32), np.full((len(users), k), -1)
+                ready = True
+            ids, articles = batch.column("_i").to_numpy(), factors(batch)
+            # Where readers of the group have read one of these articles.
+            first, last = (np.searchsorted(seen_item, ids, side) for side in ("left", "right"))
+            times = last - first
+            rows = seen_row[np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)]
+            columns = np.repeat(np.arange(len(ids)), times)
+            by_row = np.argsort(rows, kind="stable")
+            rows, columns = rows[by_row], columns[by_row]
+            # Rounding may lift a score slightly above the product.
+            open_ = np.flatnonzero(scores.min(1) <= lengths * np.linalg.norm(articles, axis=1).max() * 1.0001)
+            for start in range(0, len(open_), 1024):
+                tile = open_[start : start + 1024]
+                new = vectors[tile] @ articles.T
+                a, b = np.searchsorted(rows, [tile[0], tile[-1] + 1])
+                at = np.searchsorted(tile, rows[a:b])
+                hit = tile[at] == rows[a:b]
+                new[at[hit], columns[a:b][hit]] = -np.inf
+                better = new.max(1) > scores[tile].min(1)
+                tile, new = tile[better], new[better]
+                top = np.argpartition(-new, k - 1, axis=1)[:, :k] if len(ids) > k else np.broadcast_to(np.arange(len(ids)), new.shape)
+                both = np.concatenate([scores[tile], np.take_along_axis(new, top, 1)], 1)
+                both_ids = np.concatenate([items[tile], ids[top]], 1)
+                order = np.lexsort((both_ids, -both), axis=1)[:, :k]
+                scores[tile], items[tile] = np.take_along_axis(both, order, 1), np.take_along_axis(both_ids, order, 1)
+        if ready:
+            for start in range(0, len(users), 1000):
+                part = slice(start, start + 1000)
+                row, place = np.nonzero(np.isfinite(scores[part]))
+                found = [users[part][row], place + 1, items[part][row, place], scores[part][row, place].astype(float)]
+                types = [pa.int32(), pa.int32(), pa.int32(), pa.float64()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(found, types)], ["_u", "rank", "_i", "score"])
+
+    return best
+
+
 def recommend_unread(interactions: DataFrame, active: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
     """Top ``k`` unread articles per active reader from implicit feedback
     (``reader_id``, ``article_id``, ``weight``), with an alternating least
     squares model.
 
-    To leave ``k`` unread items after removing what a reader has read, a
-    reader who read ``n`` articles asks for ``k + 2^ceil(log2 n)`` items.
-    Readers are grouped by that power of two and each group is one
-    ``recommendForUserSubset`` call, so the work is proportional to the
-    reads, with no fixed cap on candidates.
+    Every reader is compared with every article that may still be among the best.
+    Readers are dealt into groups of up to about 131,072, at least one per core. A
+    group's task keeps its readers' factors and what they have read, and goes through
+    the articles batch by batch.
     """
     from pyspark.ml.recommendation import ALS
-    from pyspark.sql import Window
 
     from inkstone.operators.keys import assign_dense_keys
 
+    ship_code_by_value()
     readers = assign_dense_keys(interactions.select("reader_id").distinct(), "reader_id", "_u")
     articles = assign_dense_keys(interactions.select("article_id").distinct(), "article_id", "_i")
     ratings = (
@@ -241,25 +309,16 @@ def recommend_unread(interactions: DataFrame, active: DataFrame, k: int = 10, ra
     als = ALS(userCol="_u", itemCol="_i", ratingCol="weight", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    read = ratings.select("_u", "_i")
-    depth = ratings.groupBy("_u").agg(F.count(F.lit(1)).alias("_n"))
-    bucket = F.when(F.col("_n") <= 1, 0).otherwise(F.ceil(F.log2(F.col("_n")))).cast("int")
-    users = (
-        active.select("reader_id").distinct().join(readers, "reader_id")
-        .join(depth, "_u").withColumn("_bucket", bucket).checkpoint(eager=True)
+    wanted = active.select("reader_id").distinct().join(readers, "reader_id").select(F.col("_u").cast("int")).checkpoint(eager=True)
+    groups = max(active.sparkSession.sparkContext.defaultParallelism, wanted.count() >> 17)
+    read = ratings.join(wanted, "_u", "left_semi").groupBy("_u").agg(F.collect_list("_i").alias("_read"))
+    users = model.userFactors.withColumnRenamed("id", "_u").join(read, "_u").withColumn("_group", F.col("_u") % groups)
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    items = model.itemFactors.select(
+        F.col("id").alias("_i"), "features", length.alias("_length"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_group")
     )
-    parts = []
-    for (b,) in users.select("_bucket").distinct().collect():
-        subset = users.filter(F.col("_bucket") == b).select(F.col("_u").cast("int").alias("_u"))
-        recs = model.recommendForUserSubset(subset, k + (1 << b))
-        parts.append(recs.select("_u", F.explode("recommendations").alias("r")).select(
-            "_u", F.col("r._i").alias("_i"), F.col("r.rating").cast("double").alias("score")))
-    if not parts:
-        return active.sparkSession.createDataFrame([], "reader_id string, rank int, article_id string, score double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    unread = scored.join(read, ["_u", "_i"], "left_anti")
-    w = Window.partitionBy("_u").orderBy(F.col("score").desc(), F.col("_i").asc())
-    top = unread.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    dealt = users.unionByName(items, allowMissingColumns=True).repartitionById(groups, "_group")
+    # Readers come first, as they have no article.
+    in_order = dealt.sortWithinPartitions(F.col("_i").isNotNull(), "_u", F.desc("_length"), "_i")
+    top = in_order.select("_u", "_i", "features", "_read").mapInArrow(_best_unread(k), "_u int, rank int, _i int, score double")
     return top.join(readers, "_u").join(articles, "_i").select("reader_id", "rank", "article_id", "score")
