@@ -210,40 +210,57 @@ def category_reads_5min(spark: SparkSession, root: str, warehouse: Warehouse | N
 
 # ---------------------------------------------------------------- sessions
 def sessions(reads: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
-    """Split each reader's reads into sessions at gaps longer than ``gap``.
+    """Split each reader's reads into sessions at gaps longer than ``gap``, which is
+    less than half a day.
 
     A busy reader may hold a large share of all reads, so no window spans a
-    reader's whole history: reads are first split into sessions inside
-    each (reader, hour) slice; the slices' sessions, a few rows per reader
-    and hour, are then chained across slice boundaries by a second window;
-    finally each read joins its slice session to learn the global session
-    start, and sessions are aggregated (a hash aggregate, partial per task).
+    reader's whole history: reads are first split into sessions inside each
+    (reader, day) slice. Only those that begin or end within ``gap`` of midnight
+    can go on in another slice; at most two per reader and day, they are chained
+    by a second window. Reads are thus shuffled once.
     """
     gap_us = int(gap.total_seconds() * 1_000_000)
-    r = reads.filter(F.col("reader_id").isNotNull()).withColumn(
-        "_slice", F.date_trunc("hour", F.col("read_at"))
+    day = F.to_date("read_at")
+    in_slice = Window.partitionBy("reader_id", "_slice").orderBy("read_at")
+    time, before = F.unix_micros("read_at"), F.unix_micros(F.lag("read_at").over(in_slice))
+    local = (
+        reads.filter(F.col("reader_id").isNotNull())
+        .select("reader_id", "article_id", "read_at", "read_duration_sec", day.alias("_slice"))
+        .withColumn("_new", F.when(time - before > gap_us, 1).otherwise(0))
+        .withColumn("_local", F.sum("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    in_slice = Window.partitionBy("reader_id", "_slice").orderBy("read_at", "impression_id")
-    prev = F.lag("read_at").over(in_slice)
-    starts = F.when(prev.isNull() | (F.unix_micros("read_at") - F.unix_micros(prev) > gap_us), 1).otherwise(0)
-    local = r.withColumn("_new", starts).withColumn("_local", F.sum("_new").over(in_slice))
     pieces = local.groupBy("reader_id", "_slice", "_local").agg(
-        F.min("read_at").alias("_start"), F.max("read_at").alias("_end")
-    )
-    chain = Window.partitionBy("reader_id").orderBy("_start", "_slice", "_local")
-    prev_end = F.max("_end").over(chain.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_end.isNull() | (F.unix_micros("_start") - F.unix_micros(prev_end) > gap_us), F.col("_start"))
-    chained = pieces.withColumn("_open", opens).withColumn(
-        "session_start", F.last("_open", ignorenulls=True).over(chain.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    tagged = local.join(chained.select("reader_id", "_slice", "_local", "session_start"), ["reader_id", "_slice", "_local"])
-    return tagged.groupBy("reader_id", "session_start").agg(
+        F.min("read_at").alias("session_start"),
         F.max("read_at").alias("session_end"),
         F.count(F.lit(1)).alias("reads"),
-        F.count_distinct("article_id").alias("articles"),
-        F.coalesce(F.sum(F.when(F.col("read_duration_sec") > 0, F.col("read_duration_sec"))), F.lit(0))
-        .cast("long")
-        .alias("seconds"),
+        F.collect_set("article_id").alias("_articles"),
+        F.coalesce(F.sum(F.when(F.col("read_duration_sec") > 0, F.col("read_duration_sec"))), F.lit(0)).alias("seconds"),
+    )
+    midnight, next_midnight = (F.unix_micros(d.cast("timestamp")) for d in (F.col("_slice"), F.date_add("_slice", 1)))
+    open_ended = (F.unix_micros("session_start") - midnight < gap_us) | (next_midnight - F.unix_micros("session_end") <= gap_us)
+    pieces = pieces.withColumn("_open", F.coalesce(open_ended, F.lit(False)))
+    whole = pieces.where(~F.col("_open")).withColumn("articles", F.size("_articles").cast("long"))
+    columns = ["reader_id", "session_start", "session_end", "reads", "articles", "seconds"]
+    return whole.select(*columns).unionByName(_chained(pieces.where("_open"), gap_us).select(*columns))
+
+
+def _chained(pieces: DataFrame, gap_us: int) -> DataFrame:
+    """Join a reader's pieces of sessions that follow each other within the gap."""
+    chain = Window.partitionBy("reader_id").orderBy("session_start")
+    before = F.lag("session_end").over(chain)
+    opens = before.isNull() | (F.unix_micros("session_start") - F.unix_micros(before) > gap_us)
+    upto = chain.rowsBetween(Window.unboundedPreceding, 0)
+    started = pieces.withColumn("_start", F.when(opens, F.col("session_start"))).withColumn(
+        "session_start", F.last("_start", ignorenulls=True).over(upto)
+    )
+    # One row per article, as a session may go on for many days; the first row counts the reads.
+    each = started.select("reader_id", "session_start", "session_end", "reads", "seconds", F.posexplode_outer("_articles").alias("_n", "_article"))
+    first = F.coalesce("_n", F.lit(0)) == 0
+    return each.groupBy("reader_id", "session_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum(F.when(first, F.col("reads"))).alias("reads"),
+        F.count_distinct("_article").alias("articles"),
+        F.sum(F.when(first, F.col("seconds"))).alias("seconds"),
     )
 
 
