@@ -35,6 +35,8 @@ COMMIT_SCHEMA = (
     "number long, table_name string, part string, folders array<string>, "
     "columns string, buckets int, row_estimate long, top long"
 )
+# Ids look random, and Spark's default, Snappy, cannot shorten such text.
+COMPRESSION = "zstd"
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -170,13 +172,13 @@ class Warehouse:
         seen = Observation()
         df = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(F.col(number) if number else F.lit(None).cast("long")).alias("top"))
         if by is None:
-            df.write.parquet(folder)
+            df.write.parquet(folder, compression=COMPRESSION)
             parts = {"": folder}
         else:
             split = df.withColumn("_part", by.cast("string"))
             if not gathered:  # Rows of a part come together, but a large part is split over tasks.
                 split = split.hint("rebalance", F.col("_part"))
-            split.write.partitionBy("_part").parquet(folder)
+            split.write.partitionBy("_part").parquet(folder, compression=COMPRESSION)
             files = self.spark.read.schema(df.schema).parquet(folder).inputFiles()
             # A file's address escapes the folder's name, which escapes the part's.
             names = {unquote(f.rsplit("/", 2)[1]) for f in files}

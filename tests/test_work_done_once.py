@@ -6,7 +6,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from inkstone.operators.marts import MART_KEYS, readership_mart
+from inkstone.plans.loader import WarehouseLoader
 from inkstone.plans.warehouse import scratch_warehouse
+from inkstone.sources.tables import Sources
+from tests.support import data_root
 
 
 def _plan(df) -> str:
@@ -44,3 +47,11 @@ def test_backfilled_parts_need_no_shuffle_but_hold_the_same_rows(spark):
     assert sorted(wh.read("kept", [0]).toPandas()["id"]) == list(range(0, 27, 3))
     assert sorted(wh.read("kept", [None]).toPandas()["id"]) == [27, 28, 29]
     assert wh.read("kept").count() == 30
+
+
+def test_staged_reads_are_stored_without_what_follows_from_them(spark):
+    wh = scratch_warehouse(spark, "test-staged")
+    WarehouseLoader(wh, Sources.at(spark, data_root("sf0.001"))).backfill()
+    staged = wh.read("stg_impressions")
+    assert not {"device_class", "read_duration_min", "hour_of_day", "day_of_week", "reasons"} & set(staged.columns)
+    assert all(".zstd." in f for f in staged.inputFiles())
