@@ -1,6 +1,6 @@
 import math
 
-from inkstone.operators.keywords import keywords
+from inkstone.operators.keywords import keywords, word_counts
 
 
 def ranked(spark, rows):
@@ -16,3 +16,10 @@ def test_rare_words_of_an_article_rank_first(spark):
     # Case and the choice of punctuation change nothing.
     assert ranked(spark, [(i, t.upper().replace(",", ";"), c and c.upper()) for i, t, c in rows]) == expected
     assert ranked(spark, []) == []
+
+
+def test_words_are_counted_article_by_article(spark):
+    rows = [("a", "b a B", "a b c"), ("d", "", None), ("e", "x", "")]
+    counts = word_counts(spark.createDataFrame(rows, "id string, title string, content string"))
+    assert sorted(map(tuple, counts.collect())) == [("a", "a", 2), ("a", "b", 3), ("a", "c", 1), ("e", "x", 1)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
